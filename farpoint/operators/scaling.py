@@ -31,37 +31,31 @@ def array_width(df: DataFrame, features_col: str = "features") -> int:
     return int(row[0]["w"])
 
 
-def feature_moments(df: DataFrame, width: int, features_col: str = "features") -> list[dict]:
-    """Per position of a feature array: n, sum, sum of squares, mean, deviations.
+ALL_STATS = ("sum", "sum_sq", "mean", "std_samp", "std_pop")
 
-    One pass, partial aggregation. The deviations come from Spark's stable
-    moment formulas, not from the sum of squares.
+
+def feature_moments(df: DataFrame, width: int, features_col: str = "features",
+                    stats: tuple[str, ...] = ALL_STATS) -> list[dict]:
+    """Per position of a feature array: n and the requested statistics.
+
+    ``stats`` chooses among sum, sum_sq, mean, std_samp and std_pop. All are
+    computed in one pass with partial aggregation. The deviations come from
+    Spark's stable moment formulas, not from the sum of squares.
     """
     x = F.col(features_col)
+    makers = {
+        "sum": lambda v: F.sum(v),
+        "sum_sq": lambda v: F.sum(v * v),
+        "mean": lambda v: F.avg(v),
+        "std_samp": lambda v: F.stddev_samp(v),
+        "std_pop": lambda v: F.stddev_pop(v),
+    }
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(width):
-        v = x[i]
-        aggs += [
-            F.sum(v).alias(f"sum_{i}"),
-            F.sum(v * v).alias(f"sq_{i}"),
-            F.avg(v).alias(f"mean_{i}"),
-            F.stddev_samp(v).alias(f"ss_{i}"),
-            F.stddev_pop(v).alias(f"sp_{i}"),
-        ]
+        aggs += [makers[s](x[i]).alias(f"{s}_{i}") for s in stats]
     row = df.agg(*aggs).head()
     n = int(row["n"])
-    out = []
-    for i in range(width):
-        out.append({
-            "pos": i,
-            "n": n,
-            "sum": row[f"sum_{i}"],
-            "sum_sq": row[f"sq_{i}"],
-            "mean": row[f"mean_{i}"],
-            "std_samp": row[f"ss_{i}"],
-            "std_pop": row[f"sp_{i}"],
-        })
-    return out
+    return [{"pos": i, "n": n, **{s: row[f"{s}_{i}"] for s in stats}} for i in range(width)]
 
 
 def scale_array(features_col: str, factors: list[float], offsets: list[float] | None = None):
@@ -99,7 +93,7 @@ class UnitStdScaler:
 
     @classmethod
     def fit(cls, df: DataFrame, names: list[str], features_col: str = "features") -> "UnitStdScaler":
-        m = feature_moments(df, len(names), features_col)
+        m = feature_moments(df, len(names), features_col, ("mean", "std_samp"))
         if not m or m[0]["n"] == 0:
             raise ValueError("cannot fit a scaler on no rows")
         return cls(list(names), m[0]["n"], [r["mean"] for r in m], [r["std_samp"] for r in m])
@@ -136,7 +130,7 @@ class ZScoreScaler:
 
     @classmethod
     def fit(cls, df: DataFrame, names: list[str], features_col: str = "features") -> "ZScoreScaler":
-        m = feature_moments(df, len(names), features_col)
+        m = feature_moments(df, len(names), features_col, ("mean", "std_pop"))
         if not m or m[0]["n"] == 0:
             raise ValueError("cannot fit a scaler on no rows")
         return cls(list(names), m[0]["n"], [r["mean"] for r in m], [r["std_pop"] for r in m])

@@ -84,11 +84,12 @@ def numeric_valid(df: DataFrame):
     return ok
 
 
-def typed_connections(lines: DataFrame) -> DataFrame:
-    """Valid lines as line_id plus the 42 typed connection columns."""
+def typed_connections(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid lines as line_id, any ``keep`` columns, and the 42 typed columns."""
     df = typed_status(split_lines(lines)).where(F.col("status") == "valid")
     values = _typed_values()
-    cols = [F.col("line_id")] + [values[i].alias(name) for i, (name, _) in enumerate(CONNECTION_FIELDS)]
+    cols = ([F.col("line_id")] + [F.col(c) for c in keep]
+            + [values[i].alias(name) for i, (name, _) in enumerate(CONNECTION_FIELDS)])
     return df.select(*cols)
 
 
