@@ -58,13 +58,23 @@ def feature_moments(df: DataFrame, width: int, features_col: str = "features",
     return [{"pos": i, "n": n, **{s: row[f"{s}_{i}"] for s in stats}} for i in range(width)]
 
 
-def scale_array(features_col: str, factors: list[float], offsets: list[float] | None = None):
-    """(x[i] - offset[i]) * factor[i] for each position, as a new array."""
+def scale_array(features_col: str, divisors: list[float | None],
+                offsets: list[float] | None = None, zero_when_constant: bool = True):
+    """(x[i] - offset[i]) / divisor[i] for each position, as a new array.
+
+    Where a divisor is 0 or missing the entry becomes 0 (``zero_when_constant``)
+    or keeps the centred value x[i] - offset[i].
+    """
     x = F.col(features_col)
     items = []
-    for i, f in enumerate(factors):
+    for i, s in enumerate(divisors):
         v = x[i] if offsets is None else x[i] - F.lit(float(offsets[i]))
-        items.append(v * F.lit(float(f)))
+        if s is not None and s > 0:
+            items.append(v / F.lit(float(s)))
+        elif zero_when_constant:
+            items.append(F.lit(0.0))
+        else:
+            items.append(v)
     return F.array(*items)
 
 
@@ -100,7 +110,7 @@ class UnitStdScaler:
 
     def transform(self, df: DataFrame, features_col: str = "features",
                   output_col: str = "scaled") -> DataFrame:
-        return df.withColumn(output_col, scale_array(features_col, self.factors))
+        return df.withColumn(output_col, scale_array(features_col, self.stds))
 
     def unscale(self, values: list[float]) -> list[float]:
         """Map a point from scaled space back to original units (0 where s = 0)."""
@@ -137,7 +147,8 @@ class ZScoreScaler:
 
     def transform(self, df: DataFrame, features_col: str = "features",
                   output_col: str = "scaled") -> DataFrame:
-        return df.withColumn(output_col, scale_array(features_col, self.factors, self.means))
+        return df.withColumn(output_col, scale_array(features_col, self.stds, self.means,
+                                                     zero_when_constant=False))
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         rows = [

@@ -591,3 +591,130 @@ def held_out_detector_evaluation(spark: SparkSession, data_dir: str, model_path:
             .agg(F.count(F.lit(1)).alias("scored"),
                  F.count(F.when(F.col("is_outlier"), 1)).alias("flagged"))
             .withColumn("flag_rate", F.col("flagged") / F.col("scored")))
+
+
+# Reference SQL (DuckDB dialect) for the connection jobs whose result plain
+# SQL can state; tests compare the jobs with it over views named like the
+# tables. The label-centroid chain is spelled out column by column.
+_LABEL_KEY_SQL = r"regexp_replace(regexp_replace(label, '^\s+|\s+$', '', 'g'), '\.$', '')"
+_CONN_KEPT_SQL = (
+    "SELECT * FROM conn_records WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in NUMERIC_COLUMNS)
+    + "".join(f" AND isfinite({c})" for c in DOUBLE_COLUMNS)
+)
+_NUMERIC_LIST_SQL = "[" + ", ".join(f"CAST({c} AS DOUBLE)" for c in NUMERIC_COLUMNS) + "]"
+
+CONNECTION_LABEL_COUNTS_SQL = f"""
+SELECT {_LABEL_KEY_SQL} AS label, count(*) AS count
+FROM conn_records GROUP BY 1 ORDER BY count DESC, label
+"""
+
+LABEL_FAMILY_ROLLUP_SQL = f"""
+WITH c AS (SELECT {_LABEL_KEY_SQL} AS label, count(*) AS count FROM conn_records GROUP BY 1)
+SELECT c.label, f.family, c.count
+FROM c LEFT JOIN attack_families f ON c.label = f.label
+ORDER BY c.count DESC, c.label
+"""
+
+CONNECTION_FEATURE_MOMENTS_SQL = f"""
+WITH kept AS ({_CONN_KEPT_SQL}),
+long AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS feature, {i} AS pos, CAST({c} AS DOUBLE) AS x FROM kept"
+                      for i, c in enumerate(NUMERIC_COLUMNS))}
+)
+SELECT feature, pos, count(*) AS n, sum(x) AS sum, sum(x * x) AS sum_sq, avg(x) AS mean,
+       stddev_pop(x) AS std_pop
+FROM long GROUP BY feature, pos
+"""
+
+CONNECTION_FEATURE_VECTORS_SQL = f"""
+WITH kept AS ({_CONN_KEPT_SQL})
+SELECT conn_id, {_NUMERIC_LIST_SQL} AS features, label FROM kept
+"""
+
+_ZSCORE_STATS_SQL = ", ".join(
+    f"avg(CAST({c} AS DOUBLE)) AS m{i}, stddev_pop(CAST({c} AS DOUBLE)) AS s{i}"
+    for i, c in enumerate(NUMERIC_COLUMNS))
+_ZSCORE_LIST_SQL = "[" + ", ".join(
+    f"CASE WHEN s{i} > 0 THEN (CAST({c} AS DOUBLE) - m{i}) / s{i} ELSE CAST({c} AS DOUBLE) - m{i} END"
+    for i, c in enumerate(NUMERIC_COLUMNS)) + "]"
+
+CONNECTION_ZSCORE_SQL = f"""
+WITH kept AS ({_CONN_KEPT_SQL}),
+st AS (SELECT {_ZSCORE_STATS_SQL} FROM kept)
+SELECT conn_id, {_ZSCORE_LIST_SQL} AS z FROM kept, st
+"""
+
+CATEGORY_FREQUENCY_INDEX_SQL = f"""
+WITH long AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS col, lower(trim({c})) AS value FROM conn_records"
+                      for c in CATEGORICAL_COLUMNS)}
+),
+c AS (SELECT col, value, count(*) AS count FROM long WHERE value IS NOT NULL GROUP BY col, value)
+SELECT col AS "column", value, count,
+       CAST(row_number() OVER (PARTITION BY col ORDER BY count DESC, value) - 1 AS INTEGER) AS idx
+FROM c
+"""
+
+# Every kept record with its nearest label centroid and squared distance.
+LABEL_CENTROID_SCORES_SQL = f"""
+WITH kept AS ({_CONN_KEPT_SQL}),
+st AS (SELECT {_ZSCORE_STATS_SQL} FROM kept),
+z AS (SELECT conn_id, {_LABEL_KEY_SQL} AS label, {_ZSCORE_LIST_SQL} AS z FROM kept, st),
+cent AS (
+  SELECT label AS key, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS cluster,
+         [{", ".join(f"avg(z[{i + 1}])" for i in range(len(NUMERIC_COLUMNS)))}] AS c
+  FROM z GROUP BY label
+),
+d AS (
+  SELECT z.conn_id, z.label, cent.cluster,
+         {" + ".join(f"(z.z[{i + 1}] - cent.c[{i + 1}]) * (z.z[{i + 1}] - cent.c[{i + 1}])"
+                     for i in range(len(NUMERIC_COLUMNS)))} AS sq_distance
+  FROM z CROSS JOIN cent
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY conn_id ORDER BY sq_distance, cluster) AS rn FROM d
+)
+SELECT conn_id, label, cluster, sq_distance FROM best WHERE rn = 1
+"""
+
+NEAREST_CENTROID_ASSIGNMENT_SQL = f"SELECT conn_id, cluster FROM ({LABEL_CENTROID_SCORES_SQL})"
+CENTROID_SQUARED_DISTANCE_SQL = (
+    f"SELECT conn_id, cluster, sq_distance FROM ({LABEL_CENTROID_SCORES_SQL})")
+CENTROID_EUCLIDEAN_DISTANCE_SQL = (
+    f"SELECT conn_id, cluster, sqrt(sq_distance) AS distance FROM ({LABEL_CENTROID_SCORES_SQL})")
+MEAN_SQUARED_COST_SQL = (
+    f"SELECT count(*) AS n, avg(sq_distance) AS cost FROM ({LABEL_CENTROID_SCORES_SQL})")
+MEAN_EUCLIDEAN_DISTANCE_SQL = (
+    f"SELECT count(*) AS n, avg(sqrt(sq_distance)) AS mean_distance FROM ({LABEL_CENTROID_SCORES_SQL})")
+CLUSTER_LABEL_CONTINGENCY_SQL = (
+    f"SELECT cluster, label, count(*) AS count FROM ({LABEL_CENTROID_SCORES_SQL}) GROUP BY cluster, label")
+CLUSTER_SIZES_SQL = (
+    f"SELECT cluster, count(*) AS size FROM ({LABEL_CENTROID_SCORES_SQL}) GROUP BY cluster")
+CLUSTER_LABEL_MEMBERS_SQL = (
+    f"SELECT cluster, list_sort(list(DISTINCT label)) AS labels "
+    f"FROM ({LABEL_CENTROID_SCORES_SQL}) GROUP BY cluster")
+CLUSTER_LABEL_ENTROPY_SQL = f"""
+WITH c AS (SELECT cluster, label, count(*) AS n FROM ({LABEL_CENTROID_SCORES_SQL}) GROUP BY cluster, label),
+sz AS (SELECT cluster, sum(n) AS size FROM c GROUP BY cluster)
+SELECT c.cluster, CAST(sz.size AS BIGINT) AS size,
+       greatest(sum(-(c.n / sz.size) * ln(c.n / sz.size)), 0.0) AS entropy
+FROM c JOIN sz USING (cluster) GROUP BY c.cluster, sz.size
+"""
+WEIGHTED_CLUSTER_ENTROPY_SQL = f"""
+WITH e AS ({CLUSTER_LABEL_ENTROPY_SQL})
+SELECT CAST(sum(size) AS BIGINT) AS n, sum(size * entropy) / sum(size) AS entropy FROM e
+"""
+TOP_DISTANCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sq_distance DESC, conn_id) AS INTEGER) AS rank,
+       conn_id, cluster, sq_distance
+FROM ({LABEL_CENTROID_SCORES_SQL})
+ORDER BY sq_distance DESC, conn_id LIMIT 100
+"""
+DISTANCE_THRESHOLD_FLAGS_SQL = f"""
+WITH s AS ({LABEL_CENTROID_SCORES_SQL}),
+t AS (SELECT min(sq_distance) AS threshold
+      FROM (SELECT sq_distance FROM s ORDER BY sq_distance DESC LIMIT 100))
+SELECT conn_id, sq_distance, threshold, sq_distance > threshold AS strict
+FROM s, t WHERE sq_distance >= threshold
+"""

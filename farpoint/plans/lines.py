@@ -209,3 +209,31 @@ def line_onehot_entropy_sweep(spark: SparkSession, data_dir: str, seed: int = DE
     plan = [(k, "tight", TIGHT["max_iter"], TIGHT["tol"]) for k in k_range(80, 160, 10)]
     return _line_sweep(spark, data_dir, "line_onehot_entropy_sweep", plan, "onehot", seed, root,
                        "entropy")
+
+
+# Reference SQL (DuckDB dialect) for the raw-line jobs whose result plain SQL
+# can state; tests compare the jobs with it over a view named conn_lines.
+_NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_USABLE_LINES_SQL = f"""
+SELECT *, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM conn_lines
+"""
+_USABLE_FILTER_SQL = "len(f) = 42 AND trim(regexp_replace(line, '\\r$', '')) <> '' AND " + " AND ".join(
+    f"regexp_full_match(trim(f[{i + 1}]), '{_NUMBER_RE}') AND isfinite(TRY_CAST(trim(f[{i + 1}]) AS DOUBLE))"
+    for i in NUMERIC_POSITIONS)
+
+RAW_LINE_LABEL_COUNTS_SQL = r"""
+SELECT string_split(regexp_replace(line, '\r$', ''), ',')[-1] AS label, count(*) AS count
+FROM conn_lines GROUP BY 1
+"""
+
+CATEGORY_DICTIONARY_SQL = f"""
+WITH usable AS (SELECT * FROM ({_USABLE_LINES_SQL}) WHERE {_USABLE_FILTER_SQL}),
+long AS (
+  SELECT DISTINCT 'protocol_type' AS field, f[2] AS value FROM usable
+  UNION SELECT DISTINCT 'service', f[3] FROM usable
+  UNION SELECT DISTINCT 'flag', f[4] FROM usable
+)
+SELECT field, value,
+       CAST(row_number() OVER (PARTITION BY field ORDER BY value) - 1 AS INTEGER) AS idx
+FROM long WHERE value IS NOT NULL
+"""

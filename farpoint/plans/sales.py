@@ -341,3 +341,45 @@ def sales_entropy_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     prepared.unpersist()
     rows = [{"k": r["k"], "entropy": r["score"]} for r in res]
     return store.write_rows(rows, "entropies", SWEEP_ENTROPY_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) for the sales jobs whose result plain SQL
+# can state; tests compare the jobs with it over views named like the tables.
+_SALES_KEPT_SQL = (
+    "SELECT * FROM txn_lines WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in SALES_FEATURES)
+    + " AND isfinite(trans_amt)"
+)
+
+SALES_LABEL_COUNTS_SQL = """
+SELECT label, count(*) AS count
+FROM txn_lines
+GROUP BY label
+ORDER BY count DESC, label
+"""
+
+SALES_FEATURE_MOMENTS_SQL = f"""
+WITH kept AS ({_SALES_KEPT_SQL}),
+long AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS feature, {i} AS pos, CAST({c} AS DOUBLE) AS x FROM kept"
+                      for i, c in enumerate(SALES_FEATURES))}
+)
+SELECT feature, pos, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std_samp
+FROM long GROUP BY feature, pos
+"""
+
+SALES_FEATURE_VECTORS_SQL = f"""
+WITH kept AS ({_SALES_KEPT_SQL})
+SELECT txn_id, [{", ".join(f"CAST({c} AS DOUBLE)" for c in SALES_FEATURES)}] AS features
+FROM kept
+"""
+
+SALES_UNIT_STD_SCALING_SQL = f"""
+WITH kept AS ({_SALES_KEPT_SQL}),
+s AS (SELECT {", ".join(f"stddev_samp(CAST({c} AS DOUBLE)) AS s{i}" for i, c in enumerate(SALES_FEATURES))}
+      FROM kept)
+SELECT txn_id,
+       [{", ".join(f"CASE WHEN s{i} > 0 THEN CAST({c} AS DOUBLE) / s{i} ELSE 0.0 END"
+                   for i, c in enumerate(SALES_FEATURES))}] AS scaled
+FROM kept, s
+"""
