@@ -65,11 +65,10 @@ def connection_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and the 38 numeric fields of each line valid under the typed rule."""
     df = typed_status(split_lines(read_table(spark, data_dir, "conn_lines")))
     df = df.where(F.col("status") == "valid")
-    parts = F.col("_parts")
     return df.select(
         "line_id",
-        F.element_at(parts, len(CONNECTION_FIELDS)).alias("label"),
-        F.array(*[F.trim(F.element_at(parts, i + 1)).cast("double") for i in NUMERIC_POSITIONS])
+        F.col("_typed.label").alias("label"),
+        F.array(*[F.col(f"_typed.{CONNECTION_FIELDS[i][0]}").cast("double") for i in NUMERIC_POSITIONS])
         .alias("features"),
     )
 

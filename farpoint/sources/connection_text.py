@@ -44,7 +44,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def _field(i: int):
-    return F.element_at(F.col("_parts"), i + 1)
+    return F.try_element_at(F.col("_parts"), F.lit(i + 1))
 
 
 def _typed_values() -> dict[int, object]:
@@ -60,13 +60,20 @@ def _typed_values() -> dict[int, object]:
 
 
 def typed_status(df: DataFrame) -> DataFrame:
-    """Classify split lines under the typed rule: valid or a reason."""
+    """Classify split lines under the typed rule: valid or a reason.
+
+    Each field is parsed once into the ``_typed`` struct; the status reads
+    the struct, and typed loading selects from it.
+    """
     values = _typed_values()
+    df = df.withColumn("_typed", F.struct(*[values[i].alias(name)
+                                            for i, (name, _) in enumerate(CONNECTION_FIELDS)]))
+    t = F.col("_typed")
     ok = F.lit(True)
     for i in INTEGER_POSITIONS + DOUBLE_POSITIONS:
-        ok = ok & values[i].isNotNull()
+        ok = ok & t[CONNECTION_FIELDS[i][0]].isNotNull()
     for i in CATEGORY_POSITIONS + [LABEL_POS]:
-        ok = ok & (F.length(_field(i)) > 0)
+        ok = ok & (F.length(t[CONNECTION_FIELDS[i][0]]) > 0)
     status = (
         F.when(F.col("_blank"), F.lit("blank"))
         .when(F.col("field_count") != F.lit(N_FIELDS), F.lit("field_count"))
@@ -87,10 +94,7 @@ def numeric_valid(df: DataFrame):
 def typed_connections(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid lines as line_id, any ``keep`` columns, and the 42 typed columns."""
     df = typed_status(split_lines(lines)).where(F.col("status") == "valid")
-    values = _typed_values()
-    cols = ([F.col("line_id")] + [F.col(c) for c in keep]
-            + [values[i].alias(name) for i, (name, _) in enumerate(CONNECTION_FIELDS)])
-    return df.select(*cols)
+    return df.select("line_id", *keep, "_typed.*")
 
 
 def quarantined_connections(lines: DataFrame) -> DataFrame:

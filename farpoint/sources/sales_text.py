@@ -47,12 +47,12 @@ def classify_sales_lines(lines: DataFrame) -> DataFrame:
     f = F.col("_fields")
     typed = {}
     for i, name in enumerate(SALES_TEXT_FIELDS):
-        raw = F.element_at(f, i + 1)
+        raw = F.try_element_at(f, F.lit(i + 1))
         typed[name] = parse_double(raw) if name == "trans_amt" else parse_int(raw, "int")
     all_ok = F.lit(True)
     for name in SALES_TEXT_FIELDS:
         all_ok = all_ok & typed[name].isNotNull()
-    header = F.lower(F.element_at(f, 1)) == F.lit("wk_id")
+    header = F.lower(F.try_element_at(f, F.lit(1))) == F.lit("wk_id")
     status = (
         F.when(header, F.lit("header"))
         .when(F.col("_blank"), F.lit("blank"))

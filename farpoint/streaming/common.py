@@ -10,6 +10,8 @@ twice. Readers of a sink folder see only committed batches.
 from __future__ import annotations
 
 import hashlib
+import os
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,11 +22,21 @@ from farpoint.workspace import artifacts_root
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` (a file or a folder of files) as a stream."""
+    """Read ``<data_dir>/<name>.parquet`` as a stream.
+
+    A table stored as a folder of part files is streamed as that folder, so
+    new part files are picked up as they land. A table stored as one file is
+    streamed from its parent folder, filtered to that file name.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    parsed = urlparse(path)
+    local = parsed.scheme in ("", "file")
+    if local and os.path.isfile(parsed.path if parsed.scheme else path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def stream_folder(spark: SparkSession, job: str, source: str, folder: str | None = None) -> str:

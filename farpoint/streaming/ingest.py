@@ -15,12 +15,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farpoint.sources.connection_text import quarantined_connections, typed_connections
 from farpoint.sources.sales_text import classify_sales_lines, quarantined_sales, typed_sales
-from farpoint.sources.tables import CONN_LINES_SCHEMA, TXN_TEXT_SCHEMA
+from farpoint.sources.tables import CONN_LINES_SCHEMA, CONN_RECORDS_SCHEMA, TXN_TEXT_SCHEMA
 from farpoint.streaming.common import await_all, start_file_sink, stream_folder, stream_table
 
+# Schemas of the sink tables, so that an empty sink still reads back.
+SALES_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("file_name", T.StringType()),
+     T.StructField("line_no", T.IntegerType())]
+    + [T.StructField(n, T.DoubleType() if n == "trans_amt" else T.IntegerType())
+       for n in ["wk_id", "trans_dt", "fcc_cd", "shop_cd", "trans_typ_nbr", "trans_qty",
+                 "trans_amt", "label"]]
+)
+TYPED_CONNECTIONS_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("src_file", T.StringType())]
+    + [f for f in CONN_RECORDS_SCHEMA.fields if f.name not in ("conn_id", "start_ts")]
+)
+CONNECTION_QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("src_file", T.StringType()),
+    T.StructField("field_count", T.IntegerType()), T.StructField("reason", T.StringType()),
+])
+
 
 def start_sales_ingest(spark: SparkSession, data_dir: str, folder: str | None = None,
                        max_files_per_trigger: int | None = None,
@@ -43,7 +61,7 @@ def streaming_sales_ingest(spark: SparkSession, data_dir: str, folder: str | Non
     """Ingest raw sales lines as a stream; returns the typed table."""
     queries, base = start_sales_ingest(spark, data_dir, folder, max_files_per_trigger)
     await_all(queries)
-    return spark.read.parquet(f"{base}/sales")
+    return spark.read.schema(SALES_SCHEMA).parquet(f"{base}/sales")
 
 
 def start_line_validation(spark: SparkSession, data_dir: str, folder: str | None = None,
@@ -64,8 +82,10 @@ def start_line_validation(spark: SparkSession, data_dir: str, folder: str | None
 
 def line_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """(src_file, outcome, lines) from the two sink tables."""
-    good = spark.read.parquet(f"{base}/connections").select("src_file", F.lit("valid").alias("outcome"))
-    bad = spark.read.parquet(f"{base}/quarantine").select("src_file", F.col("reason").alias("outcome"))
+    good = spark.read.schema(TYPED_CONNECTIONS_SCHEMA).parquet(f"{base}/connections")
+    bad = spark.read.schema(CONNECTION_QUARANTINE_SCHEMA).parquet(f"{base}/quarantine")
+    good = good.select("src_file", F.lit("valid").alias("outcome"))
+    bad = bad.select("src_file", F.col("reason").alias("outcome"))
     return good.unionByName(bad).groupBy("src_file", "outcome").agg(F.count(F.lit(1)).alias("lines"))
 
 

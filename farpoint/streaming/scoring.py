@@ -11,6 +11,7 @@ verdict once across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from farpoint.operators.detector import FrozenDetector
 from farpoint.plans.connections import fit_frozen_detector, frozen_features, kept_connections
@@ -18,6 +19,11 @@ from farpoint.sources.tables import CATEGORICAL_COLUMNS, CONN_RECORDS_SCHEMA
 from farpoint.streaming.common import await_all, start_file_sink, stream_folder, stream_table
 
 VERDICT_COLUMNS = ["conn_id", "start_ts", "cluster", "distance", "is_outlier"]
+VERDICT_SCHEMA = T.StructType([
+    T.StructField("conn_id", T.LongType()), T.StructField("start_ts", T.TimestampType()),
+    T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.DoubleType()),
+    T.StructField("is_outlier", T.BooleanType()),
+])
 
 
 def start_connection_scoring(spark: SparkSession, data_dir: str, model_path: str,
@@ -47,4 +53,4 @@ def streaming_connection_scoring(spark: SparkSession, data_dir: str, model_path:
     path = model_path or fit_frozen_detector(spark, data_dir)
     query, base = start_connection_scoring(spark, data_dir, path, folder, max_files_per_trigger)
     await_all([query])
-    return spark.read.parquet(f"{base}/verdicts")
+    return spark.read.schema(VERDICT_SCHEMA).parquet(f"{base}/verdicts")
