@@ -13,13 +13,13 @@ scheduler interleaves concurrent jobs on the same executors.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,9 +65,18 @@ class KMeansFit:
 
     def assign(self, df: DataFrame, features_col: str = "features", cluster_col: str = "cluster",
                distance_col: str = "distance", squared: bool = True) -> DataFrame:
+        if is_vector(df, features_col):
+            arr = df.withColumn("_features_array", vector_to_array(features_col))
+            out = assign_nearest(arr, self.centroids, "_features_array", cluster_col, distance_col,
+                                 squared)
+            return out.drop("_features_array")
         return assign_nearest(df, self.centroids, features_col, cluster_col, distance_col, squared)
 
 
+def is_vector(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, VectorUDT)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
@@ -89,16 +98,21 @@ def prepare(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 def fit_kmeans(df: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4, seed: int = 1,
                features_col: str = "features", init_steps: int = 2) -> KMeansFit:
-    """Fit Euclidean k-means on an array<double> column.
+    """Fit Euclidean k-means on an array<double> or vector column.
 
     Returns fewer than k centroids only when the data has fewer distinct
-    points. Callers should pass cached features (see ``prepare``).
+    points. A vector column of a cached DataFrame (see ``prepare_vectors``)
+    is used as it is, so MLlib reads the shared cache; an array column is
+    converted, and MLlib caches the converted rows for the fit's duration.
     """
     if k < 2:
         raise ValueError("k-means needs k >= 2")
-    vec = df.select(array_to_vector(F.col(features_col)).alias("features"))
+    if is_vector(df, features_col):
+        vec, col = df, features_col
+    else:
+        vec, col = df.select(array_to_vector(F.col(features_col)).alias("features")), "features"
     model = KMeans(
-        k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",
+        k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol=col,
         initMode="k-means||", initSteps=init_steps,
     ).fit(vec)
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
@@ -106,17 +120,14 @@ def fit_kmeans(df: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4, see
     return KMeansFit(k, centers, seed, max_iter, tol, iterations)
 
 
-def fit_many(jobs: list[dict], parallel: int = 4) -> list[KMeansFit]:
-    """Run several ``fit_kmeans`` calls, ``parallel`` at a time, in order.
+def prepare_vectors(df: DataFrame, array_col: str, keep: tuple[str, ...] = (),
+                    vector_col: str = "vec") -> DataFrame:
+    """Cache ``keep`` columns plus ``array_col`` as an MLlib vector column.
 
-    Each job is a dict of ``fit_kmeans`` keyword arguments (including
-    ``df``). Results come back in the order of ``jobs``.
+    Sweeps fit many models on the same rows; handing MLlib this one cached
+    DataFrame keeps a single copy of the vectors for all of them.
     """
-    if parallel <= 1 or len(jobs) <= 1:
-        return [fit_kmeans(**j) for j in jobs]
-    with ThreadPoolExecutor(max_workers=min(parallel, len(jobs))) as pool:
-        futures = [pool.submit(fit_kmeans, **j) for j in jobs]
-        return [f.result() for f in futures]
+    return prepare(df.select(*keep, array_to_vector(F.col(array_col)).alias(vector_col)))
 
 
 def model_table(spark: SparkSession, fit: KMeansFit, scored: DataFrame,

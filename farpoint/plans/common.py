@@ -79,9 +79,10 @@ def sweep(
 ) -> list[dict]:
     """Fit one model per (k, setting, max_iter, tol) and score each one.
 
-    ``prepared`` must already hold the cached feature column; it is shared
-    by every fit. Each fit writes its centroid table as
-    ``centroids_k{k}_{setting}``. Returns dicts with k, setting and score.
+    ``prepared`` must already hold the cached feature column (preferably a
+    vector column from ``prepare_vectors``); it is shared by every fit.
+    Each fit writes its centroid table as ``centroids_k{k}_{setting}``.
+    Returns dicts with k, setting and score.
     """
 
     def one(k: int, setting: str, max_iter: int, tol: float) -> dict:

@@ -35,6 +35,7 @@ from farpoint.operators.kmeans import (
     fit_kmeans,
     model_table,
     prepare,
+    prepare_vectors,
 )
 from farpoint.operators.sampling import bernoulli_sample, project, projection_matrix
 from farpoint.operators.scaling import UnitStdScaler, ZScoreScaler
@@ -144,6 +145,12 @@ def category_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
         "column", "value", F.col("count").cast("long"), "idx")
 
 
+def mixed_input(kept: DataFrame, key_cols: tuple = ("conn_id",)) -> DataFrame:
+    """The columns the mixed and frozen encodings read, for caching."""
+    cols = list(dict.fromkeys([*key_cols, "label", "label_key", *CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS]))
+    return kept.select(*cols)
+
+
 def mixed_encoder(kept: DataFrame) -> CategoryEncoder:
     """Drop-last one-hot encoder indexed by frequency over the kept records."""
     return CategoryEncoder.fit_frequency(kept, CATEGORICAL_COLUMNS, drop_last=True)
@@ -215,7 +222,7 @@ def label_centroid_model(spark: SparkSession, data_dir: str) -> LabelCentroidMod
     The per-label means are one aggregation combined map-side, so a label
     holding most records costs one partial row per partition.
     """
-    kept = connection_rows(spark, data_dir)
+    kept = prepare(connection_rows(spark, data_dir).select("conn_id", "label_key", "features"))
     scaler = ZScoreScaler.fit(kept, NUMERIC_COLUMNS)
     z = scaler.transform(kept, "features", "z")
     d = len(NUMERIC_COLUMNS)
@@ -335,12 +342,12 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str, k: int = 100, re
                             seed: int = DEFAULT_SEED, root: str | None = None) -> DataFrame:
     """Fit k-means from several seeds on raw numerics and keep the cheapest fit."""
     store = ArtifactStore(spark, "kmeans_best_of_restarts", root)
-    prepared = prepare(connection_rows(spark, data_dir).select("features"))
+    prepared = prepare_vectors(connection_rows(spark, data_dir), "features")
     seeds = [seed + i for i in range(restarts)]
 
     def one(s: int):
-        fit = fit_kmeans(prepared, k, max_iter=DEFAULT["max_iter"], tol=1e-6, seed=s)
-        cost = evaluate.mean_of(fit.assign(prepared), "distance")[1]
+        fit = fit_kmeans(prepared, k, max_iter=DEFAULT["max_iter"], tol=1e-6, seed=s, features_col="vec")
+        cost = evaluate.mean_of(fit.assign(prepared, "vec"), "distance")[1]
         return {"seed": s, "cost": cost, "fit": fit}
 
     results = run_parallel([lambda s=s: one(s) for s in seeds], sweep_parallelism(spark))
@@ -350,7 +357,7 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str, k: int = 100, re
     store.write_rows([{"seed": r["seed"], "cost": r["cost"], "clusters": int(r["fit"].centroids.shape[0]),
                        "iterations": r["fit"].iterations} for r in results], "starts", schema)
     best = min(results, key=lambda r: r["cost"])["fit"]
-    out = store.write(model_table(spark, best, best.assign(prepared)), "model")
+    out = store.write(model_table(spark, best, best.assign(prepared, "vec")), "model")
     prepared.unpersist()
     return out
 
@@ -359,15 +366,15 @@ def kmeans_mixed_fit(spark: SparkSession, data_dir: str, k: int = 180, seed: int
                      root: str | None = None) -> DataFrame:
     """The mixed detector's model: drop-last one-hot plus numerics, scaled, k=180."""
     store = ArtifactStore(spark, "kmeans_mixed_fit", root)
-    kept = connection_rows(spark, data_dir, require_categories=True)
+    kept = prepare(mixed_input(connection_rows(spark, data_dir, require_categories=True)))
     scaled, enc, scaler = mixed_features(kept)
     store.write(enc.to_df(spark), "category_indexes")
     store.write(scaler.to_df(spark), "scale_factors")
-    prepared = prepare(scaled.select("scaled"))
+    prepared = scaled.select("scaled")
     fit = fit_kmeans(prepared, k, max_iter=TUNED["max_iter"], tol=TUNED["tol"], seed=seed,
                      features_col="scaled")
     out = store.write(model_table(spark, fit, fit.assign(prepared, "scaled")), "model")
-    prepared.unpersist()
+    kept.unpersist()
     return out
 
 
@@ -394,8 +401,9 @@ def cluster_projection_3d(spark: SparkSession, data_dir: str, k: int = 100, frac
 
 def _network_sweep(spark, data_dir, job, ks, settings, features, seed, root, kind, report_k=None):
     store = ArtifactStore(spark, job, root)
+    kept = None
     if features == "mixed":
-        kept = connection_rows(spark, data_dir, require_categories=True)
+        kept = prepare(mixed_input(connection_rows(spark, data_dir, require_categories=True)))
         data, enc, scaler = mixed_features(kept)
         store.write(enc.to_df(spark), "category_indexes")
         store.write(scaler.to_df(spark), "scale_factors")
@@ -408,17 +416,20 @@ def _network_sweep(spark, data_dir, job, ks, settings, features, seed, root, kin
             store.write(scaler.to_df(spark), "scale_factors")
             data = scaler.transform(data)
             col = "scaled"
-    prepared = prepare(data.select(F.col("label_key").alias("label"), col))
+    prepared = prepare_vectors(data.withColumnRenamed("label_key", "label_key_"), col, ("label_key_",))
+    prepared = prepared.withColumnRenamed("label_key_", "label")
     plan = [(k, name, s["max_iter"], s["tol"]) for k in ks for name, s in settings]
-    score = cost_score(col) if kind == "cost" else entropy_score(col, "label")
-    results = sweep(spark, prepared, plan, score, store, seed=seed, features_col=col)
+    score = cost_score("vec") if kind == "cost" else entropy_score("vec", "label")
+    results = sweep(spark, prepared, plan, score, store, seed=seed, features_col="vec")
     if report_k:
         refit = fit_kmeans(prepared, report_k, max_iter=TUNED["max_iter"], tol=TUNED["tol"],
-                           seed=seed + 1, features_col=col)
+                           seed=seed + 1, features_col="vec")
         store.write(refit.centroid_df(spark), f"centroids_refit_k{report_k}")
-        store.write(evaluate.contingency(refit.assign(prepared, col), "cluster", "label"),
+        store.write(evaluate.contingency(refit.assign(prepared, "vec"), "cluster", "label"),
                     f"cluster_label_counts_k{report_k}")
     prepared.unpersist()
+    if kept is not None:
+        kept.unpersist()
     if kind == "cost":
         rows = [{"k": r["k"], "setting": r["setting"], "cost": r["score"]} for r in results]
         return store.write_rows(rows, "costs", SWEEP_COST_SCHEMA)
@@ -470,10 +481,11 @@ def detect_mixed(spark: SparkSession, kept: DataFrame, store: ArtifactStore, k:
 
     Writes category_indexes, scale_factors, centroids and flagged.
     """
+    kept = prepare(mixed_input(kept, key_cols))
     scaled, enc, scaler = mixed_features(kept)
     store.write(enc.to_df(spark), "category_indexes")
     store.write(scaler.to_df(spark), "scale_factors")
-    prepared = prepare(scaled.select(*key_cols, "label", "label_key", "scaled"))
+    prepared = scaled.select(*key_cols, "label", "label_key", "scaled")
     fit = fit_kmeans(prepared, k, max_iter=TUNED["max_iter"], tol=TUNED["tol"], seed=seed,
                      features_col="scaled")
     scored = persist(fit.assign(prepared, "scaled").drop("scaled"))
@@ -483,7 +495,7 @@ def detect_mixed(spark: SparkSession, kept: DataFrame, store: ArtifactStore, k:
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
                       "seed": seed, "top_n": top_n, "threshold": threshold,
                       "flagged": flagged.count()}, "run")
-    prepared.unpersist()
+    kept.unpersist()
     return MixedDetection(scored.withColumn("flagged", F.col("distance") >= F.lit(threshold)),
                           threshold, store)
 
@@ -546,18 +558,18 @@ def fit_frozen_detector(spark: SparkSession, data_dir: str, k: int = 150, seed:
     """
     store = ArtifactStore(spark, "frozen_connection_detector", root)
     kept = connection_rows(spark, data_dir, require_categories=True)
-    fitting = kept.where(F.col("start_ts") < F.lit(cutoff))
+    fitting = prepare(mixed_input(kept.where(F.col("start_ts") < F.lit(cutoff))))
     enc = CategoryEncoder.fit_values(fitting, CATEGORICAL_COLUMNS, drop_last=False)
     feats, names = frozen_features(fitting, enc)
     scaler = ZScoreScaler.fit(feats, names)
-    prepared = prepare(scaler.transform(feats).select("scaled"))
+    prepared = scaler.transform(feats).select("scaled")
     fit = fit_kmeans(prepared, k, max_iter=DEFAULT["max_iter"], tol=1e-6, seed=seed, features_col="scaled")
     scored = fit.assign(prepared, "scaled", squared=False)
     threshold = outliers.distance_threshold(scored, top_n)
     detector = FrozenDetector(enc, scaler, fit.centroids, threshold, top_n, squared=False,
                               inclusive=False, fitted_rows=scaler.n)
     path = detector.save(store)
-    prepared.unpersist()
+    fitting.unpersist()
     return path
 
 

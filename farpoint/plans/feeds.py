@@ -28,28 +28,28 @@ from farpoint.workspace import ArtifactStore
 def sales_text_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Typed sales rows from the raw feed, one per valid line, with line identity."""
     store = ArtifactStore(spark, "sales_text_load", root)
-    lines = read_table(spark, data_dir, "txn_text")
+    lines = read_table(spark, data_dir, "txn_text", spread=True)
     return store.write(typed_sales(classify_sales_lines(lines)), "sales")
 
 
 def sales_text_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Lines of the raw sales feed that cannot be loaded, with the reason."""
     store = ArtifactStore(spark, "sales_text_quarantine", root)
-    lines = read_table(spark, data_dir, "txn_text")
+    lines = read_table(spark, data_dir, "txn_text", spread=True)
     return store.write(quarantined_sales(classify_sales_lines(lines)), "quarantine")
 
 
 def connection_text_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The 42 typed connection columns of every valid raw line."""
     store = ArtifactStore(spark, "connection_text_load", root)
-    lines = read_table(spark, data_dir, "conn_lines")
+    lines = read_table(spark, data_dir, "conn_lines", spread=True)
     return store.write(typed_connections(lines), "connections")
 
 
 def connection_line_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Raw connection lines that cannot be typed, with field count and reason."""
     store = ArtifactStore(spark, "connection_line_quarantine", root)
-    lines = read_table(spark, data_dir, "conn_lines")
+    lines = read_table(spark, data_dir, "conn_lines", spread=True)
     return store.write(quarantined_connections(lines), "quarantine")
 
 
@@ -57,7 +57,7 @@ def sales_feed_outlier_detection(spark: SparkSession, data_dir: str, k: int = 24
                                  seed: int = DEFAULT_SEED, root: str | None = None) -> DataFrame:
     """Raw sales feed to flagged lines: load, quarantine, scale, fit, flag."""
     store = ArtifactStore(spark, "sales_feed_outlier_detection", root)
-    classified = classify_sales_lines(read_table(spark, data_dir, "txn_text"))
+    classified = classify_sales_lines(read_table(spark, data_dir, "txn_text", spread=True))
     store.write(quarantined_sales(classified), "quarantine")
     typed = store.write(typed_sales(classified), "sales")
     kept = typed.withColumn("features", double_array(SALES_FEATURES))
@@ -70,7 +70,7 @@ def connection_feed_outlier_detection(spark: SparkSession, data_dir: str, k: int
                                       seed: int = DEFAULT_SEED, root: str | None = None) -> DataFrame:
     """Raw connection lines to flagged records: type, quarantine, encode, fit, flag."""
     store = ArtifactStore(spark, "connection_feed_outlier_detection", root)
-    lines = read_table(spark, data_dir, "conn_lines")
+    lines = read_table(spark, data_dir, "conn_lines", spread=True)
     store.write(quarantined_connections(lines), "quarantine")
     typed = store.write(typed_connections(lines), "connections")
     kept = kept_connections(typed, require_categories=True)

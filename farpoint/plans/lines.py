@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farpoint.functions.expressions import plain_decimal, strip_trailing_cr
 from farpoint.operators import evaluate, outliers
 from farpoint.operators.encoding import CategoryEncoder, value_dictionary
-from farpoint.operators.kmeans import DEFAULT, fit_kmeans, model_table, prepare
+from farpoint.operators.kmeans import DEFAULT, fit_kmeans, model_table, prepare, prepare_vectors
 from farpoint.operators.sampling import bernoulli_sample
 from farpoint.operators.scaling import ZScoreScaler
 from farpoint.plans.common import (
@@ -29,7 +29,7 @@ from farpoint.plans.common import (
     persist,
     sweep,
 )
-from farpoint.sources.connection_text import parsed_lines, split_lines, typed_status
+from farpoint.sources.connection_text import parsed_lines, typed_connections
 from farpoint.sources.tables import CONNECTION_FIELDS, NUMERIC_POSITIONS, read_table
 from farpoint.workspace import ArtifactStore
 
@@ -42,7 +42,7 @@ TIGHT = {"max_iter": 20, "tol": 1e-6}
 
 def line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable lines with numerics, the three categoricals by name, and label."""
-    df = parsed_lines(read_table(spark, data_dir, "conn_lines"))
+    df = parsed_lines(read_table(spark, data_dir, "conn_lines", spread=True))
     return df.select("line_id", "line", "numerics", "label",
                      *[F.col(f"cat_{i}").alias(name) for i, name in CATEGORY_FIELDS.items()])
 
@@ -63,12 +63,11 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connection_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and the 38 numeric fields of each line valid under the typed rule."""
-    df = typed_status(split_lines(read_table(spark, data_dir, "conn_lines")))
-    df = df.where(F.col("status") == "valid")
-    return df.select(
+    typed = typed_connections(read_table(spark, data_dir, "conn_lines", spread=True))
+    return typed.select(
         "line_id",
-        F.col("_typed.label").alias("label"),
-        F.array(*[F.col(f"_typed.{CONNECTION_FIELDS[i][0]}").cast("double") for i in NUMERIC_POSITIONS])
+        "label",
+        F.array(*[F.col(CONNECTION_FIELDS[i][0]).cast("double") for i in NUMERIC_POSITIONS])
         .alias("features"),
     )
 
@@ -98,8 +97,11 @@ def line_one_hot_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zscored_lines(spark: SparkSession, data_dir: str, store: ArtifactStore, one_hot: bool = True):
-    """Usable lines with ``scaled`` z-scores; writes dictionaries and statistics."""
-    rows = line_rows(spark, data_dir)
+    """Usable lines with ``scaled`` z-scores; writes dictionaries and statistics.
+
+    Returns (scaled lines, cached parsed lines); release the second when done.
+    """
+    rows = prepare(line_rows(spark, data_dir))
     if one_hot:
         enc = line_encoder(rows)
         store.write(enc.to_df(spark), "dictionaries")
@@ -108,18 +110,19 @@ def zscored_lines(spark: SparkSession, data_dir: str, store: ArtifactStore, one_
         feats, names = rows.withColumn("features", F.col("numerics")), LINE_NUMERIC_NAMES
     scaler = ZScoreScaler.fit(feats, names)
     store.write(scaler.to_df(spark), "means_and_deviations")
-    return scaler.transform(feats)
+    return scaler.transform(feats), rows
 
 
 def kmeans_zscore_fit(spark: SparkSession, data_dir: str, k: int = 150, seed: int = DEFAULT_SEED,
                       root: str | None = None) -> DataFrame:
     """k=150 on z-scored one-hot line vectors, tolerance 1e-6."""
     store = ArtifactStore(spark, "kmeans_zscore_fit", root)
-    prepared = prepare(zscored_lines(spark, data_dir, store).select("scaled"))
+    scaled, rows = zscored_lines(spark, data_dir, store)
+    prepared = scaled.select("scaled")
     fit = fit_kmeans(prepared, k, max_iter=TIGHT["max_iter"], tol=TIGHT["tol"], seed=seed,
                      features_col="scaled")
     out = store.write(model_table(spark, fit, fit.assign(prepared, "scaled")), "model")
-    prepared.unpersist()
+    rows.unpersist()
     return out
 
 
@@ -128,7 +131,8 @@ def raw_line_outlier_detection(spark: SparkSession, data_dir: str, k: int = 150,
                                root: str | None = None) -> DataFrame:
     """Lines strictly beyond the 100th largest Euclidean distance from their centroid."""
     store = ArtifactStore(spark, "raw_line_outlier_detection", root)
-    prepared = prepare(zscored_lines(spark, data_dir, store).select("line_id", "line", "scaled"))
+    scaled, rows = zscored_lines(spark, data_dir, store)
+    prepared = scaled.select("line_id", "line", "scaled")
     fit = fit_kmeans(prepared, k, max_iter=TIGHT["max_iter"], tol=TIGHT["tol"], seed=seed,
                      features_col="scaled")
     scored = persist(fit.assign(prepared, "scaled", squared=False).drop("scaled"))
@@ -139,7 +143,7 @@ def raw_line_outlier_detection(spark: SparkSession, data_dir: str, k: int = 150,
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
                       "seed": seed, "top_n": top_n, "threshold": threshold,
                       "flagged": flagged.count()}, "run")
-    prepared.unpersist()
+    rows.unpersist()
     scored.unpersist()
     return flagged.select("line_id", "line", "cluster", "distance")
 
@@ -163,13 +167,18 @@ def cluster_sample_export(spark: SparkSession, data_dir: str, k: int = 100, frac
 
 def _line_sweep(spark, data_dir, job, plan_ks, scaling, seed, root, kind):
     store = ArtifactStore(spark, job, root)
+    rows = None
     if scaling == "raw":
         data, col = line_rows(spark, data_dir).withColumn("features", F.col("numerics")), "features"
     else:
-        data, col = zscored_lines(spark, data_dir, store, one_hot=(scaling == "onehot")), "scaled"
-    prepared = prepare(data.select("label", col))
-    score = distance_score(col) if kind == "distance" else entropy_score(col, "label")
-    results = sweep(spark, prepared, plan_ks, score, store, seed=seed, features_col=col)
+        data, rows = zscored_lines(spark, data_dir, store, one_hot=(scaling == "onehot"))
+        col = "scaled"
+    prepared = prepare_vectors(data, col, ("label",))
+    if rows is not None:
+        prepared.count()
+        rows.unpersist()
+    score = distance_score("vec") if kind == "distance" else entropy_score("vec", "label")
+    results = sweep(spark, prepared, plan_ks, score, store, seed=seed, features_col="vec")
     prepared.unpersist()
     if kind == "distance":
         rows = [{"k": r["k"], "setting": r["setting"], "distance": r["score"]} for r in results]

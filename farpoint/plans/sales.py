@@ -24,6 +24,7 @@ from farpoint.operators.kmeans import (
     fit_kmeans,
     model_table,
     prepare,
+    prepare_vectors,
 )
 from farpoint.operators.scaling import UnitStdScaler
 from farpoint.plans.common import (
@@ -95,9 +96,10 @@ def detect_scaled(
     ``kept`` has a ``features`` array. Writes ``{prefix}scale_factors``,
     ``{prefix}centroids`` (cluster, size, centroid) and ``{prefix}flagged``.
     """
+    kept = prepare(kept)
     scaler = UnitStdScaler.fit(kept, names)
     store.write(scaler.to_df(spark), f"{prefix}scale_factors")
-    prepared = prepare(scaler.transform(kept).drop("features"))
+    prepared = scaler.transform(kept).drop("features")
     fit = fit_kmeans(prepared, k, max_iter=max_iter, tol=tol, seed=seed, features_col="scaled")
     scored = persist(fit.assign(prepared, "scaled", "cluster", "distance", squared=True))
     threshold = outliers.distance_threshold(scored, top_n)
@@ -109,7 +111,7 @@ def detect_scaled(
                       "max_iter": max_iter, "tol": tol, "seed": seed, "top_n": top_n,
                       "threshold": threshold, "inclusive": inclusive, "flagged": count},
                      f"{prefix}run")
-    prepared.unpersist()
+    kept.unpersist()
     return ScaledDetection(scaler, fit, scored, threshold, flagged, count, store)
 
 
@@ -134,10 +136,10 @@ def detector_hit_tally(spark: SparkSession, data_dir: str, ks: list[int] | None
     """Per k: flagged lines, known outliers (label 0) among them, precision, recall."""
     store = ArtifactStore(spark, "detector_hit_tally", root)
     ks = ks or HIT_TALLY_KS
-    kept = sales_rows(spark, data_dir, dedupe=True)
+    kept = prepare(sales_rows(spark, data_dir, dedupe=True).select("label", "features"))
     scaler = UnitStdScaler.fit(kept, SALES_FEATURES)
     store.write(scaler.to_df(spark), "scale_factors")
-    prepared = prepare(scaler.transform(kept).select("label", "scaled"))
+    prepared = scaler.transform(kept).select("label", "scaled")
     known = prepared.where(F.col("label") == 0).count()
 
     def one(k: int) -> dict:
@@ -163,7 +165,7 @@ def detector_hit_tally(spark: SparkSession, data_dir: str, ks: list[int] | None
         T.StructField("precision", T.DoubleType()), T.StructField("recall", T.DoubleType()),
     ])
     out = store.write_rows(rows, "tally", schema)
-    prepared.unpersist()
+    kept.unpersist()
     return out
 
 
@@ -194,21 +196,19 @@ def centroid_original_units(spark: SparkSession, data_dir: str, k: int = 240,
 def _fit_model(spark: SparkSession, data_dir: str, job: str, k: int, max_iter: int, tol: float,
                scaled: bool, seed: int, root: str | None) -> DataFrame:
     store = ArtifactStore(spark, job, root)
-    kept = sales_rows(spark, data_dir)
-    col = "features"
+    kept = prepare(sales_rows(spark, data_dir).select("features"))
+    prepared, col = kept, "features"
     if scaled:
         scaler = UnitStdScaler.fit(kept, SALES_FEATURES)
         store.write(scaler.to_df(spark), "scale_factors")
-        kept = scaler.transform(kept)
-        col = "scaled"
-    prepared = prepare(kept.select(col))
+        prepared, col = scaler.transform(kept).select("scaled"), "scaled"
     fit = fit_kmeans(prepared, k, max_iter=max_iter, tol=tol, seed=seed, features_col=col)
     scored = fit.assign(prepared, col)
     out = store.write(model_table(spark, fit, scored), "model")
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
                       "converged": fit.converged, "max_iter": max_iter, "tol": tol, "seed": seed},
                      "run")
-    prepared.unpersist()
+    kept.unpersist()
     return out
 
 
@@ -290,17 +290,16 @@ def sales_unit_std_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sales_sweep(spark, data_dir, job, ks, settings, scaled, seed, root, score_kind):
     store = ArtifactStore(spark, job, root)
-    kept = sales_rows(spark, data_dir)
+    kept = sales_rows(spark, data_dir).select("label", "features")
     col = "features"
     if scaled:
         scaler = UnitStdScaler.fit(kept, SALES_FEATURES)
         store.write(scaler.to_df(spark), "scale_factors")
-        kept = scaler.transform(kept)
-        col = "scaled"
-    prepared = prepare(kept.select("label", col))
+        kept, col = scaler.transform(kept), "scaled"
+    prepared = prepare_vectors(kept, col, ("label",))
     plan = [(k, name, s["max_iter"], s["tol"]) for k in ks for name, s in settings]
-    score = cost_score(col) if score_kind == "cost" else entropy_score(col, "label")
-    results = sweep(spark, prepared, plan, score, store, seed=seed, features_col=col)
+    score = cost_score("vec") if score_kind == "cost" else entropy_score("vec", "label")
+    results = sweep(spark, prepared, plan, score, store, seed=seed, features_col="vec")
     return store, prepared, results
 
 
@@ -334,9 +333,9 @@ def sales_entropy_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
                                         k_range(100, 400, 20), [("tuned", TUNED)], True, seed, root,
                                         "entropy")
     refit = fit_kmeans(prepared, report_k, max_iter=TUNED["max_iter"], tol=TUNED["tol"],
-                       seed=seed + 1, features_col="scaled")
+                       seed=seed + 1, features_col="vec")
     store.write(refit.centroid_df(spark), f"centroids_refit_k{report_k}")
-    store.write(evaluate.contingency(refit.assign(prepared, "scaled"), "cluster", "label"),
+    store.write(evaluate.contingency(refit.assign(prepared, "vec"), "cluster", "label"),
                 f"cluster_label_counts_k{report_k}")
     prepared.unpersist()
     rows = [{"k": r["k"], "entropy": r["score"]} for r in res]

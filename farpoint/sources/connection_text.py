@@ -59,25 +59,44 @@ def _typed_values() -> dict[int, object]:
     return values
 
 
-def typed_status(df: DataFrame) -> DataFrame:
-    """Classify split lines under the typed rule: valid or a reason.
+def _position_set(positions) -> object:
+    return F.array(*[F.lit(p) for p in positions])
+
 
-    Each field is parsed once into the ``_typed`` struct; the status reads
-    the struct, and typed loading selects from it.
+def _all_fields_ok(rule) -> object:
+    """True when no field of ``_parts`` breaks ``rule(text, position)``.
+
+    The check is one higher-order expression over the split line, so a
+    filter on it refers to the split once however many fields it tests;
+    per-field column expressions would each repeat the split when Spark
+    pushes the filter down.
     """
-    values = _typed_values()
-    df = df.withColumn("_typed", F.struct(*[values[i].alias(name)
-                                            for i, (name, _) in enumerate(CONNECTION_FIELDS)]))
-    t = F.col("_typed")
-    ok = F.lit(True)
-    for i in INTEGER_POSITIONS + DOUBLE_POSITIONS:
-        ok = ok & t[CONNECTION_FIELDS[i][0]].isNotNull()
-    for i in CATEGORY_POSITIONS + [LABEL_POS]:
-        ok = ok & (F.length(t[CONNECTION_FIELDS[i][0]]) > 0)
+    return F.size(F.filter(F.col("_parts"), lambda x, i: ~rule(x, i))) == F.lit(0)
+
+
+def _typed_rule(x, i):
+    ints, doubles = _position_set(INTEGER_POSITIONS), _position_set(DOUBLE_POSITIONS)
+    texts = _position_set(CATEGORY_POSITIONS + [LABEL_POS])
+    return (
+        F.when(F.array_contains(ints, i), F.coalesce(parse_int(x, "bigint").isNotNull(), F.lit(False)))
+        .when(F.array_contains(doubles, i), F.coalesce(parse_double(x).isNotNull(), F.lit(False)))
+        .when(F.array_contains(texts, i), F.length(x) > 0)
+        .otherwise(F.lit(True))
+    )
+
+
+def _numeric_rule(x, i):
+    nums = _position_set(NUMERIC_POSITIONS)
+    return F.when(F.array_contains(nums, i),
+                  F.coalesce(parse_double(x).isNotNull(), F.lit(False))).otherwise(F.lit(True))
+
+
+def typed_status(df: DataFrame) -> DataFrame:
+    """Classify split lines under the typed rule: valid or a reason."""
     status = (
         F.when(F.col("_blank"), F.lit("blank"))
         .when(F.col("field_count") != F.lit(N_FIELDS), F.lit("field_count"))
-        .when(~ok, F.lit("not_numeric"))
+        .when(~_all_fields_ok(_typed_rule), F.lit("not_numeric"))
         .otherwise(F.lit("valid"))
     )
     return df.withColumn("status", status)
@@ -85,16 +104,15 @@ def typed_status(df: DataFrame) -> DataFrame:
 
 def numeric_valid(df: DataFrame):
     """The numeric rule as a boolean column over split lines."""
-    ok = (~F.col("_blank")) & (F.col("field_count") == F.lit(N_FIELDS))
-    for i in NUMERIC_POSITIONS:
-        ok = ok & parse_double(_field(i)).isNotNull()
-    return ok
+    return (~F.col("_blank")) & (F.col("field_count") == F.lit(N_FIELDS)) & _all_fields_ok(_numeric_rule)
 
 
 def typed_connections(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid lines as line_id, any ``keep`` columns, and the 42 typed columns."""
     df = typed_status(split_lines(lines)).where(F.col("status") == "valid")
-    return df.select("line_id", *keep, "_typed.*")
+    values = _typed_values()
+    return df.select("line_id", *keep,
+                     *[values[i].alias(name) for i, (name, _) in enumerate(CONNECTION_FIELDS)])
 
 
 def quarantined_connections(lines: DataFrame) -> DataFrame:
@@ -111,10 +129,13 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     """
     df = split_lines(lines)
     df = df.where(numeric_valid(df))
+    numeric = _position_set(NUMERIC_POSITIONS)
+    numerics = F.filter(F.transform("_parts", lambda x: parse_double(x)),
+                        lambda x, i: F.array_contains(numeric, i))
     return df.select(
         "line_id",
         "line",
-        F.array(*[parse_double(_field(i)) for i in NUMERIC_POSITIONS]).alias("numerics"),
+        numerics.alias("numerics"),
         *[_field(i).alias(f"cat_{i}") for i in CATEGORY_POSITIONS],
         _field(LABEL_POS).alias("label"),
     )

@@ -40,18 +40,24 @@ def _fields(text: Column) -> Column:
     return F.transform(parts, lambda p: F.trim(p))
 
 
+def _field_ok(x, i):
+    amount = F.lit(SALES_TEXT_FIELDS.index("trans_amt"))
+    return F.coalesce(
+        F.when(i == amount, parse_double(x).isNotNull()).otherwise(parse_int(x, "int").isNotNull()),
+        F.lit(False),
+    )
+
+
 def classify_sales_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` and the eight typed fields (null unless valid)."""
+    """Add ``status`` and the eight typed fields (null unless valid).
+
+    Validity is one higher-order check over the split fields, so filters on
+    the status refer to the split line once.
+    """
     text = strip_trailing_cr("line")
     df = lines.withColumn("_fields", _fields(text)).withColumn("_blank", is_blank(text))
     f = F.col("_fields")
-    typed = {}
-    for i, name in enumerate(SALES_TEXT_FIELDS):
-        raw = F.try_element_at(f, F.lit(i + 1))
-        typed[name] = parse_double(raw) if name == "trans_amt" else parse_int(raw, "int")
-    all_ok = F.lit(True)
-    for name in SALES_TEXT_FIELDS:
-        all_ok = all_ok & typed[name].isNotNull()
+    all_ok = F.size(F.filter(f, lambda x, i: ~_field_ok(x, i))) == F.lit(0)
     header = F.lower(F.try_element_at(f, F.lit(1))) == F.lit("wk_id")
     status = (
         F.when(header, F.lit("header"))
@@ -62,8 +68,10 @@ def classify_sales_lines(lines: DataFrame) -> DataFrame:
     )
     df = df.withColumn("status", status)
     valid = F.col("status") == F.lit("valid")
-    for name in SALES_TEXT_FIELDS:
-        df = df.withColumn(name, F.when(valid, typed[name]))
+    for i, name in enumerate(SALES_TEXT_FIELDS):
+        raw = F.try_element_at(f, F.lit(i + 1))
+        value = parse_double(raw) if name == "trans_amt" else parse_int(raw, "int")
+        df = df.withColumn(name, F.when(valid, value))
     return df.drop("_fields", "_blank")
 
 

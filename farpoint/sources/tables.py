@@ -122,6 +122,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table from ``data_dir`` with its declared schema.
+
+    With ``spread``, a table that arrives in fewer partitions than the
+    session has cores is redistributed first, so that per-row parsing runs
+    on every core. Inputs that are already split keep their partitioning.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Redistribute rows round-robin when there are fewer partitions than cores."""
+    cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
