@@ -25,30 +25,57 @@ from pyspark.sql import types as T
 
 from farpoint.session import ship_package
 
-# Elements (rows * k * d) handled per block; keeps temporaries near 32 MB.
+# Elements per block (rows * k, or rows * k * d for exact checks); keeps
+# temporaries near 32 MB.
 _BLOCK_ELEMENTS = 4_000_000
 # Largest centroid matrix that may travel with the tasks, in doubles.
 MAX_CENTROID_VALUES = 50_000_000
 
 
+def _exact(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """sum((x - c) ** 2) for every row against every centroid, in blocks."""
+    n, (k, d) = x.shape[0], centroids.shape
+    out = np.empty((n, k), dtype=np.float64)
+    block = max(1, _BLOCK_ELEMENTS // max(1, k * d))
+    for s in range(0, n, block):
+        e = min(n, s + block)
+        out[s:e] = np.square(x[s:e, None, :] - centroids[None, :, :]).sum(axis=2)
+    return out
+
+
 def nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest centroid id and squared distance for each row of ``x``.
 
-    Distances are summed exactly as sum((x - c) ** 2) over the features, so
-    they are reproducible and equal ties resolve to the lower id.
+    Centroids are ranked with a matrix product, ||x||^2 - 2 x.c + ||c||^2.
+    Every centroid within rounding error of the best is then re-checked with
+    the exact sum of squared differences, and the lowest id among the exact
+    minima wins. Reported distances are always the exact sums, so they are
+    reproducible and equal ties resolve to the lower id.
     """
     n = x.shape[0]
     k, d = centroids.shape
     ids = np.empty(n, dtype=np.int32)
     dist = np.empty(n, dtype=np.float64)
-    block = max(1, _BLOCK_ELEMENTS // max(1, k * d))
+    c2 = np.square(centroids).sum(axis=1)
+    c2max = float(c2.max()) if k else 0.0
+    block = max(1, _BLOCK_ELEMENTS // max(1, k))
     for s in range(0, n, block):
         e = min(n, s + block)
-        diff = x[s:e, None, :] - centroids[None, :, :]
-        sq = np.square(diff).sum(axis=2)
-        best = sq.argmin(axis=1)
+        xb = x[s:e]
+        x2 = np.square(xb).sum(axis=1)
+        approx = x2[:, None] - 2.0 * (xb @ centroids.T) + c2[None, :]
+        low = approx.min(axis=1)
+        slack = 1e-9 * (x2 + c2max) + 1e-300
+        near = approx <= (low + slack)[:, None]
+        count = near.sum(axis=1)
+        best = near.argmax(axis=1)
+        many = np.nonzero(count > 1)[0]
+        if many.size:
+            exact = _exact(xb[many], centroids)
+            exact[~near[many]] = np.inf
+            best[many] = exact.argmin(axis=1)
         ids[s:e] = best
-        dist[s:e] = sq[np.arange(e - s), best]
+        dist[s:e] = np.square(xb - centroids[best]).sum(axis=1)
     return ids, dist
 
 
