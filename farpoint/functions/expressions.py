@@ -34,9 +34,14 @@ def is_blank(c: str | Column) -> Column:
 
 
 def parse_double(c: str | Column) -> Column:
-    """Parse a finite decimal number (spaces around it allowed), else null."""
+    """Parse a finite decimal number (spaces around it allowed), else null.
+
+    Text that overflows to infinity, such as 1e999, is not finite and gives
+    null as well.
+    """
     text = F.trim(col(c))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_int(c: str | Column, kind: str = "int") -> Column:
@@ -106,4 +111,5 @@ def plain_decimal(c: str | Column, scale: int = 10) -> Column:
     """
     text = col(c).try_cast(f"decimal(38,{scale})").cast("string")
     text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(text, r"\.$", "")
+    # Magnitudes beyond the decimal range keep Spark's own double text.
+    return F.coalesce(F.regexp_replace(text, r"\.$", ""), col(c).cast("string"))

@@ -668,26 +668,27 @@ SELECT col AS "column", value, count,
 FROM c
 """
 
-# Every kept record with its nearest label centroid and squared distance.
+# Every kept record with its nearest label centroid and squared distance:
+# each record's distances to the list of centroids, first minimum wins.
+_D = len(NUMERIC_COLUMNS)
 LABEL_CENTROID_SCORES_SQL = f"""
 WITH kept AS ({_CONN_KEPT_SQL}),
 st AS (SELECT {_ZSCORE_STATS_SQL} FROM kept),
 z AS (SELECT conn_id, {_LABEL_KEY_SQL} AS label, {_ZSCORE_LIST_SQL} AS z FROM kept, st),
 cent AS (
-  SELECT label AS key, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS cluster,
-         [{", ".join(f"avg(z[{i + 1}])" for i in range(len(NUMERIC_COLUMNS)))}] AS c
+  SELECT label AS key, [{", ".join(f"avg(z[{i + 1}])" for i in range(_D))}] AS c
   FROM z GROUP BY label
 ),
+model AS (SELECT list(c ORDER BY key) AS cs FROM cent),
 d AS (
-  SELECT z.conn_id, z.label, cent.cluster,
-         {" + ".join(f"(z.z[{i + 1}] - cent.c[{i + 1}]) * (z.z[{i + 1}] - cent.c[{i + 1}])"
-                     for i in range(len(NUMERIC_COLUMNS)))} AS sq_distance
-  FROM z CROSS JOIN cent
-),
-best AS (
-  SELECT *, row_number() OVER (PARTITION BY conn_id ORDER BY sq_distance, cluster) AS rn FROM d
+  SELECT conn_id, label,
+         list_transform(cs, lambda c: {" + ".join(f"(z[{i + 1}] - c[{i + 1}]) * (z[{i + 1}] - c[{i + 1}])"
+                                                  for i in range(_D))}) AS ds
+  FROM z, model
 )
-SELECT conn_id, label, cluster, sq_distance FROM best WHERE rn = 1
+SELECT conn_id, label, CAST(list_position(ds, list_min(ds)) - 1 AS INTEGER) AS cluster,
+       list_min(ds) AS sq_distance
+FROM d
 """
 
 NEAREST_CENTROID_ASSIGNMENT_SQL = f"SELECT conn_id, cluster FROM ({LABEL_CENTROID_SCORES_SQL})"
@@ -730,3 +731,48 @@ t AS (SELECT min(sq_distance) AS threshold
 SELECT conn_id, sq_distance, threshold, sq_distance > threshold AS strict
 FROM s, t WHERE sq_distance >= threshold
 """
+
+# Drop-last one-hot vectors and the scaled mixed vector, with each
+# dictionary gathered into one ordered list per column.
+_CONN_KEPT_CATS_SQL = (
+    f"SELECT * FROM ({_CONN_KEPT_SQL}) WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in CATEGORICAL_COLUMNS)
+)
+_DROP_LAST_DICTS_SQL = ", ".join(
+    f"""d_{c} AS (
+  SELECT list(value ORDER BY n DESC, value) AS vals
+  FROM (SELECT lower(trim({c})) AS value, count(*) AS n FROM kept GROUP BY 1)
+)""" for c in CATEGORICAL_COLUMNS)
+_DICTS_FROM_SQL = ", ".join(f"d_{c}" for c in CATEGORICAL_COLUMNS)
+
+
+def _drop_last_vector(c: str) -> str:
+    return (f"list_transform(list_slice(d_{c}.vals, 1, len(d_{c}.vals) - 1), "
+            f"lambda v: CASE WHEN v = lower(trim(kept.{c})) THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)")
+
+
+ONE_HOT_DROP_LAST_SQL = f"""
+WITH kept AS ({_CONN_KEPT_CATS_SQL}),
+{_DROP_LAST_DICTS_SQL}
+SELECT conn_id, {", ".join(f"{_drop_last_vector(c)} AS {c}_vec" for c in CATEGORICAL_COLUMNS)}
+FROM kept, {_DICTS_FROM_SQL}
+"""
+
+MIXED_FEATURE_VECTORS_SQL = f"""
+WITH kept AS ({_CONN_KEPT_CATS_SQL}),
+{_DROP_LAST_DICTS_SQL},
+u AS (
+  SELECT conn_id, list_concat({_NUMERIC_LIST_SQL}, {", ".join(_drop_last_vector(c) for c in CATEGORICAL_COLUMNS)}) AS vec
+  FROM kept, {_DICTS_FROM_SQL}
+),
+sd AS (
+  SELECT list(s ORDER BY pos) AS sds
+  FROM (SELECT pos, stddev_samp(v) AS s
+        FROM (SELECT unnest(vec) AS v, unnest(range(1, len(vec) + 1)) AS pos FROM u)
+        GROUP BY pos)
+)
+SELECT conn_id,
+       list_transform(range(1, len(vec) + 1),
+                      lambda i: CASE WHEN sds[i] > 0 THEN vec[i] / sds[i] ELSE 0.0 END) AS features
+FROM u, sd
+"""

@@ -21,7 +21,7 @@ from farpoint.sources.sales_text import (
     quarantined_sales,
     typed_sales,
 )
-from farpoint.sources.tables import SALES_FEATURES, read_table
+from farpoint.sources.tables import CONNECTION_FIELDS, SALES_FEATURES, read_table
 from farpoint.workspace import ArtifactStore
 
 
@@ -77,3 +77,99 @@ def connection_feed_outlier_detection(spark: SparkSession, data_dir: str, k: int
     result = detect_mixed(spark, kept, store, k=k, seed=seed, key_cols=("line_id",))
     result.scored.unpersist()
     return store.read("flagged").select("line_id", "label", "cluster", F.col("distance"))
+
+
+# Reference SQL (DuckDB dialect) for the loaders and quarantines; tests
+# compare the jobs with it over views named txn_text and conn_lines.
+_NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_INT_RE = r"[+-]?[0-9]+"
+
+
+def _int_ok(x: str, kind: str) -> str:
+    return f"coalesce(regexp_full_match({x}, '{_INT_RE}') AND TRY_CAST({x} AS {kind}) IS NOT NULL, false)"
+
+
+def _num_ok(x: str) -> str:
+    return f"coalesce(regexp_full_match({x}, '{_NUMBER_RE}') AND isfinite(TRY_CAST({x} AS DOUBLE)), false)"
+
+
+_SALES_OK = " AND ".join(
+    _num_ok(f"f[{i + 1}]") if name == "trans_amt" else _int_ok(f"f[{i + 1}]", "INTEGER")
+    for i, name in enumerate(SALES_TEXT_FIELDS))
+
+SALES_LINES_CLASSIFIED_SQL = rf"""
+WITH t AS (SELECT line_id, file_name, line_no, line, regexp_replace(line, '\r$', '') AS txt FROM txn_text),
+p AS (
+  SELECT *, list_transform(CASE WHEN contains(txt, ';') THEN string_split(txt, ';')
+                                ELSE string_split(txt, ',') END, lambda x: trim(x)) AS f
+  FROM t
+)
+SELECT *,
+  CASE WHEN lower(f[1]) = 'wk_id' THEN 'header'
+       WHEN trim(txt) = '' THEN 'blank'
+       WHEN len(f) <> 8 THEN 'field_count'
+       WHEN NOT ({_SALES_OK}) THEN 'not_numeric'
+       ELSE 'valid' END AS status
+FROM p
+"""
+
+SALES_TEXT_LOAD_SQL = f"""
+SELECT line_id, file_name, line_no,
+       {", ".join(f"TRY_CAST(f[{i + 1}] AS {'DOUBLE' if n == 'trans_amt' else 'INTEGER'}) AS {n}"
+                  for i, n in enumerate(SALES_TEXT_FIELDS))}
+FROM ({SALES_LINES_CLASSIFIED_SQL}) WHERE status = 'valid'
+"""
+
+SALES_TEXT_QUARANTINE_SQL = f"""
+SELECT line_id, file_name, line_no, line, status AS reason
+FROM ({SALES_LINES_CLASSIFIED_SQL}) WHERE status NOT IN ('valid', 'header')
+"""
+
+
+def _conn_field_ok(i: int, kind: str) -> str:
+    x = f"trim(f[{i + 1}])"
+    if kind == "long":
+        return _int_ok(x, "BIGINT")
+    if kind == "double":
+        return _num_ok(x)
+    return f"coalesce(length(f[{i + 1}]) > 0, false)"
+
+
+CONNECTION_LINES_CLASSIFIED_SQL = rf"""
+WITH t AS (SELECT line_id, src_file, line, regexp_replace(line, '\r$', '') AS txt FROM conn_lines),
+p AS (SELECT *, string_split(txt, ',') AS f FROM t)
+SELECT *,
+  CAST(CASE WHEN trim(txt) = '' THEN 0 ELSE len(f) END AS INTEGER) AS field_count,
+  CASE WHEN trim(txt) = '' THEN 'blank'
+       WHEN len(f) <> 42 THEN 'field_count'
+       WHEN NOT ({" AND ".join(_conn_field_ok(i, kind) for i, (_, kind) in enumerate(CONNECTION_FIELDS))})
+         THEN 'not_numeric'
+       ELSE 'valid' END AS status
+FROM p
+"""
+
+
+def _conn_value(i: int, kind: str) -> str:
+    if kind == "long":
+        return f"TRY_CAST(trim(f[{i + 1}]) AS BIGINT)"
+    if kind == "double":
+        return f"TRY_CAST(trim(f[{i + 1}]) AS DOUBLE)"
+    return f"f[{i + 1}]"
+
+
+CONNECTION_TEXT_LOAD_SQL = f"""
+SELECT line_id, {", ".join(f"{_conn_value(i, kind)} AS {name}" for i, (name, kind) in enumerate(CONNECTION_FIELDS))}
+FROM ({CONNECTION_LINES_CLASSIFIED_SQL}) WHERE status = 'valid'
+"""
+
+CONNECTION_LINE_QUARANTINE_SQL = f"""
+SELECT line_id, src_file, field_count, status AS reason
+FROM ({CONNECTION_LINES_CLASSIFIED_SQL}) WHERE status <> 'valid'
+"""
+
+CONNECTION_LINE_PARSE_SQL = f"""
+SELECT line_id, f[42] AS label,
+       [{", ".join(f"CAST({_conn_value(i, kind)} AS DOUBLE)" for i, (_, kind) in enumerate(CONNECTION_FIELDS)
+                   if kind != "string")}] AS features
+FROM ({CONNECTION_LINES_CLASSIFIED_SQL}) WHERE status = 'valid'
+"""

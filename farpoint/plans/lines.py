@@ -245,3 +245,20 @@ SELECT field, value,
        CAST(row_number() OVER (PARTITION BY field ORDER BY value) - 1 AS INTEGER) AS idx
 FROM long WHERE value IS NOT NULL
 """
+
+LINE_ONE_HOT_FULL_SQL = f"""
+WITH usable AS (SELECT * FROM ({_USABLE_LINES_SQL}) WHERE {_USABLE_FILTER_SQL}),
+dicts AS (
+  SELECT list_sort(list_distinct(list(f[2]))) AS v1, list_sort(list_distinct(list(f[3]))) AS v2,
+         list_sort(list_distinct(list(f[4]))) AS v3
+  FROM usable
+)
+SELECT line_id, f[42] AS label,
+       list_concat([CAST(trim(f[1]) AS DOUBLE)],
+                   list_transform(v1, lambda v: CASE WHEN v = f[2] THEN 1.0 ELSE 0.0 END),
+                   list_transform(v2, lambda v: CASE WHEN v = f[3] THEN 1.0 ELSE 0.0 END),
+                   list_transform(v3, lambda v: CASE WHEN v = f[4] THEN 1.0 ELSE 0.0 END),
+                   [{", ".join(f"CAST(trim(f[{i + 1}]) AS DOUBLE)" for i in NUMERIC_POSITIONS[1:])}]
+       ) AS features
+FROM usable, dicts
+"""

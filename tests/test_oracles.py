@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from farpoint.plans import connections, lines, sales
+from farpoint.plans import connections, feeds, lines, sales
 from helpers import assert_same_rows, duck
 
 CASES = [
@@ -34,6 +34,14 @@ CASES = [
     (connections.distance_threshold_flags, connections.DISTANCE_THRESHOLD_FLAGS_SQL, False),
     (lines.raw_line_label_counts, lines.RAW_LINE_LABEL_COUNTS_SQL, False),
     (lines.category_dictionary, lines.CATEGORY_DICTIONARY_SQL, False),
+    (feeds.sales_text_load, feeds.SALES_TEXT_LOAD_SQL, False),
+    (feeds.sales_text_quarantine, feeds.SALES_TEXT_QUARANTINE_SQL, False),
+    (feeds.connection_text_load, feeds.CONNECTION_TEXT_LOAD_SQL, False),
+    (feeds.connection_line_quarantine, feeds.CONNECTION_LINE_QUARANTINE_SQL, False),
+    (lines.connection_line_parse, feeds.CONNECTION_LINE_PARSE_SQL, False),
+    (lines.line_one_hot_full, lines.LINE_ONE_HOT_FULL_SQL, False),
+    (connections.one_hot_drop_last, connections.ONE_HOT_DROP_LAST_SQL, False),
+    (connections.mixed_feature_vectors, connections.MIXED_FEATURE_VECTORS_SQL, False),
 ]
 
 
