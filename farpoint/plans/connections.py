@@ -776,3 +776,14 @@ SELECT conn_id,
                       lambda i: CASE WHEN sds[i] > 0 THEN vec[i] / sds[i] ELSE 0.0 END) AS features
 FROM u, sd
 """
+
+# The default projection written out as exact literals, row by row.
+_DEFAULT_PROJECTION = projection_matrix(len(NUMERIC_COLUMNS), 3, 7)
+RANDOM_PROJECTION_3D_SQL = f"""
+WITH kept AS ({_CONN_KEPT_SQL})
+SELECT conn_id, {", ".join(
+    " + ".join(f"CAST({c} AS DOUBLE) * CAST('{float(_DEFAULT_PROJECTION[i, j])!r}' AS DOUBLE)"
+               for i, c in enumerate(NUMERIC_COLUMNS)) + f" AS {axis}"
+    for j, axis in enumerate("xyz"))}
+FROM kept
+"""

@@ -42,6 +42,7 @@ CASES = [
     (lines.line_one_hot_full, lines.LINE_ONE_HOT_FULL_SQL, False),
     (connections.one_hot_drop_last, connections.ONE_HOT_DROP_LAST_SQL, False),
     (connections.mixed_feature_vectors, connections.MIXED_FEATURE_VECTORS_SQL, False),
+    (connections.random_projection_3d, connections.RANDOM_PROJECTION_3D_SQL, False),
 ]
 
 
