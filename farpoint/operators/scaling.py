@@ -1,8 +1,8 @@
 """Feature statistics and scaling.
 
-Statistics are computed in one aggregation over the feature array (one
-expression per position), so Spark combines partial aggregates map-side and
-ships a single row to the driver. The fitted scalers hold one number per
+Statistics are computed in one aggregation over the feature vectors, so
+Spark combines partial aggregates map-side and ships a single row to the
+driver. The fitted scalers hold one number per
 feature and apply them as literal column arithmetic.
 
 Two scalings are offered because they give different distances:
@@ -16,6 +16,7 @@ Two scalings are offered because they give different distances:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,29 @@ def feature_moments(df: DataFrame, width: int, features_col: str = "features",
     return [{"pos": i, "n": n, **{s: row[f"{s}_{i}"] for s in stats}} for i in range(width)]
 
 
+def vector_moments(df: DataFrame, features_col: str = "features"):
+    """(n, means, sample deviations, population deviations) of an array column.
+
+    MLlib's ``Summarizer`` folds whole vectors in one aggregate, which stays
+    compact however wide the vectors are (a per-element aggregate grows with
+    the width). Population deviation is the sample variance times (n-1)/n.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    vec = array_to_vector(F.col(features_col))
+    row = df.select(Summarizer.metrics("count", "mean", "variance").summary(vec).alias("s")).head()
+    s = row["s"] if row is not None else None
+    n = int(s["count"]) if s is not None else 0
+    if n == 0:
+        raise ValueError("cannot fit a scaler on no rows")
+    means = [float(v) for v in s["mean"].toArray()]
+    variances = [max(float(v), 0.0) for v in s["variance"].toArray()]
+    samp = [math.sqrt(v) if n > 1 else None for v in variances]
+    pop = [math.sqrt(v * (n - 1) / n) for v in variances]
+    return n, means, samp, pop
+
+
 def scale_array(features_col: str, divisors: list[float | None],
                 offsets: list[float] | None = None, zero_when_constant: bool = True):
     """(x[i] - offset[i]) / divisor[i] for each position, as a new array.
@@ -103,10 +127,8 @@ class UnitStdScaler:
 
     @classmethod
     def fit(cls, df: DataFrame, names: list[str], features_col: str = "features") -> "UnitStdScaler":
-        m = feature_moments(df, len(names), features_col, ("mean", "std_samp"))
-        if not m or m[0]["n"] == 0:
-            raise ValueError("cannot fit a scaler on no rows")
-        return cls(list(names), m[0]["n"], [r["mean"] for r in m], [r["std_samp"] for r in m])
+        n, means, samp, _ = vector_moments(df, features_col)
+        return cls(list(names), n, means, samp)
 
     def transform(self, df: DataFrame, features_col: str = "features",
                   output_col: str = "scaled") -> DataFrame:
@@ -140,10 +162,8 @@ class ZScoreScaler:
 
     @classmethod
     def fit(cls, df: DataFrame, names: list[str], features_col: str = "features") -> "ZScoreScaler":
-        m = feature_moments(df, len(names), features_col, ("mean", "std_pop"))
-        if not m or m[0]["n"] == 0:
-            raise ValueError("cannot fit a scaler on no rows")
-        return cls(list(names), m[0]["n"], [r["mean"] for r in m], [r["std_pop"] for r in m])
+        n, means, _, pop = vector_moments(df, features_col)
+        return cls(list(names), n, means, pop)
 
     def transform(self, df: DataFrame, features_col: str = "features",
                   output_col: str = "scaled") -> DataFrame:
