@@ -16,6 +16,7 @@ Three groups:
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -23,6 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from farpoint.functions.expressions import all_present, double_array, label_key, normalise_category
 from farpoint.operators import evaluate, outliers
@@ -550,13 +552,13 @@ def frozen_features(df: DataFrame, enc: CategoryEncoder) -> tuple[DataFrame, lis
 
 def fit_frozen_detector(spark: SparkSession, data_dir: str, k: int = 150, seed: int = DEFAULT_SEED,
                         top_n: int = 100, cutoff: datetime = HOLDOUT_START,
-                        root: str | None = None) -> str:
+                        root: str | None = None, store: ArtifactStore | None = None) -> str:
     """Fit the detector on records before ``cutoff`` and write it; returns its path.
 
     Features are z-scored with the fitting rows' statistics; the threshold
     is the fitting rows' n-th largest Euclidean distance.
     """
-    store = ArtifactStore(spark, "frozen_connection_detector", root)
+    store = store or ArtifactStore(spark, "frozen_connection_detector", root)
     kept = connection_rows(spark, data_dir, require_categories=True)
     fitting = prepare(mixed_input(kept.where(F.col("start_ts") < F.lit(cutoff))))
     enc = CategoryEncoder.fit_values(fitting, CATEGORICAL_COLUMNS, drop_last=False)
@@ -573,6 +575,36 @@ def fit_frozen_detector(spark: SparkSession, data_dir: str, k: int = 150, seed:
     return path
 
 
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """A stored detector is complete once its threshold table exists."""
+    try:
+        return spark.read.parquet(f"{path}/threshold").head() is not None
+    except Exception:
+        return False
+
+
+def frozen_detector(spark: SparkSession, data_dir: str, k: int = 150, seed: int = DEFAULT_SEED,
+                    top_n: int = 100, cutoff: datetime = HOLDOUT_START,
+                    root: str | None = None) -> str:
+    """Path of the frozen detector for these records and settings.
+
+    The detector lives in a folder named by a hash of its source and
+    settings, so it is fitted once and every later job (batch evaluation,
+    stream scoring) reads the same frozen model. A folder left incomplete by
+    a failed run is never reused; a fresh run folder is fitted instead.
+    """
+    key = hashlib.sha256(f"{data_dir}|{k}|{seed}|{top_n}|{cutoff.isoformat()}".encode()).hexdigest()[:16]
+    store = ArtifactStore(spark, "frozen_connection_detector", root, run_id=f"model-{key}")
+    if _is_complete(spark, store.path):
+        return store.path
+    try:
+        return fit_frozen_detector(spark, data_dir, k, seed, top_n, cutoff, store=store)
+    except AnalysisException:
+        if _is_complete(spark, store.path):
+            return store.path
+        return fit_frozen_detector(spark, data_dir, k, seed, top_n, cutoff, root=root)
+
+
 def score_with_frozen(spark: SparkSession, data_dir: str, model_path: str,
                       cutoff: datetime = HOLDOUT_START) -> DataFrame:
     """Score records from ``cutoff`` on with the detector stored at ``model_path``."""
@@ -587,9 +619,11 @@ def new_record_scoring(spark: SparkSession, data_dir: str, model_path: str | Non
                        root: str | None = None) -> DataFrame:
     """Fit the detector on early records, freeze it, score the later ones.
 
-    Pass ``model_path`` to score with an already frozen detector.
+    The detector is written once per source and settings (see
+    ``frozen_detector``) and read back for scoring; pass ``model_path`` to
+    score with another frozen detector.
     """
-    path = model_path or fit_frozen_detector(spark, data_dir, root=root)
+    path = model_path or frozen_detector(spark, data_dir, root=root)
     scored = score_with_frozen(spark, data_dir, path)
     return scored.select("conn_id", "cluster", "distance", "is_outlier")
 
@@ -597,7 +631,7 @@ def new_record_scoring(spark: SparkSession, data_dir: str, model_path: str | Non
 def held_out_detector_evaluation(spark: SparkSession, data_dir: str, model_path: str | None = None,
                                  root: str | None = None) -> DataFrame:
     """Per label key of the later records: scored, flagged and flag rate."""
-    path = model_path or fit_frozen_detector(spark, data_dir, root=root)
+    path = model_path or frozen_detector(spark, data_dir, root=root)
     scored = score_with_frozen(spark, data_dir, path)
     return (scored.groupBy(F.col("label_key").alias("label"))
             .agg(F.count(F.lit(1)).alias("scored"),

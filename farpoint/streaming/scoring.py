@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farpoint.operators.detector import FrozenDetector
-from farpoint.plans.connections import fit_frozen_detector, frozen_features, kept_connections
+from farpoint.plans.connections import frozen_detector, frozen_features, kept_connections
 from farpoint.sources.tables import CATEGORICAL_COLUMNS, CONN_RECORDS_SCHEMA
 from farpoint.streaming.common import await_all, start_file_sink, stream_folder, stream_table
 
@@ -47,10 +47,11 @@ def streaming_connection_scoring(spark: SparkSession, data_dir: str, model_path:
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Score every connection record once with the frozen detector, as a stream.
 
-    Without ``model_path`` the detector is first fitted on the records before
-    the hold-out start and written, and the stream loads it from there.
+    Without ``model_path`` the stream loads the frozen detector of these
+    records (fitted once on the records before the hold-out start, then
+    reused; see ``frozen_detector``).
     """
-    path = model_path or fit_frozen_detector(spark, data_dir)
+    path = model_path or frozen_detector(spark, data_dir)
     query, base = start_connection_scoring(spark, data_dir, path, folder, max_files_per_trigger)
     await_all([query])
     return spark.read.schema(VERDICT_SCHEMA).parquet(f"{base}/verdicts")

@@ -129,3 +129,32 @@ def test_hit_tally_counts_agree(spark, tiny, scratch):
         assert r["hits"] <= r["flagged"]
         if r["flagged"]:
             assert r["precision"] == pytest.approx(r["hits"] / r["flagged"])
+
+
+def test_frozen_detector_is_fitted_once_and_reused(spark, tiny, scratch):
+    first = connections.frozen_detector(spark, tiny, k=4, root=scratch)
+    second = connections.frozen_detector(spark, tiny, k=4, root=scratch)
+    assert first == second
+    assert connections.frozen_detector(spark, tiny, k=5, root=scratch) != first
+
+
+def test_stream_scores_match_batch_scores_once_each(spark, tiny, scratch):
+    from farpoint.streaming.scoring import start_connection_scoring
+    from farpoint.streaming.common import await_all
+
+    path = connections.frozen_detector(spark, tiny, k=4, root=scratch)
+    folder = os.path.join(scratch, "stream")
+    query, base = start_connection_scoring(spark, tiny, path, folder)
+    await_all([query])
+    query, base = start_connection_scoring(spark, tiny, path, folder)
+    await_all([query])
+    streamed = spark.read.parquet(f"{base}/verdicts")
+    assert streamed.count() == streamed.select("conn_id").distinct().count()
+    assert streamed.count() == connections.connection_rows(spark, tiny, require_categories=True).count()
+    batch = {r["conn_id"]: r for r in connections.new_record_scoring(spark, tiny, model_path=path).collect()}
+    got = {r["conn_id"]: r for r in streamed.collect() if r["conn_id"] in batch}
+    assert set(got) == set(batch)
+    for cid, r in got.items():
+        assert r["cluster"] == batch[cid]["cluster"]
+        assert r["distance"] == pytest.approx(batch[cid]["distance"], rel=1e-12)
+        assert r["is_outlier"] == batch[cid]["is_outlier"]
