@@ -83,6 +83,28 @@ def double_array(columns: Sequence[str | Column]) -> Column:
     return F.array(*[col(c).cast("double") for c in columns])
 
 
+def assemble(df, columns: Sequence[str]) -> Column:
+    """Concatenate numeric, array and MLlib vector columns into one array<double>.
+
+    Columns keep their order; an array or vector column contributes all of
+    its entries in place.
+    """
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.linalg import VectorUDT
+    from pyspark.sql import types as T
+
+    parts = []
+    for name in columns:
+        kind = df.schema[name].dataType
+        if isinstance(kind, VectorUDT):
+            parts.append(vector_to_array(F.col(name)))
+        elif isinstance(kind, T.ArrayType):
+            parts.append(F.col(name).cast("array<double>"))
+        else:
+            parts.append(F.array(F.col(name).cast("double")))
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
 def squared_distance(a: str | Column, b: str | Column) -> Column:
     """Sum of squared differences of two equally long double arrays."""
     return F.aggregate(
