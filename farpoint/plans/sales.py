@@ -193,6 +193,51 @@ def centroid_original_units(spark: SparkSession, data_dir: str, k: int = 240,
     return store.write_rows(rows, "centroids_original_units", schema)
 
 
+# Sales lines dated before this day (yyyyMMdd) fit the frozen sales
+# detector; later lines are scored with it.
+SALES_HOLDOUT_START = 20170701
+
+
+def sales_detector_scoring(spark: SparkSession, data_dir: str, k: int = 240,
+                           seed: int = DEFAULT_SEED, top_n: int = 100,
+                           cutoff: int = SALES_HOLDOUT_START, root: str | None = None) -> DataFrame:
+    """Freeze the sales detector on early lines and score the later ones.
+
+    The detector (scale factors, centroids and the inclusive threshold at
+    the 100th largest squared distance) is fitted on kept lines with
+    trans_dt before ``cutoff`` and written; later lines are scored with it
+    unchanged. Output: txn_id, trans_dt, cluster, distance, is_outlier.
+    """
+    store = ArtifactStore(spark, "sales_detector_scoring", root)
+    kept = sales_rows(spark, data_dir, dedupe=True)
+    fitting = kept.where(F.col("trans_dt") < F.lit(cutoff))
+    result = detect_scaled(spark, fitting, store, k=k, seed=seed, top_n=top_n)
+    result.scored.unpersist()
+    later = result.scaler.transform(kept.where(F.col("trans_dt") >= F.lit(cutoff)))
+    scored = result.fit.assign(later.select("txn_id", "trans_dt", "scaled"), "scaled")
+    verdicts = scored.select("txn_id", "trans_dt", "cluster", "distance",
+                             (F.col("distance") >= F.lit(result.threshold)).alias("is_outlier"))
+    return store.write(verdicts, "scores")
+
+
+def flagged_shop_summary(spark: SparkSession, data_dir: str, k: int = 240, seed: int = DEFAULT_SEED,
+                         root: str | None = None) -> DataFrame:
+    """Kept and flagged lines of the sales detector per shop, with flag rate.
+
+    A shop holding a large share of the lines costs one partial count per
+    partition: the counts are combined map-side before the shuffle.
+    """
+    store = ArtifactStore(spark, "flagged_shop_summary", root)
+    result = detect_scaled(spark, sales_rows(spark, data_dir, dedupe=True), store, k=k, seed=seed)
+    flagged = F.col("distance") >= F.lit(result.threshold)
+    per_shop = (result.scored.groupBy("shop_cd")
+                .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(flagged, 1)).alias("flagged"))
+                .withColumn("flag_rate", F.col("flagged") / F.col("lines")))
+    out = store.write(per_shop, "shop_summary")
+    result.scored.unpersist()
+    return out
+
+
 def _fit_model(spark: SparkSession, data_dir: str, job: str, k: int, max_iter: int, tol: float,
                scaled: bool, seed: int, root: str | None) -> DataFrame:
     store = ArtifactStore(spark, job, root)

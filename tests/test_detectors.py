@@ -158,3 +158,23 @@ def test_stream_scores_match_batch_scores_once_each(spark, tiny, scratch):
         assert r["cluster"] == batch[cid]["cluster"]
         assert r["distance"] == pytest.approx(batch[cid]["distance"], rel=1e-12)
         assert r["is_outlier"] == batch[cid]["is_outlier"]
+
+
+def test_sales_detector_scoring_uses_the_frozen_threshold(spark, tiny, scratch):
+    out = sales.sales_detector_scoring(spark, tiny, k=5, root=scratch).collect()
+    run = _run_folder(scratch, "sales_detector_scoring")
+    meta = json.load(open(f"{run}/run.json"))
+    assert out and all(r["trans_dt"] >= sales.SALES_HOLDOUT_START for r in out)
+    for r in out:
+        assert r["is_outlier"] == (r["distance"] >= meta["threshold"])
+    cents, _ = _centroids(spark, f"{run}/centroids")
+    assert max(r["cluster"] for r in out) < len(cents)
+
+
+def test_flagged_shop_summary_adds_up(spark, tiny, scratch):
+    rows = sales.flagged_shop_summary(spark, tiny, k=5, root=scratch).collect()
+    run = _run_folder(scratch, "flagged_shop_summary")
+    flagged = spark.read.parquet(f"{run}/flagged").count()
+    assert sum(r["flagged"] for r in rows) == flagged
+    kept = spark.read.parquet(f"{tiny}/txn_lines.parquet").dropna(subset=SALES_FEATURES).dropDuplicates()
+    assert sum(r["lines"] for r in rows) == kept.count()
