@@ -61,10 +61,6 @@ def normalise_category(c: str | Column) -> Column:
     return F.lower(F.trim(col(c)))
 
 
-def finite(c: str | Column) -> Column:
-    """Not null and, for floating point, not NaN or infinite."""
-    x = col(c)
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
 def all_present(columns: Sequence[str], float_columns: Sequence[str] = ()) -> Column:
@@ -105,13 +101,6 @@ def assemble(df, columns: Sequence[str]) -> Column:
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
-def squared_distance(a: str | Column, b: str | Column) -> Column:
-    """Sum of squared differences of two equally long double arrays."""
-    return F.aggregate(
-        F.zip_with(col(a), col(b), lambda x, y: (x - y) * (x - y)),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
 
 
 def uniform_hash(seed: int, *keys: str | Column) -> Column:

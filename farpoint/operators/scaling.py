@@ -24,39 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def array_width(df: DataFrame, features_col: str = "features") -> int:
-    """Width of a fixed-width array column, read from one row."""
-    row = df.select(F.size(features_col).alias("w")).head(1)
-    if not row:
-        raise ValueError("cannot take the width of an empty feature column")
-    return int(row[0]["w"])
 
 
-ALL_STATS = ("sum", "sum_sq", "mean", "std_samp", "std_pop")
-
-
-def feature_moments(df: DataFrame, width: int, features_col: str = "features",
-                    stats: tuple[str, ...] = ALL_STATS) -> list[dict]:
-    """Per position of a feature array: n and the requested statistics.
-
-    ``stats`` chooses among sum, sum_sq, mean, std_samp and std_pop. All are
-    computed in one pass with partial aggregation. The deviations come from
-    Spark's stable moment formulas, not from the sum of squares.
-    """
-    x = F.col(features_col)
-    makers = {
-        "sum": lambda v: F.sum(v),
-        "sum_sq": lambda v: F.sum(v * v),
-        "mean": lambda v: F.avg(v),
-        "std_samp": lambda v: F.stddev_samp(v),
-        "std_pop": lambda v: F.stddev_pop(v),
-    }
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(width):
-        aggs += [makers[s](x[i]).alias(f"{s}_{i}") for s in stats]
-    row = df.agg(*aggs).head()
-    n = int(row["n"])
-    return [{"pos": i, "n": n, **{s: row[f"{s}_{i}"] for s in stats}} for i in range(width)]
 
 
 def vector_moments(df: DataFrame, features_col: str = "features"):

@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farpoint.operators import evaluate
@@ -127,14 +126,4 @@ def k_range(start: int, stop: int, step: int) -> list[int]:
     return list(range(start, stop + 1, step))
 
 
-def rows_df(spark: SparkSession, rows: list[dict], schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
 
-
-def require_rows(df: DataFrame, what: str) -> None:
-    if not df.head(1):
-        raise ValueError(f"no {what} to work on")
-
-
-def cast_features(names: list[str]):
-    return F.array(*[F.col(c).cast("double") for c in names])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.expressions import plain_decimal, strip_trailing_cr
-from farpoint.operators import evaluate, outliers
+from farpoint.operators import outliers
 from farpoint.operators.encoding import CategoryEncoder, value_dictionary
 from farpoint.operators.kmeans import DEFAULT, fit_kmeans, model_table, prepare, prepare_vectors
 from farpoint.operators.sampling import bernoulli_sample

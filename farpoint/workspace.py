@@ -66,16 +66,6 @@ def artifacts_root(spark: SparkSession, root: str | None = None) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, setting one under the store root if unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = artifacts_root(spark).rstrip("/") + "/checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
-
-
 def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:10]
 
