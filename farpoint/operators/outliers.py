@@ -10,6 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("rows", T.LongType()),
+    T.StructField("flagged", T.LongType()),
+    T.StructField("threshold", T.DoubleType()),
+    T.StructField("inclusive", T.BooleanType()),
+    T.StructField("top_n", T.IntegerType()),
+])
 
 
 def distance_threshold(scored: DataFrame, n: int = 100, distance_col: str = "distance") -> float:

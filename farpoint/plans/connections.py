@@ -494,9 +494,12 @@ def detect_mixed(spark: SparkSession, kept: DataFrame, store: ArtifactStore, k:
     threshold = outliers.distance_threshold(scored, top_n)
     store.write(model_table(spark, fit, scored), "centroids")
     flagged = store.write(outliers.flag(scored, threshold), "flagged")
+    count = flagged.count()
+    store.write_rows([{"rows": scaler.n, "flagged": count, "threshold": threshold,
+                       "inclusive": True, "top_n": top_n}], "summary", outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
                       "seed": seed, "top_n": top_n, "threshold": threshold,
-                      "flagged": flagged.count()}, "run")
+                      "flagged": count}, "run")
     kept.unpersist()
     return MixedDetection(scored.withColumn("flagged", F.col("distance") >= F.lit(threshold)),
                           threshold, store)

@@ -140,9 +140,12 @@ def raw_line_outlier_detection(spark: SparkSession, data_dir: str, k: int = 150,
     store.write(model_table(spark, fit, scored), "centroids")
     flagged = store.write(outliers.flag(scored, threshold, inclusive=False), "flagged")
     store.write_text(flagged.select("line"), "flagged_lines")
+    count = flagged.count()
+    store.write_rows([{"rows": scored.count(), "flagged": count, "threshold": threshold,
+                       "inclusive": False, "top_n": top_n}], "summary", outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
                       "seed": seed, "top_n": top_n, "threshold": threshold,
-                      "flagged": flagged.count()}, "run")
+                      "flagged": count}, "run")
     rows.unpersist()
     scored.unpersist()
     return flagged.select("line_id", "line", "cluster", "distance")

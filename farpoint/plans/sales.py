@@ -107,6 +107,9 @@ def detect_scaled(
     flagged = store.write(outliers.flag(scored, threshold, inclusive=inclusive).drop("scaled"),
                           f"{prefix}flagged")
     count = flagged.count()
+    store.write_rows([{"rows": scaler.n, "flagged": count, "threshold": threshold,
+                       "inclusive": inclusive, "top_n": top_n}], f"{prefix}summary",
+                     outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
                       "max_iter": max_iter, "tol": tol, "seed": seed, "top_n": top_n,
                       "threshold": threshold, "inclusive": inclusive, "flagged": count},

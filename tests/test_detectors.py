@@ -178,3 +178,11 @@ def test_flagged_shop_summary_adds_up(spark, tiny, scratch):
     assert sum(r["flagged"] for r in rows) == flagged
     kept = spark.read.parquet(f"{tiny}/txn_lines.parquet").dropna(subset=SALES_FEATURES).dropDuplicates()
     assert sum(r["lines"] for r in rows) == kept.count()
+
+
+def test_detectors_write_a_summary_with_the_flagged_count(spark, tiny, scratch):
+    out = lines.raw_line_outlier_detection(spark, tiny, k=4, root=scratch).count()
+    run = _run_folder(scratch, "raw_line_outlier_detection")
+    summary = spark.read.parquet(f"{run}/summary").head()
+    assert summary["flagged"] == out and summary["inclusive"] is False
+    assert summary["rows"] == lines.line_rows(spark, tiny).count()
