@@ -642,7 +642,7 @@ def held_out_detector_evaluation(spark: SparkSession, data_dir: str, model_path:
             .withColumn("flag_rate", F.col("flagged") / F.col("scored")))
 
 
-# Reference SQL (DuckDB dialect) for the connection jobs whose result plain
+# Expected-result SQL (DuckDB dialect) for the connection jobs whose result plain
 # SQL can state; tests compare the jobs with it over views named like the
 # tables. The label-centroid chain is spelled out column by column.
 _LABEL_KEY_SQL = r"regexp_replace(regexp_replace(label, '^\s+|\s+$', '', 'g'), '\.$', '')"

@@ -79,7 +79,7 @@ def connection_feed_outlier_detection(spark: SparkSession, data_dir: str, k: int
     return store.read("flagged").select("line_id", "label", "cluster", F.col("distance"))
 
 
-# Reference SQL (DuckDB dialect) for the loaders and quarantines; tests
+# Expected-result SQL (DuckDB dialect) for the loaders and quarantines; tests
 # compare the jobs with it over views named txn_text and conn_lines.
 _NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _INT_RE = r"[+-]?[0-9]+"

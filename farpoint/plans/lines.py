@@ -222,7 +222,7 @@ def line_onehot_entropy_sweep(spark: SparkSession, data_dir: str, seed: int = DE
                        "entropy")
 
 
-# Reference SQL (DuckDB dialect) for the raw-line jobs whose result plain SQL
+# Expected-result SQL (DuckDB dialect) for the raw-line jobs whose result plain SQL
 # can state; tests compare the jobs with it over a view named conn_lines.
 _NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _USABLE_LINES_SQL = f"""

@@ -390,7 +390,7 @@ def sales_entropy_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return store.write_rows(rows, "entropies", SWEEP_ENTROPY_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect) for the sales jobs whose result plain SQL
+# Expected-result SQL (DuckDB dialect) for the sales jobs whose result plain SQL
 # can state; tests compare the jobs with it over views named like the tables.
 _SALES_KEPT_SQL = (
     "SELECT * FROM txn_lines WHERE "
