@@ -327,10 +327,13 @@ def sampled_cluster_sizes(spark: SparkSession, data_dir: str, fraction: float =
 def network_cluster_overview(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                              root: str | None = None) -> DataFrame:
     """Label counts, a default k=2 fit on raw numerics, its centroids, and
-    the cluster-by-label table."""
+    the cluster-by-label table. Label counts are over the records fitted, so
+    the table's counts summed per label equal them."""
     store = ArtifactStore(spark, "network_cluster_overview", root)
-    store.write(connection_label_counts(spark, data_dir), "label_counts")
     prepared = prepare(connection_rows(spark, data_dir).select("label_key", "features"))
+    store.write(prepared.groupBy(F.col("label_key").alias("label"))
+                .agg(F.count(F.lit(1)).alias("count"))
+                .orderBy(F.desc("count"), F.asc("label")), "label_counts")
     fit = fit_kmeans(prepared, 2, max_iter=DEFAULT["max_iter"], tol=DEFAULT["tol"], seed=seed)
     store.write(fit.centroid_df(spark), "centroids")
     table = store.write(

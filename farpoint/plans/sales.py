@@ -281,6 +281,11 @@ def kmeans_scaled_fit(spark: SparkSession, data_dir: str, k: int = 240, seed: in
                       True, seed, root)
 
 
+def _label_counts(df: DataFrame, label_col: str) -> DataFrame:
+    return (df.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("count"))
+            .orderBy(F.desc("count"), F.asc("label")))
+
+
 def sales_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per label, most frequent first (every row counts)."""
     df = read_table(spark, data_dir, "txn_lines")
@@ -291,10 +296,11 @@ def sales_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_cluster_overview(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                            root: str | None = None) -> DataFrame:
     """Label counts, a default k=2 fit on raw features, its centroids and
-    the cluster-by-label table."""
+    the cluster-by-label table. Label counts are over the rows fitted, so
+    the table's counts summed per label equal them."""
     store = ArtifactStore(spark, "sales_cluster_overview", root)
-    store.write(sales_label_counts(spark, data_dir), "label_counts")
     prepared = prepare(sales_rows(spark, data_dir).select("label", "features"))
+    store.write(_label_counts(prepared, "label"), "label_counts")
     fit = fit_kmeans(prepared, 2, max_iter=DEFAULT["max_iter"], tol=DEFAULT["tol"], seed=seed)
     store.write(fit.centroid_df(spark), "centroids")
     table = store.write(evaluate.contingency(fit.assign(prepared), "cluster", "label"),

@@ -186,3 +186,16 @@ def test_detectors_write_a_summary_with_the_flagged_count(spark, tiny, scratch):
     summary = spark.read.parquet(f"{run}/summary").head()
     assert summary["flagged"] == out and summary["inclusive"] is False
     assert summary["rows"] == lines.line_rows(spark, tiny).count()
+
+
+def test_overview_tables_add_up_to_the_label_counts(spark, tiny, scratch):
+    for job, name in [(sales.sales_cluster_overview, "sales_cluster_overview"),
+                      (connections.network_cluster_overview, "network_cluster_overview")]:
+        table = job(spark, tiny, root=scratch).collect()
+        run = _run_folder(scratch, name)
+        counts = {r["label"]: r["count"] for r in spark.read.parquet(f"{run}/label_counts").collect()}
+        per_label = {}
+        for r in table:
+            per_label[r["label"]] = per_label.get(r["label"], 0) + r["count"]
+        assert per_label == counts
+        assert len(spark.read.parquet(f"{run}/centroids").collect()) == 2
