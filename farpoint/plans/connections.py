@@ -221,10 +221,12 @@ class LabelCentroidModel:
 def label_centroid_model(spark: SparkSession, data_dir: str) -> LabelCentroidModel:
     """Centroids = mean z-scored vector per label key, numbered by key.
 
-    The per-label means are one aggregation combined map-side, so a label
-    holding most records costs one partial row per partition.
+    Three passes over the records (statistics, label means, scoring) and no
+    cache: nothing here iterates, so re-reading scales better than holding
+    the table. The per-label means are one aggregation combined map-side, so
+    a label holding most records costs one partial row per partition.
     """
-    kept = prepare(connection_rows(spark, data_dir).select("conn_id", "label_key", "features"))
+    kept = connection_rows(spark, data_dir).select("conn_id", "label_key", "features")
     scaler = ZScoreScaler.fit(kept, NUMERIC_COLUMNS)
     z = scaler.transform(kept, "features", "z")
     d = len(NUMERIC_COLUMNS)
@@ -306,7 +308,9 @@ def top_distances(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
 
 def distance_threshold_flags(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Records at or beyond the n-th largest squared distance, with the strict test."""
-    s = persist(label_centroid_model(spark, data_dir).scored)
+    # Scoring is deterministic, so the pass that finds the threshold and the
+    # pass that filters see identical distances without caching the scores.
+    s = label_centroid_model(spark, data_dir).scored
     threshold = outliers.distance_threshold(s, n, "sq_distance")
     flagged = outliers.flag(s, threshold, "sq_distance", inclusive=True)
     return flagged.select("conn_id", "sq_distance", F.lit(threshold).alias("threshold"),
@@ -515,6 +519,7 @@ def mixed_outlier_detection(spark: SparkSession, data_dir: str, k: int = 180, se
     store = ArtifactStore(spark, "mixed_outlier_detection", root)
     kept = connection_rows(spark, data_dir, require_categories=True)
     result = detect_mixed(spark, kept, store, k=k, seed=seed)
+    result.scored.unpersist()
     return store.read("flagged").select("conn_id", "label", "cluster", "distance")
 
 
