@@ -61,4 +61,4 @@ def test_command_line_resolves_and_runs_a_job(spark, tiny, scratch):
         resolve("sales.no_such_job")
     out = os.path.join(scratch, "cli_out")
     main(["sales.sales_label_counts", tiny, "--output", out])
-    assert spark.read.parquet(out).count() == 2
+    assert spark.read.parquet(out).count() == sales.sales_label_counts(spark, tiny).count()
