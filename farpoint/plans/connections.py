@@ -545,9 +545,6 @@ def flagged_family_summary(spark: SparkSession, data_dir: str, k: int = 180, see
 
 # ----------------------------------------------------------- frozen detector
 
-FROZEN_COLUMNS = CATEGORICAL_COLUMNS
-
-
 def frozen_features(df: DataFrame, enc: CategoryEncoder) -> tuple[DataFrame, list[str]]:
     """duration, full one-hot of the categoricals, then the other 37 numerics."""
     items = [F.col("duration").cast("double")]
