@@ -226,7 +226,8 @@ def label_centroid_model(spark: SparkSession, data_dir: str) -> LabelCentroidMod
     the table. The per-label means are one aggregation combined map-side, so
     a label holding most records costs one partial row per partition.
     """
-    kept = connection_rows(spark, data_dir).select("conn_id", "label_key", "features")
+    kept = kept_connections(read_table(spark, data_dir, "conn_records", spread=True)).select(
+        "conn_id", "label_key", "features")
     scaler = ZScoreScaler.fit(kept, NUMERIC_COLUMNS)
     z = scaler.transform(kept, "features", "z")
     d = len(NUMERIC_COLUMNS)
