@@ -199,3 +199,65 @@ def test_overview_tables_add_up_to_the_label_counts(spark, tiny, scratch):
             per_label[r["label"]] = per_label.get(r["label"], 0) + r["count"]
         assert per_label == counts
         assert len(spark.read.parquet(f"{run}/centroids").collect()) == 2
+
+
+def test_sample_export_values_parse_back_to_lines_and_nearest_centroid(spark, tiny, scratch):
+    values = [r["value"] for r in lines.cluster_sample_export(spark, tiny, k=4, root=scratch).collect()]
+    run = _run_folder(scratch, "cluster_sample_export")
+    cents, _ = _centroids(spark, f"{run}/centroids")
+    usable = {tuple(r["numerics"]) for r in lines.line_rows(spark, tiny).collect()}
+    assert values
+    for v in values:
+        parts = v.split(",")
+        feats = np.array([float(p) for p in parts[1:]])
+        assert tuple(feats) in usable
+        ids, _ = _nearest(feats[None, :], cents)
+        assert int(parts[0]) == int(ids[0])
+
+
+def test_projection_agrees_with_written_matrix_and_centroids(spark, tiny, scratch):
+    out = {r["conn_id"]: r for r in connections.cluster_projection_3d(spark, tiny, k=4, fraction=0.2,
+                                                                       root=scratch).collect()}
+    run = _run_folder(scratch, "cluster_projection_3d")
+    mat = sorted(spark.read.parquet(f"{run}/projection_matrix").collect(), key=lambda r: r["pos"])
+    m = np.array([[r["x"], r["y"], r["z"]] for r in mat])
+    assert np.allclose(np.sqrt((m ** 2).sum(axis=1)), 1.0)
+    cents, _ = _centroids(spark, f"{run}/centroids")
+    feats = {r["conn_id"]: np.array(r["features"]) for r in
+             connections.connection_feature_vectors(spark, tiny).collect()}
+    assert out
+    for cid, r in out.items():
+        x = feats[cid]
+        assert np.allclose([r["x"], r["y"], r["z"]], x @ m, rtol=1e-9, atol=1e-6)
+        assert r["cluster"] == int(_nearest(x[None, :], cents)[0][0])
+    sizes = {r["cluster"]: r["sampled"] for r in spark.read.parquet(f"{run}/sample_cluster_sizes").collect()}
+    assert sum(sizes.values()) == len(out)
+
+
+def test_best_of_restarts_keeps_the_cheapest_start(spark, tiny, scratch):
+    model = connections.kmeans_best_of_restarts(spark, tiny, k=4, restarts=3, root=scratch).collect()
+    run = _run_folder(scratch, "kmeans_best_of_restarts")
+    costs = [r["cost"] for r in spark.read.parquet(f"{run}/starts").collect()]
+    assert len(costs) == 3
+    cents = np.array([r["centroid"] for r in sorted(model, key=lambda r: r["cluster"])])
+    x = np.array([r["features"] for r in connections.connection_feature_vectors(spark, tiny).collect()])
+    _, d = _nearest(x, cents)
+    assert float(d.mean()) == pytest.approx(min(costs), rel=1e-9)
+    assert sum(r["size"] for r in model) == len(x)
+
+
+def test_sweep_scores_agree_with_written_centroids(spark, tiny, scratch):
+    from farpoint.operators.kmeans import prepare_vectors
+    from farpoint.plans.common import cost_score, sweep
+    from farpoint.workspace import ArtifactStore
+
+    store = ArtifactStore(spark, "sweep_check", scratch)
+    kept = sales.sales_rows(spark, tiny).select("label", "features")
+    prepared = prepare_vectors(kept, "features", ("label",))
+    results = sweep(spark, prepared, [(3, "default", 20, 1e-4), (5, "tuned", 40, 1e-5)],
+                    cost_score("vec"), store, seed=7, features_col="vec")
+    x = np.array([r["features"] for r in kept.collect()])
+    for r in results:
+        cents, _ = _centroids(spark, f"{store.path}/centroids_k{r['k']}_{r['setting']}")
+        assert float(_nearest(x, cents)[1].mean()) == pytest.approx(r["score"], rel=1e-9)
+    prepared.unpersist()
