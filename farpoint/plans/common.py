@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,15 +16,16 @@ from farpoint.workspace import ArtifactStore
 # Seed used when the caller gives none; any seed is valid for k-means, this
 # one only makes repeated runs comparable.
 DEFAULT_SEED = 42
-# How many fits of a sweep run at the same time.
+# How many fits of a sweep run at the same time (session setting, default 4).
+# Each fit is a chain of short jobs; a few at once keep the executors busy
+# between one fit's iterations without crowding them.
 SWEEP_PARALLEL_CONF = "farpoint.sweep.parallel"
+DEFAULT_SWEEP_PARALLEL = 4
 
 
 def sweep_parallelism(spark: SparkSession) -> int:
     value = spark.conf.get(SWEEP_PARALLEL_CONF, None)
-    if value:
-        return max(1, int(value))
-    return max(1, min(4, (os.cpu_count() or 4) // 2))
+    return max(1, int(value)) if value else DEFAULT_SWEEP_PARALLEL
 
 
 def run_parallel(tasks: list[Callable[[], dict]], parallel: int) -> list[dict]:

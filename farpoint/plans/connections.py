@@ -506,8 +506,8 @@ def detect_mixed(spark: SparkSession, kept: DataFrame, store: ArtifactStore, k:
     store.write_rows([{"rows": scaler.n, "flagged": count, "threshold": threshold,
                        "inclusive": True, "top_n": top_n}], "summary", outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
-                      "seed": seed, "top_n": top_n, "threshold": threshold,
-                      "flagged": count}, "run")
+                      "converged": fit.converged, "seed": seed, "top_n": top_n,
+                      "threshold": threshold, "flagged": count}, "run")
     kept.unpersist()
     return MixedDetection(scored.withColumn("flagged", F.col("distance") >= F.lit(threshold)),
                           threshold, store)

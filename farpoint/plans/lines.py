@@ -144,8 +144,8 @@ def raw_line_outlier_detection(spark: SparkSession, data_dir: str, k: int = 150,
     store.write_rows([{"rows": scored.count(), "flagged": count, "threshold": threshold,
                        "inclusive": False, "top_n": top_n}], "summary", outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
-                      "seed": seed, "top_n": top_n, "threshold": threshold,
-                      "flagged": count}, "run")
+                      "converged": fit.converged, "seed": seed, "top_n": top_n,
+                      "threshold": threshold, "flagged": count}, "run")
     rows.unpersist()
     scored.unpersist()
     return flagged.select("line_id", "line", "cluster", "distance")

@@ -111,6 +111,7 @@ def detect_scaled(
                        "inclusive": inclusive, "top_n": top_n}], f"{prefix}summary",
                      outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
+                      "converged": fit.converged,
                       "max_iter": max_iter, "tol": tol, "seed": seed, "top_n": top_n,
                       "threshold": threshold, "inclusive": inclusive, "flagged": count},
                      f"{prefix}run")
