@@ -261,3 +261,31 @@ def test_sweep_scores_agree_with_written_centroids(spark, tiny, scratch):
         cents, _ = _centroids(spark, f"{store.path}/centroids_k{r['k']}_{r['setting']}")
         assert float(_nearest(x, cents)[1].mean()) == pytest.approx(r["score"], rel=1e-9)
     prepared.unpersist()
+
+
+def test_stream_scores_do_not_depend_on_batches_or_order(spark, tiny, scratch):
+    from farpoint.streaming.common import await_all
+    from farpoint.streaming.scoring import start_connection_scoring
+
+    path = connections.frozen_detector(spark, tiny, k=4, root=scratch)
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{tiny}/conn_records.parquet")
+    table = table.take(pc.sort_indices(table, sort_keys=[("start_ts", "descending")]))
+    parts = os.path.join(scratch, "parts")
+    os.makedirs(os.path.join(parts, "conn_records.parquet"))
+    third = table.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(table.slice(i * third, third),
+                       os.path.join(parts, "conn_records.parquet", f"part-{i}.parquet"))
+    query, base = start_connection_scoring(spark, parts, path, os.path.join(scratch, "s1"),
+                                           max_files_per_trigger=1)
+    await_all([query])
+    batched = {r["conn_id"]: (r["cluster"], r["distance"], r["is_outlier"])
+               for r in spark.read.parquet(f"{base}/verdicts").collect()}
+    query, base = start_connection_scoring(spark, tiny, path, os.path.join(scratch, "s2"))
+    await_all([query])
+    whole = {r["conn_id"]: (r["cluster"], r["distance"], r["is_outlier"])
+             for r in spark.read.parquet(f"{base}/verdicts").collect()}
+    assert batched == whole
