@@ -139,6 +139,11 @@ def model_table(spark: SparkSession, fit: KMeansFit, scored: DataFrame,
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
 
+def empty_clusters(model: DataFrame) -> int:
+    """Clusters of a (cluster, size, centroid) table that no row is nearest to."""
+    return model.where(F.col("size") == 0).count()
+
+
 def centroids_from_df(df: DataFrame) -> np.ndarray:
     """Centroid matrix from a (cluster, centroid) table, ordered by cluster."""
     rows = sorted(df.select("cluster", "centroid").collect(), key=lambda r: r["cluster"])

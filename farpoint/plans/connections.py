@@ -34,6 +34,7 @@ from farpoint.operators.encoding import CategoryEncoder, frequency_index
 from farpoint.operators.kmeans import (
     DEFAULT,
     TUNED,
+    empty_clusters,
     fit_kmeans,
     model_table,
     prepare,
@@ -506,7 +507,9 @@ def detect_mixed(spark: SparkSession, kept: DataFrame, store: ArtifactStore, k:
     store.write_rows([{"rows": scaler.n, "flagged": count, "threshold": threshold,
                        "inclusive": True, "top_n": top_n}], "summary", outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
-                      "converged": fit.converged, "seed": seed, "top_n": top_n,
+                      "converged": fit.converged,
+                      "empty_clusters": empty_clusters(store.read("centroids")),
+                      "seed": seed, "top_n": top_n,
                       "threshold": threshold, "flagged": count}, "run")
     kept.unpersist()
     return MixedDetection(scored.withColumn("flagged", F.col("distance") >= F.lit(threshold)),

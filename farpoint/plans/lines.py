@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from farpoint.functions.expressions import plain_decimal, strip_trailing_cr
 from farpoint.operators import outliers
 from farpoint.operators.encoding import CategoryEncoder, value_dictionary
-from farpoint.operators.kmeans import DEFAULT, fit_kmeans, model_table, prepare, prepare_vectors
+from farpoint.operators.kmeans import (
+    DEFAULT,
+    empty_clusters,
+    fit_kmeans,
+    model_table,
+    prepare,
+    prepare_vectors,
+)
 from farpoint.operators.sampling import bernoulli_sample
 from farpoint.operators.scaling import ZScoreScaler
 from farpoint.plans.common import (
@@ -144,7 +151,9 @@ def raw_line_outlier_detection(spark: SparkSession, data_dir: str, k: int = 150,
     store.write_rows([{"rows": scored.count(), "flagged": count, "threshold": threshold,
                        "inclusive": False, "top_n": top_n}], "summary", outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
-                      "converged": fit.converged, "seed": seed, "top_n": top_n,
+                      "converged": fit.converged,
+                      "empty_clusters": empty_clusters(store.read("centroids")),
+                      "seed": seed, "top_n": top_n,
                       "threshold": threshold, "flagged": count}, "run")
     rows.unpersist()
     scored.unpersist()

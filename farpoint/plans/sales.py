@@ -21,6 +21,7 @@ from farpoint.operators.kmeans import (
     DEFAULT,
     TUNED,
     KMeansFit,
+    empty_clusters,
     fit_kmeans,
     model_table,
     prepare,
@@ -112,6 +113,7 @@ def detect_scaled(
                      outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
                       "converged": fit.converged,
+                      "empty_clusters": empty_clusters(store.read(f"{prefix}centroids")),
                       "max_iter": max_iter, "tol": tol, "seed": seed, "top_n": top_n,
                       "threshold": threshold, "inclusive": inclusive, "flagged": count},
                      f"{prefix}run")
@@ -255,7 +257,8 @@ def _fit_model(spark: SparkSession, data_dir: str, job: str, k: int, max_iter: i
     scored = fit.assign(prepared, col)
     out = store.write(model_table(spark, fit, scored), "model")
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
-                      "converged": fit.converged, "max_iter": max_iter, "tol": tol, "seed": seed},
+                      "converged": fit.converged, "empty_clusters": empty_clusters(out),
+                      "max_iter": max_iter, "tol": tol, "seed": seed},
                      "run")
     kept.unpersist()
     return out
