@@ -123,7 +123,8 @@ def connection_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg(x[i]).alias(f"m{i}"), F.stddev_pop(x[i]).alias(f"p{i}")]
     stack = ", ".join(f"'{name}', {i}, s{i}, q{i}, m{i}, p{i}" for i, name in enumerate(NUMERIC_COLUMNS))
     return (df.agg(*aggs)
-            .selectExpr("n", f"stack({len(NUMERIC_COLUMNS)}, {stack}) as (feature, pos, sum, sum_sq, mean, std_pop)")
+            .selectExpr("n", f"stack({len(NUMERIC_COLUMNS)}, {stack}) "
+                             "as (feature, pos, sum, sum_sq, mean, std_pop)")
             .select("feature", F.col("pos").cast("int"), "n", "sum", "sum_sq", "mean",
                     F.greatest(F.col("std_pop"), F.lit(0.0)).alias("std_pop")))
 
@@ -487,7 +488,8 @@ class MixedDetection:
 
 
 def detect_mixed(spark: SparkSession, kept: DataFrame, store: ArtifactStore, k: int = 180,
-                 seed: int = DEFAULT_SEED, top_n: int = 100, key_cols: tuple = ("conn_id",)) -> MixedDetection:
+                 seed: int = DEFAULT_SEED, top_n: int = 100,
+                 key_cols: tuple = ("conn_id",)) -> MixedDetection:
     """Mixed detector on kept records (categoricals normalised, ``features`` unused).
 
     Writes category_indexes, scale_factors, centroids and flagged.
@@ -540,7 +542,8 @@ def flagged_family_summary(spark: SparkSession, data_dir: str, k: int = 180, see
     joined = per_label.join(families, "label_key", "left").withColumn(
         "family", F.when(F.col("label_key") == "normal", F.lit("normal")).otherwise(F.col("family")))
     out = (joined.groupBy("family")
-           .agg(F.sum("records").cast("long").alias("records"), F.sum("flagged").cast("long").alias("flagged"))
+           .agg(F.sum("records").cast("long").alias("records"),
+                F.sum("flagged").cast("long").alias("flagged"))
            .withColumn("flag_rate", F.col("flagged") / F.col("records")))
     written = store.write(out, "family_summary")
     result.scored.unpersist()
