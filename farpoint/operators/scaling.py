@@ -38,6 +38,8 @@ def vector_moments(df: DataFrame, features_col: str = "features"):
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
+    if not df.select(features_col).head(1):
+        raise ValueError("cannot fit a scaler on no rows")
     vec = array_to_vector(F.col(features_col))
     row = df.select(Summarizer.metrics("count", "mean", "variance").summary(vec).alias("s")).head()
     s = row["s"] if row is not None else None

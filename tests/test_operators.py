@@ -186,3 +186,13 @@ def test_projection_rows_are_scaled_to_unit_length(spark):
     assert (row["x"], row["y"], row["z"]) == pytest.approx((0.6, 1.0, 0.8))
     with pytest.raises(ValueError):
         normalise_rows(np.zeros((2, 3)))
+
+
+def test_detector_on_empty_input_fails_clearly(spark, scratch):
+    from farpoint.plans.sales import detect_scaled, kept_sales
+    from farpoint.sources.tables import TXN_LINES_SCHEMA
+    from farpoint.workspace import ArtifactStore
+
+    empty = kept_sales(spark.createDataFrame([], TXN_LINES_SCHEMA))
+    with pytest.raises(ValueError, match="no rows"):
+        detect_scaled(spark, empty, ArtifactStore(spark, "empty", scratch), k=2)
