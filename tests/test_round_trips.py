@@ -52,3 +52,44 @@ def test_formatted_sales_lines_parse_back(spark, batch):
     got = typed_sales(classify_sales_lines(df)).orderBy("line_id").collect()
     assert [(g["line_id"], g["wk_id"], g["trans_dt"], g["fcc_cd"], g["shop_cd"], g["trans_typ_nbr"],
              g["trans_qty"], g["trans_amt"], g["label"]) for g in got] == expected
+
+
+texts = st.text(alphabet="abcdefghijklmnopqrstuvwxyzABC_-.", min_size=1, max_size=8)
+
+
+def _connection_record(draw_ints, draw_rates, draw_texts):
+    from farpoint.sources.tables import CONNECTION_FIELDS
+    record, ints, rates, words = [], iter(draw_ints), iter(draw_rates), iter(draw_texts)
+    for _, kind in CONNECTION_FIELDS:
+        if kind == "long":
+            record.append(next(ints))
+        elif kind == "double":
+            record.append(next(rates))
+        else:
+            record.append(next(words))
+    return record
+
+
+connection_records = st.builds(
+    _connection_record,
+    st.lists(st.integers(0, 10**12), min_size=23, max_size=23),
+    st.lists(st.integers(0, 100).map(lambda v: v / 100), min_size=15, max_size=15),
+    st.lists(texts, min_size=4, max_size=4),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(connection_records, min_size=1, max_size=40), st.booleans())
+def test_formatted_connection_lines_parse_back(spark, batch, cr):
+    from farpoint.sources.connection_text import typed_connections
+    from farpoint.sources.tables import CONN_LINES_SCHEMA, CONNECTION_FIELDS
+
+    def fmt(v, kind):
+        return f"{v:.2f}" if kind == "double" else str(v)
+
+    rows = []
+    for i, rec in enumerate(batch):
+        line = ",".join(fmt(v, kind) for v, (_, kind) in zip(rec, CONNECTION_FIELDS))
+        rows.append((i, "capture/generated.data", line + ("\r" if cr else "")))
+    got = typed_connections(spark.createDataFrame(rows, CONN_LINES_SCHEMA)).orderBy("line_id").collect()
+    assert [[g[name] for name, _ in CONNECTION_FIELDS] for g in got] == batch
