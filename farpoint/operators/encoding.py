@@ -12,7 +12,8 @@ categoricals:
 Dictionaries are computed with one shuffle over (column, value) pairs that
 are already combined map-side, so a hot value costs one row per partition.
 They are then brought to the driver, because the encoded width must be known
-to build the vectors. Their size is checked first.
+to build the vectors. At most one row past the size limit is collected, so
+an unexpectedly wide column fails fast instead of flooding the driver.
 """
 
 from __future__ import annotations
@@ -72,15 +73,18 @@ class CategoryEncoder:
     @classmethod
     def from_dictionary(cls, dictionary: DataFrame, columns: list[str],
                         drop_last: bool) -> "CategoryEncoder":
-        sizes = {r["column"]: r["n"] for r in
-                 dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+        # One job: collect at most one row past the limit, then check sizes.
+        limit = MAX_CATEGORIES * len(columns)
+        rows = dictionary.select("column", "value", "idx").limit(limit + 1).collect()
+        sizes: dict[str, int] = {}
+        for r in rows:
+            sizes[r["column"]] = sizes.get(r["column"], 0) + 1
         for c, n in sizes.items():
-            if n > MAX_CATEGORIES:
+            if n > MAX_CATEGORIES or len(rows) > limit:
                 raise ValueError(
-                    f"column {c} has {n} distinct values, more than the {MAX_CATEGORIES} "
+                    f"column {c} has more than {MAX_CATEGORIES} distinct values, the most "
                     "a dense one-hot encoding accepts"
                 )
-        rows = dictionary.select("column", "value", "idx").collect()
         values: dict[str, list[str]] = {c: [] for c in columns}
         for r in sorted(rows, key=lambda r: (r["column"], r["idx"])):
             values[r["column"]].append(r["value"])

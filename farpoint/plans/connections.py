@@ -234,10 +234,10 @@ def label_centroid_model(spark: SparkSession, data_dir: str) -> LabelCentroidMod
     z = scaler.transform(kept, "features", "z")
     d = len(NUMERIC_COLUMNS)
     means = z.groupBy("label_key").agg(*[F.avg(F.col("z")[i]).alias(f"c{i}") for i in range(d)])
-    n_keys = means.count()
-    if n_keys > MAX_LABEL_CENTROIDS:
-        raise ValueError(f"{n_keys} label keys; too many for a label-centroid model")
-    rows = means.orderBy("label_key").collect()
+    # One job: collect at most one row past the limit, then check the size.
+    rows = means.orderBy("label_key").limit(MAX_LABEL_CENTROIDS + 1).collect()
+    if len(rows) > MAX_LABEL_CENTROIDS:
+        raise ValueError(f"more than {MAX_LABEL_CENTROIDS} label keys; too many for a label-centroid model")
     keys = [r["label_key"] for r in rows]
     cents = np.array([[r[f"c{i}"] for i in range(d)] for r in rows], dtype=np.float64)
     scored = assign_nearest(z.select("conn_id", F.col("label_key").alias("label"), "z"), cents,
