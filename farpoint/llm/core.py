@@ -27,7 +27,7 @@ _KIND[[10, 32]] = _BLANK
 _SHOWN = np.array([33 <= b < 127 for b in range(256)])
 
 #: Bytes of text that one step of a kernel handles at a time.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
