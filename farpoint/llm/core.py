@@ -164,3 +164,40 @@ class SegmentEncoder:
         each = lengths[codes]
         ends = np.concatenate([[0], np.cumsum(each)])
         return ids[gather(starts[codes], each)], ends[first]
+
+
+def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+               schema: str) -> DataFrame:
+    """``function`` over whole groups of rows with equal integer ``keys``.
+
+    It gets many groups at a time: a batch, and the row where each group
+    starts (with the number of rows at the end). Only the groups must fit in
+    memory, so callers bound their size.
+    """
+    ship_package(df.sparkSession)
+
+    def cut(batch: pa.RecordBatch) -> np.ndarray:
+        columns = [batch[k].to_numpy() for k in keys]
+        new = np.zeros(max(len(batch) - 1, 0), bool)
+        for column in columns:
+            new |= column[1:] != column[:-1]
+        return np.concatenate([[0], np.flatnonzero(new) + 1, [len(batch)]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the last group may go on in the next batch
+        for batch in batches:
+            if not len(batch):
+                continue
+            last = int(cut(batch)[-2])
+            if last == 0 and held and all(held[-1][k][-1] == batch[k][0] for k in keys):
+                held.append(batch)
+                continue
+            whole = pa.concat_batches([*held, batch.slice(0, last)])
+            if len(whole):
+                yield function(whole, cut(whole))
+            held = [batch.slice(last)]
+        if held:
+            whole = pa.concat_batches(held)
+            yield function(whole, cut(whole))
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
