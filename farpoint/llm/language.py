@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm.core import is_held_out, map_arrow, segments, strings, table
+from farpoint.llm.core import is_held_out, map_arrow, segments, ship_package, steps, strings, table
 
 #: About so many documents of each language are learnt from.
 SAMPLE_PER_LANGUAGE = 3000
@@ -213,25 +213,28 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
     return LanguageModels.fit(counts)
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """doc_id, lang_pred, score and rejected for every whole text of ``docs``.
+def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text",
+                       to: str = "language") -> DataFrame:
+    """Add the column ``to`` with the fields lang_pred, score and rejected of every whole text.
 
     A text without letters, or null, is ``und`` with score 0, and rejected.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)
+    kinds = {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        names, score, rejected = shared.value.identify(batch["text"])
-        return pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
-            ["doc_id", "lang_pred", "score", "rejected"])
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def identify(texts: pa.Array) -> pa.Array:
+        found = [pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(shared.value.identify(part["text"]),
+                                                                           kinds.values())], list(kinds))
+                 for part in steps(pa.RecordBatch.from_arrays([texts], ["text"]))]
+        return pa.concat_arrays(found) if found else pa.array([], pa.struct(list(kinds.items())))
 
-    return map_arrow(docs.select("doc_id", "text"), run,
-                     "doc_id long, lang_pred string, score double, rejected boolean")
+    return docs.withColumn(to, identify(F.col(text_col)))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, and say whether it could have been learnt from."""
     docs = table(spark, data_dir, "documents")
     return identify_languages(docs, fit_languages(docs)).select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "language.*")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm.core import flat_bytes, is_held_out, map_arrow, strings, table
+from farpoint.llm.core import flat_bytes, is_held_out, map_arrow, ship_package, steps, strings, table
 from farpoint.llm.words import Words
 
 #: At most so many labelled documents are learnt from; their vectors are broadcast.
@@ -126,15 +126,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Nei
     return NeighbourVote.fit(matrix, rows["quality"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: NeighbourVote) -> DataFrame:
-    """doc_id and score of every whole text of ``docs``; null texts count as empty."""
+def score_quality(docs: DataFrame, model: NeighbourVote, text_col: str = "text", to: str = "score") -> DataFrame:
+    """Add the score of every whole text as the column ``to``; null texts count as empty."""
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(shared.value.score(batch["text"]))],
-                                          ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = steps(pa.RecordBatch.from_arrays([texts], ["text"]))
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(part["text"]) for part in parts)]))
 
-    return map_arrow(docs.select("doc_id", "text"), run, "doc_id long, score double")
+    return docs.withColumn(to, score(F.col(text_col)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
