@@ -34,6 +34,8 @@ TABLE_BITS = 20
 TABLE_BLOCK = 1 << 16
 #: Bits of a shingle's key that hold how frequent it is.
 RANK_BITS = 6
+#: The ids of up to so many pairs are broadcast, 16 MB at most.
+BROADCAST_PAIRS = 1_000_000
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +126,11 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             keep.append(common > 0 and 100 * common >= PERCENT * (len(both) - common))
         return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    # Only texts of the pairs are dealt out. While few enough, their ids go to the texts, not the texts to them.
+    wanted = pairs.select("a").union(pairs.select("b")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        wanted = F.broadcast(wanted)
+    docs = docs.join(wanted.toDF("id"), "id", "left_semi")
     texts = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     others = docs.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return map_arrow(pairs.join(texts, "a").join(others, "b").select("a", "b", "text_a", "text_b"), run,
@@ -145,35 +152,43 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     nodes = out.write(usable.groupBy("n", "first", "whole").agg(F.min("id").alias("node"))
                       .withColumn("group", F.min("node").over(Window.partitionBy("n", "first"))), "nodes")
     groups = usable.join(nodes.where("node = `group`").select(F.col("node").alias("id")).distinct(), "id")
-    entries = groups.select("id", "n", F.explode("prefix").alias("shingle"))
+    entries = groups.select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
     under = Window.partitionBy("shingle").orderBy("n", "id")
     around = under.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    one = F.struct("id", "n", "place")
     shared = out.write(
-        entries.select("shingle", "id", "n", F.lag("id").over(under).alias("before"), F.lag("n").over(under).alias("n_before"),
-                       F.lead("id").over(under).alias("after"), F.min(F.struct("id", "n")).over(around).alias("least"))
+        entries.select("shingle", "id", "n", "place", F.lag(one).over(under).alias("before"),
+                       F.lead("id").over(under).alias("after"), F.min(one).over(around).alias("least"))
         .where("before is not null or after is not null").drop("after"), "shared")
 
     def close(a: str, b: str) -> str:
-        return f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})"
+        """Whether sets that first meet at this shingle can still be similar enough.
 
-    near = (shared.where(close("n", "n_before")).select("before", "id")
-            .union(shared.where(close("n", "least.n")).select("least.id", "id"))
+        At most what follows in both can be common as well. A similar pair
+        passes at its first common shingle, so it may fail at later ones.
+        """
+        common = f"least({a}n - {a}place, {b}n - {b}place)"
+        return f"100 * {common} >= {PERCENT} * ({a}n + {b}n - {common})"
+
+    near = (shared.where(close("", "before.")).select("before.id", "id")
+            .union(shared.where(close("", "least.")).select("least.id", "id"))
             .union(nodes.select("group", "node")).toDF("a", "b").where("a <> b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    near = out.write(near, "near")
     links = out.write(verified(near, named), "near_links")
     joined = connected_components(links, out, "near")
 
     # What still lies in different classes under a shingle: expand the groups to their nodes and compare.
     member = (nodes.select(F.col("group").alias("id"), "node").join(joined.toDF("node", "class"), "node", "left")
               .withColumn("class", F.coalesce("class", "node")))
-    spread = shared.select("shingle", "id", "n").join(member, "id")
+    spread = shared.select("shingle", "id", "n", "place").join(member, "id")
     mixed = spread.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    spread = out.write(spread.join(mixed.select("shingle"), "shingle").select("shingle", "node", "n", "class"), "mixed")
+    spread = out.write(spread.join(mixed.select("shingle"), "shingle").select("shingle", "node", "n", "place", "class"), "mixed")
     one, two = spread.alias("one"), spread.alias("two")
-    rest = (one.join(two, F.expr("one.shingle = two.shingle and one.class < two.class and " + close("one.n", "two.n")))
+    rest = (one.join(two, F.expr("one.shingle = two.shingle and one.class < two.class and " + close("one.", "two.")))
             .select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
             .join(near, ["a", "b"], "left_anti"))
-    more = out.write(verified(rest, named), "more_links")
+    more = out.write(verified(out.write(rest, "rest"), named), "more_links")
     joined = connected_components(joined.toDF("a", "b").union(more), out, "all").toDF("node", "component")
 
     classes = nodes.join(joined, "node", "left").select(
