@@ -36,6 +36,8 @@ TABLE_BLOCK = 1 << 16
 RANK_BITS = 6
 #: The ids of up to so many pairs are broadcast, 16 MB at most.
 BROADCAST_PAIRS = 1_000_000
+#: Bits that say, for as many classes of shingles, whether a text has an odd number.
+PARITY_BITS = 2048
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,14 +88,14 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """id, n (shingles), whole (hash of the set), prefix and its hash, for each row of ``docs``."""
+    """id, n (shingles), whole (hash of the set), parity, prefix and its hash, for each row of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, at = shingles(batch["text"])
         rank = shared.value[hashes >> np.uint64(64 - TABLE_BITS)].astype(np.uint64)
         keys = rank << np.uint64(64 - RANK_BITS) | hashes >> np.uint64(RANK_BITS)
-        size, found, whole, first = [], [], [], []
+        size, found, whole, first, parity = [], [], [], [], []
         for a, b in zip(at[:-1], at[1:]):
             own = np.sort(keys[a:b])
             own = own[np.append(True, own[1:] != own[:-1])] if len(own) else own
@@ -102,16 +104,38 @@ def prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
             kept = n - (PERCENT * n + 99) // 100 + 1 if n else 0
             size.append(n)
             found.append(own[:kept])
+            odd = np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+            parity.append(np.packbits(odd.astype(bool)).tobytes())
             first.append(int(mixed[:kept].sum(dtype=np.uint64)))
             whole.append(np.array([mixed.sum(dtype=np.uint64), mix(mixed + np.uint64(1)).sum(dtype=np.uint64)]).tobytes())
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         flat = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
         return pa.RecordBatch.from_arrays(
             [batch["id"], pa.array(size, pa.int64()), pa.array(whole, pa.binary()),
-             pa.array(np.array(first, np.uint64).view(np.int64)), pa.ListArray.from_arrays(ends, flat)],
-            ["id", "n", "whole", "first", "prefix"])
+             pa.array(np.array(first, np.uint64).view(np.int64)), pa.array(parity, pa.binary()),
+             pa.ListArray.from_arrays(ends, flat)],
+            ["id", "n", "whole", "first", "parity", "prefix"])
 
-    return map_arrow(docs, run, "id long, n long, whole binary, first long, prefix array<long>")
+    return map_arrow(docs, run, "id long, n long, whole binary, first long, parity binary, prefix array<long>")
+
+
+def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that may be similar enough, judged by their parities.
+
+    Sets differ in at least as many shingles as their parities do in bits, so
+    no similar pair is lost, and most others never need their texts.
+    """
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(len(batch), -1)
+                    for c in ("parity_a", "parity_b"))
+        both = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+        common = (both - np.bitwise_count(one ^ two).sum(1, dtype=np.int64)) // 2
+        return batch.select(["a", "b"]).filter(pa.array(100 * common >= PERCENT * (both - common)))
+
+    left, right = (sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("parity").alias(f"parity_{c}"))
+                   for c in "ab")
+    return map_arrow(pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "parity_a", "parity_b"),
+                     run, "a long, b long").distinct()
 
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -175,7 +199,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .union(nodes.select("group", "node")).toDF("a", "b").where("a <> b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     near = out.write(near, "near")
-    links = out.write(verified(near, named), "near_links")
+    links = out.write(verified(out.write(plausible(near, usable), "near_plausible"), named), "near_links")
     joined = connected_components(links, out, "near")
 
     # What still lies in different classes under a shingle: expand the groups to their nodes and compare.
@@ -188,7 +212,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rest = (one.join(two, F.expr("one.shingle = two.shingle and one.class < two.class and " + close("one.", "two.")))
             .select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
             .join(near, ["a", "b"], "left_anti"))
-    more = out.write(verified(out.write(rest, "rest"), named), "more_links")
+    more = out.write(verified(out.write(plausible(rest, usable), "rest_plausible"), named), "more_links")
     joined = connected_components(joined.toDF("a", "b").union(more), out, "all").toDF("node", "component")
 
     classes = nodes.join(joined, "node", "left").select(
