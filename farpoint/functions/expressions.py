@@ -114,13 +114,16 @@ def uniform_hash(seed: int, *keys: str | Column) -> Column:
     return bits53.cast("double") / F.lit(float(1 << 53))
 
 
-def plain_decimal(c: str | Column, scale: int = 10) -> Column:
-    """Format a double as a plain decimal string, never in E notation.
+def plain_decimal(c: str | Column) -> Column:
+    """Format a double as a decimal string that parses back to the same double.
 
     Trailing zeros of the fraction are dropped, so 520.0 gives ``520`` and
-    0.25 gives ``0.25``.
+    0.25 gives ``0.25``. Only values too large or too small for a decimal of
+    38 digits keep E notation.
     """
-    text = col(c).try_cast(f"decimal(38,{scale})").cast("string")
-    text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-    # Magnitudes beyond the decimal range keep Spark's own double text.
-    return F.coalesce(F.regexp_replace(text, r"\.$", ""), col(c).cast("string"))
+    def exact(scale: int) -> Column:
+        number = col(c).cast("string").try_cast(f"decimal(38,{scale})")
+        return F.when(number.cast("double") == col(c), number.cast("string"))
+
+    fraction = F.regexp_replace(F.regexp_replace(exact(18), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.coalesce(fraction, exact(0), col(c).cast("string"))

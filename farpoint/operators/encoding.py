@@ -11,23 +11,20 @@ categoricals:
 
 Dictionaries are computed with one shuffle over (column, value) pairs that
 are already combined map-side, so a hot value costs one row per partition.
-They are then brought to the driver, because the encoded width must be known
-to build the vectors. At most one row past the size limit is collected, so
-an unexpectedly wide column fails fast instead of flooding the driver.
+They are then brought to the driver: they are part of the model, and a row's
+encoded vector is as long as they are. An encoding is a single expression
+whatever the number of values, so plans stay small.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest number of distinct values per column that a dense one-hot encoding
-# accepts. Wider columns should use a sparse or hashed encoding instead.
-MAX_CATEGORIES = 10_000
-
 
 def _long_form(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, value) rows for the listed string columns, nulls dropped."""
@@ -73,18 +70,7 @@ class CategoryEncoder:
     @classmethod
     def from_dictionary(cls, dictionary: DataFrame, columns: list[str],
                         drop_last: bool) -> "CategoryEncoder":
-        # One job: collect at most one row past the limit, then check sizes.
-        limit = MAX_CATEGORIES * len(columns)
-        rows = dictionary.select("column", "value", "idx").limit(limit + 1).collect()
-        sizes: dict[str, int] = {}
-        for r in rows:
-            sizes[r["column"]] = sizes.get(r["column"], 0) + 1
-        for c, n in sizes.items():
-            if n > MAX_CATEGORIES or len(rows) > limit:
-                raise ValueError(
-                    f"column {c} has more than {MAX_CATEGORIES} distinct values, the most "
-                    "a dense one-hot encoding accepts"
-                )
+        rows = dictionary.select("column", "value", "idx").collect()
         values: dict[str, list[str]] = {c: [] for c in columns}
         for r in sorted(rows, key=lambda r: (r["column"], r["idx"])):
             values[r["column"]].append(r["value"])
@@ -106,16 +92,16 @@ class CategoryEncoder:
         vals = self.values[column]
         return [f"{column}={v}" for v in vals[: self.width(column)]]
 
-    def indicators(self, column: str, source=None) -> list:
-        """One 0.0/1.0 expression per indicator of ``column``."""
-        x = F.col(column) if source is None else source
-        vals = self.values[column][: self.width(column)]
-        return [F.when(x == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vals]
-
     def vector(self, column: str, source=None):
-        """The indicator array of ``column``."""
-        items = self.indicators(column, source)
-        return F.array(*items) if items else F.array().cast("array<double>")
+        """The indicator array of ``column``: 1.0 at the value's index, 0.0 elsewhere."""
+        x, width = F.col(column) if source is None else source, self.width(column)
+        zero = F.lit(0.0)
+        # One literal holds all values; the optimizer parses it once.
+        values = F.from_json(F.lit(json.dumps(self.values[column])), "array<string>")
+        at = F.coalesce(F.array_position(values, x), F.lit(0)).cast("int")
+        return F.when(at.between(1, width), F.concat(
+            F.array_repeat(zero, at - 1), F.array(F.lit(1.0)), F.array_repeat(zero, F.lit(width) - at),
+        )).otherwise(F.array_repeat(zero, width))
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         rows = [{"column": c, "value": v, "idx": i}

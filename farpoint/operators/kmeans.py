@@ -81,19 +81,31 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+def fit_partitions(df: DataFrame) -> int:
+    """How many partitions an iterative job's rows get, without running ``df``.
+
+    The session setting ``farpoint.fit.partitions`` fixes the number, which
+    also fixes the order of a fit's sums. By default there is one for each
+    core, and more where the tables read have over 128 MB for each.
+    """
+    chosen = df.sparkSession.conf.get("farpoint.fit.partitions", None)
+    if chosen:
+        return int(chosen)
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    # A source of unknown size reports the largest number there is.
+    known = sum(s for s in sizes if s < 1 << 60)
+    return max(default_parallelism(df.sparkSession), -(-known // (128 << 20)))
+
+
 def prepare(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread and cache rows that an iterative job will read many times.
 
-    Inputs that arrive in fewer partitions than the cluster has cores are
-    repartitioned once, so every iteration uses all cores; larger inputs keep
-    their partitioning. The result is persisted in memory and on disk, so a
-    lost executor recomputes only its own blocks.
+    The rows are dealt out evenly, so every iteration uses all cores. Nothing
+    runs yet. The result is persisted in memory and on disk, so a lost
+    executor recomputes only its own blocks.
     """
-    spark = df.sparkSession
-    target = min_partitions or default_parallelism(spark)
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.repartition(min_partitions or fit_partitions(df)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_kmeans(df: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4, seed: int = 1,

@@ -16,6 +16,7 @@ Two scalings are offered because they give different distances:
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -60,17 +61,16 @@ def scale_array(features_col: str, divisors: list[float | None],
     Where a divisor is 0 or missing the entry becomes 0 (``zero_when_constant``)
     or keeps the centred value x[i] - offset[i].
     """
-    x = F.col(features_col)
-    items = []
-    for i, s in enumerate(divisors):
-        v = x[i] if offsets is None else x[i] - F.lit(float(offsets[i]))
-        if s is not None and s > 0:
-            items.append(v / F.lit(float(s)))
-        elif zero_when_constant:
-            items.append(F.lit(0.0))
-        else:
-            items.append(v)
-    return F.array(*items)
+    def literal(values: list[float]):
+        return F.from_json(F.lit(json.dumps(values)), "array<double>")
+
+    centred = F.col(features_col)
+    if offsets is not None:
+        centred = F.zip_with(centred, literal([float(v) for v in offsets]), lambda v, o: v - o)
+    # A divisor of 0 marks the entries that become 0.
+    constant = 0.0 if zero_when_constant else 1.0
+    usable = [float(s) if s is not None and s > 0 else constant for s in divisors]
+    return F.zip_with(centred, literal(usable), lambda v, d: F.when(d == 0, 0.0).otherwise(v / d))
 
 
 FACTORS_SCHEMA = T.StructType([

@@ -17,6 +17,7 @@ Three groups:
 from __future__ import annotations
 
 import hashlib
+import itertools
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -169,12 +170,9 @@ def one_hot_drop_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_unscaled(kept: DataFrame, enc: CategoryEncoder) -> tuple[DataFrame, list[str]]:
     """Add ``features``: 38 numerics then the drop-last indicators."""
-    items = [F.col(c).cast("double") for c in NUMERIC_COLUMNS]
-    names = list(NUMERIC_COLUMNS)
-    for c in CATEGORICAL_COLUMNS:
-        items += enc.indicators(c)
-        names += enc.names(c)
-    return kept.withColumn("features", F.array(*items)), names
+    numerics = F.array(*[F.col(c).cast("double") for c in NUMERIC_COLUMNS])
+    names = [*NUMERIC_COLUMNS, *(n for c in CATEGORICAL_COLUMNS for n in enc.names(c))]
+    return kept.withColumn("features", F.concat(numerics, *map(enc.vector, CATEGORICAL_COLUMNS))), names
 
 
 def mixed_features(kept: DataFrame) -> tuple[DataFrame, CategoryEncoder, UnitStdScaler]:
@@ -554,15 +552,11 @@ def flagged_family_summary(spark: SparkSession, data_dir: str, k: int = 180, see
 
 def frozen_features(df: DataFrame, enc: CategoryEncoder) -> tuple[DataFrame, list[str]]:
     """duration, full one-hot of the categoricals, then the other 37 numerics."""
-    items = [F.col("duration").cast("double")]
-    names = ["duration"]
-    for c in CATEGORICAL_COLUMNS:
-        items += enc.indicators(c)
-        names += enc.names(c)
     rest = [c for c in NUMERIC_COLUMNS if c != "duration"]
-    items += [F.col(c).cast("double") for c in rest]
-    names += rest
-    return df.withColumn("features", F.array(*items)), names
+    names = ["duration", *(n for c in CATEGORICAL_COLUMNS for n in enc.names(c)), *rest]
+    return df.withColumn("features", F.concat(
+        F.array(F.col("duration").cast("double")), *map(enc.vector, CATEGORICAL_COLUMNS),
+        F.array(*[F.col(c).cast("double") for c in rest]))), names
 
 
 def fit_frozen_detector(spark: SparkSession, data_dir: str, k: int = 150, seed: int = DEFAULT_SEED,
@@ -590,12 +584,33 @@ def fit_frozen_detector(spark: SparkSession, data_dir: str, k: int = 150, seed:
     return path
 
 
+def _stored(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written at ``path``, complete or not."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    return True
+
+
 def _is_complete(spark: SparkSession, path: str) -> bool:
-    """A stored detector is complete once its threshold table exists."""
+    """A stored detector is complete once its last table, the threshold, has its row."""
     try:
         return spark.read.parquet(f"{path}/threshold").head() is not None
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def _content_key(spark: SparkSession, data_dir: str, cutoff: datetime) -> str:
+    """A hash of the records that a detector is fitted on, whatever their order."""
+    rows = connection_rows(spark, data_dir, require_categories=True).where(F.col("start_ts") < F.lit(cutoff))
+    state = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{state[0]}|{state[1]}"
 
 
 def frozen_detector(spark: SparkSession, data_dir: str, k: int = 150, seed: int = DEFAULT_SEED,
@@ -603,21 +618,19 @@ def frozen_detector(spark: SparkSession, data_dir: str, k: int = 150, seed: int
                     root: str | None = None) -> str:
     """Path of the frozen detector for these records and settings.
 
-    The detector lives in a folder named by a hash of its source and
-    settings, so it is fitted once and every later job (batch evaluation,
-    stream scoring) reads the same frozen model. A folder left incomplete by
-    a failed run is never reused; a fresh run folder is fitted instead.
+    Its folder is named by a hash of the early records' content and the
+    settings. It is fitted once and every later job (batch evaluation, stream
+    scoring) reads the same model, while changed records get a new one. A
+    folder that a failed run left incomplete is passed over for the next.
     """
-    key = hashlib.sha256(f"{data_dir}|{k}|{seed}|{top_n}|{cutoff.isoformat()}".encode()).hexdigest()[:16]
-    store = ArtifactStore(spark, "frozen_connection_detector", root, run_id=f"model-{key}")
-    if _is_complete(spark, store.path):
-        return store.path
-    try:
-        return fit_frozen_detector(spark, data_dir, k, seed, top_n, cutoff, store=store)
-    except AnalysisException:
+    content = _content_key(spark, data_dir, cutoff)
+    key = hashlib.sha256(f"{content}|{k}|{seed}|{top_n}|{cutoff.isoformat()}".encode()).hexdigest()[:16]
+    for attempt in itertools.count():
+        store = ArtifactStore(spark, "frozen_connection_detector", root, run_id=f"model-{key}-{attempt}")
         if _is_complete(spark, store.path):
             return store.path
-        return fit_frozen_detector(spark, data_dir, k, seed, top_n, cutoff, root=root)
+        if not _stored(spark, store.table_path("dictionaries")):
+            return fit_frozen_detector(spark, data_dir, k, seed, top_n, cutoff, store=store)
 
 
 def score_with_frozen(spark: SparkSession, data_dir: str, model_path: str,

@@ -86,14 +86,10 @@ def line_encoder(rows: DataFrame) -> CategoryEncoder:
 def one_hot_lines(rows: DataFrame, enc: CategoryEncoder) -> tuple[DataFrame, list[str]]:
     """Add ``features``: field 0, full indicators of fields 1-3, fields 4-40."""
     x = F.col("numerics")
-    items = [x[0]]
-    names = [LINE_NUMERIC_NAMES[0]]
-    for name in CATEGORY_FIELDS.values():
-        items += enc.indicators(name)
-        names += enc.names(name)
-    items += [x[i] for i in range(1, len(NUMERIC_POSITIONS))]
-    names += LINE_NUMERIC_NAMES[1:]
-    return rows.withColumn("features", F.array(*items)), names
+    fields = list(CATEGORY_FIELDS.values())
+    names = [LINE_NUMERIC_NAMES[0], *(n for c in fields for n in enc.names(c)), *LINE_NUMERIC_NAMES[1:]]
+    return rows.withColumn("features", F.concat(
+        F.slice(x, 1, 1), *map(enc.vector, fields), F.slice(x, 2, len(NUMERIC_POSITIONS) - 1))), names
 
 
 def line_one_hot_full(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,6 +138,22 @@ def test_frozen_detector_is_fitted_once_and_reused(spark, tiny, scratch):
     assert connections.frozen_detector(spark, tiny, k=5, root=scratch) != first
 
 
+def test_changed_records_get_a_new_frozen_detector(spark, tiny, scratch):
+    """A changed table is not scored with the old model, and a partial folder is passed over."""
+    records = spark.read.parquet(f"{tiny}/conn_records.parquet")
+    paths = []
+    for run, part in enumerate((records, records.where("conn_id % 2 = 0"))):
+        folder = f"{scratch}/data{run}"
+        part.write.parquet(f"{folder}/conn_records.parquet")
+        paths.append(connections.frozen_detector(spark, folder, k=3, root=scratch))
+    assert paths[0] != paths[1]
+    partial = connections.frozen_detector(spark, tiny, k=3, root=f"{scratch}/other")
+    next_try = partial[:-1] + "1"
+    os.rename(f"{partial}/threshold", f"{partial}/moved")
+    assert connections.frozen_detector(spark, tiny, k=3, root=f"{scratch}/other") == next_try
+    assert connections.frozen_detector(spark, tiny, k=3, root=f"{scratch}/other") == next_try
+
+
 def test_stream_scores_match_batch_scores_once_each(spark, tiny, scratch):
     from farpoint.streaming.scoring import start_connection_scoring
     from farpoint.streaming.common import await_all

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farpoint.functions.expressions import plain_decimal
 from farpoint.operators import evaluate, outliers
 from farpoint.operators.assign import assign_nearest, nearest
 from farpoint.operators.encoding import CategoryEncoder, frequency_index, value_dictionary
@@ -196,3 +197,32 @@ def test_detector_on_empty_input_fails_clearly(spark, scratch):
     empty = kept_sales(spark.createDataFrame([], TXN_LINES_SCHEMA))
     with pytest.raises(ValueError, match="no rows"):
         detect_scaled(spark, empty, ArtifactStore(spark, "empty", scratch), k=2)
+
+
+def test_one_hot_of_several_thousand_values(spark):
+    """The plan does not grow with the values, so this finishes in seconds."""
+    n = 4000
+    df = spark.range(n).selectExpr("id", "concat('s', lpad(id, 5, '0')) as service")
+    enc = CategoryEncoder.fit_values(df, ["service"])
+    rows = df.where("id % 401 = 0").select("id", enc.vector("service").alias("v")).collect()
+    assert len(rows) == 10
+    for r in rows:
+        assert len(r.v) == n and r.v[r.id] == 1.0 and sum(r.v) == 1.0
+
+
+def test_plain_decimals_parse_back_to_the_same_double(spark):
+    values = [0.123456789012345, 520.0, 0.25, -1e-7, 1e15, 123456789012345680.0, 1e-30, 1e300, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    text = [r[0] for r in df.select(plain_decimal("v")).collect()]
+    assert [float(t) for t in text] == values
+    assert text[:4] == ["0.123456789012345", "520", "0.25", "-0.0000001"]
+
+
+def test_preparing_a_deduplicated_table_runs_no_job(spark):
+    df = spark.range(1000).selectExpr("id % 10 as x").distinct()
+    spark.sparkContext.setJobGroup("prepare", "prepare")
+    prepared = prepare(df)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("prepare")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert prepared.count() == 10
+    prepared.unpersist()
