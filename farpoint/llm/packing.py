@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farpoint.llm.core import map_arrow, ship_package, store, table, tokenizer_path
+from farpoint.llm.core import map_arrow, store, table, tokenizer_path
 from farpoint.llm.library_tokens import library_encoder
 from farpoint.llm.token_files import crc32_of_lists
 
@@ -182,52 +182,36 @@ def pack(pieces: DataFrame, length_col: str = "length", most: int = SEQUENCE_LEN
     The pieces of a sequence follow one another from offset 0 without gaps.
     All other columns are kept. Pieces of one length are numbered within each
     partition and the numbers shifted by the counts of the partitions before,
-    so a very frequent length is never gathered in one place.
+    so a very frequent length is never gathered in one place. Only row numbers
+    and lengths go through the plan; the tokens are joined at the end.
     """
-    spark = pieces.sparkSession
-    ship_package(spark)
     names = pieces.columns
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-
-    def number(batches):
-        from pyspark import TaskContext
-
-        part, seen = TaskContext.get().partitionId(), np.zeros(most + 1, np.int64)
-        for batch in batches:
-            length = batch[length_col].to_numpy()
-            order = np.argsort(length, kind="stable")
-            ranked = length[order]
-            nth = np.empty(len(length), np.int64)
-            nth[order] = np.arange(len(length)) - np.searchsorted(ranked, ranked)
-            nth += seen[length]
-            seen += np.bincount(length, minlength=most + 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), part, np.int32)),
-                                              pa.array(nth)], [*names, "_part", "_nth"])
-
-    # Written once: the numbers must not change between the plan and its use.
-    numbered = store(spark, "packing").write(pieces.mapInArrow(number, f"{schema}, _part int, _nth long"), "pieces")
-    length = F.col(length_col).cast("long").alias("_length")
-    groups = numbered.groupBy("_part", length).agg(F.count("*").alias("_n"))
+    # Written once: the row numbers must not change between the plan and its use.
+    rows = store(pieces.sparkSession, "packing").write(
+        pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    # The upper bits of a row number are its partition's.
+    slim = rows.select("_row", F.shiftright("_row", 33).alias("_part"), F.col(length_col).cast("long").alias("_length"))
+    groups = slim.groupBy("_part", "_length").agg(F.count("*").alias("_n"))
     counts = np.zeros(most + 1, np.int64)
     for row in groups.groupBy("_length").agg(F.sum("_n").alias("n")).collect():  # one row per length
         counts[row["_length"]] = row["n"]
-    plan = plan_sequences(counts)
-    runs = np.array(sorted(plan.runs), np.int64).reshape(-1, 4)
+    runs = np.array(sorted(plan_sequences(counts).runs), np.int64).reshape(-1, 4)
     keys = runs[:, 0] << 40 | runs[:, 1]
 
     def assign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        key = batch[length_col].to_numpy().astype(np.int64) << 40 | batch["_nth"].to_numpy()
+        key = batch["_length"].to_numpy() << 40 | batch["_nth"].to_numpy()
         run = np.searchsorted(keys, key, "right") - 1
         return pa.RecordBatch.from_arrays(
-            [*(batch[c] for c in names), pa.array(runs[run, 2] + key - keys[run]), pa.array(runs[run, 3])],
-            [*names, "sequence_id", "offset"])
+            [batch["_row"], pa.array(runs[run, 2] + key - keys[run]), pa.array(runs[run, 3])],
+            ["_row", "sequence_id", "offset"])
 
     before = Window.partitionBy("_length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = groups.select(F.col("_part").alias("_p"), F.col("_length").alias("_l"),
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    placed = numbered.join(shifts, (F.col("_part") == F.col("_p")) & (F.col(length_col) == F.col("_l")))
-    return map_arrow(placed.select(*names, (F.col("_nth") + F.col("_before")).alias("_nth")), assign,
-                     f"{schema}, sequence_id long, offset long")
+    shifts = groups.select("_part", "_length", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_part", "_length").orderBy("_row")) - 1
+    numbered = slim.withColumn("_nth", within).join(shifts, ["_part", "_length"]).select(
+        "_row", "_length", (F.col("_nth") + F.col("_before")).alias("_nth"))
+    placed = map_arrow(numbered, assign, "_row long, sequence_id long, offset long")
+    return rows.join(placed, "_row").select(*names, "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
