@@ -46,7 +46,8 @@ def _exact(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 def nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest centroid id and squared distance for each row of ``x``.
 
-    Centroids are ranked with a matrix product, ||x||^2 - 2 x.c + ||c||^2.
+    Centroids are ranked with a matrix product, ||x||^2 - 2 x.c + ||c||^2, on
+    values centred at the centroids' mean, which keeps rounding errors small.
     Every centroid within rounding error of the best is then re-checked with
     the exact sum of squared differences, and the lowest id among the exact
     minima wins. Reported distances are always the exact sums, so they are
@@ -56,16 +57,20 @@ def nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarra
     k, d = centroids.shape
     ids = np.empty(n, dtype=np.int32)
     dist = np.empty(n, dtype=np.float64)
-    c2 = np.square(centroids).sum(axis=1)
-    c2max = float(c2.max()) if k else 0.0
+    middle = centroids.mean(axis=0)
+    centred = centroids - middle
+    c2 = np.square(centred).sum(axis=1)
+    c2max = float(c2.max())
+    rounding = 8 * (d + 4) * np.finfo(np.float64).eps
     block = max(1, _BLOCK_ELEMENTS // max(1, k))
     for s in range(0, n, block):
         e = min(n, s + block)
         xb = x[s:e]
-        x2 = np.square(xb).sum(axis=1)
-        approx = x2[:, None] - 2.0 * (xb @ centroids.T) + c2[None, :]
+        moved = xb - middle
+        x2 = np.square(moved).sum(axis=1)
+        approx = x2[:, None] - 2.0 * (moved @ centred.T) + c2[None, :]
         low = approx.min(axis=1)
-        slack = 1e-9 * (x2 + c2max) + 1e-300
+        slack = rounding * (x2 + c2max) + 1e-300
         near = approx <= (low + slack)[:, None]
         count = near.sum(axis=1)
         best = near.argmax(axis=1)
@@ -133,3 +138,24 @@ def assign_nearest(
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
+
+
+def distances_to_models(df: DataFrame, models: list[np.ndarray], features_col: str = "features",
+                        to: str = "distances") -> DataFrame:
+    """Replace ``features_col`` by ``to``: the squared distance to the nearest
+    centroid of each model, in one pass over the rows."""
+    keep = [c for c in df.columns if c not in (features_col, to)]
+    schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(to, T.ArrayType(T.DoubleType()))])
+    width = models[0].shape[1]
+
+    def run(batches):
+        for batch in batches:
+            x = _matrix(batch.column(features_col), width)
+            found = np.stack([nearest(x, m)[1] for m in models], axis=1)
+            ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * len(models))
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep]
+                                             + [pa.ListArray.from_arrays(ends, pa.array(found.ravel()))],
+                                             names=[*keep, to])
+
+    ship_package(df.sparkSession)
+    return df.select(*keep, features_col).mapInArrow(run, schema)

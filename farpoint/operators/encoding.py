@@ -103,6 +103,11 @@ class CategoryEncoder:
             F.array_repeat(zero, at - 1), F.array(F.lit(1.0)), F.array_repeat(zero, F.lit(width) - at),
         )).otherwise(F.array_repeat(zero, width))
 
+    def unseen(self, df: DataFrame) -> DataFrame:
+        """(column, value): values of ``df`` that are not in the dictionary."""
+        known = self.to_df(df.sparkSession).select("column", "value")
+        return _long_form(df, self.columns).distinct().join(known, ["column", "value"], "left_anti")
+
     def to_df(self, spark: SparkSession) -> DataFrame:
         rows = [{"column": c, "value": v, "idx": i}
                 for c in self.columns for i, v in enumerate(self.values[c])]

@@ -41,6 +41,8 @@ MODEL_SCHEMA = T.StructType([
 # 'tuned' tightens convergence for the chosen k.
 DEFAULT = {"max_iter": 20, "tol": 1e-4}
 TUNED = {"max_iter": 40, "tol": 1e-5}
+# A fit that leaves a cluster empty is repeated with the next seed, so often at most.
+MAX_FITS = 3
 
 
 @dataclass
@@ -112,8 +114,10 @@ def fit_kmeans(df: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4, see
                features_col: str = "features", init_steps: int = 2) -> KMeansFit:
     """Fit Euclidean k-means on an array<double> or vector column.
 
-    Returns fewer than k centroids only when the data has fewer distinct
-    points. A vector column of a cached DataFrame (see ``prepare_vectors``)
+    Every centroid is the nearest one of some row. A fit that leaves a cluster
+    empty is repeated with the next seed; if the last still has one, as when
+    there are fewer than k distinct points, its empty clusters are left out.
+    That changes no row's nearest centroid. A vector column of a cached DataFrame (see ``prepare_vectors``)
     is used as it is, so MLlib reads the shared cache; an array column is
     converted, and MLlib caches the converted rows for the fit's duration.
     """
@@ -123,6 +127,17 @@ def fit_kmeans(df: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4, see
         vec, col = df, features_col
     else:
         vec, col = df.select(array_to_vector(F.col(features_col)).alias("features")), "features"
+    for attempt in range(MAX_FITS):
+        fit = _fit_once(vec, col, k, max_iter, tol, seed + attempt, init_steps)
+        used = sorted(r[0] for r in fit.assign(vec.select(col), col).select("cluster").distinct().collect())
+        if len(used) == len(fit.centroids):
+            break
+    fit.centroids = fit.centroids[used]
+    return fit
+
+
+def _fit_once(vec: DataFrame, col: str, k: int, max_iter: int, tol: float, seed: int,
+              init_steps: int) -> KMeansFit:
     model = KMeans(
         k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol=col,
         initMode="k-means||", initSteps=init_steps,

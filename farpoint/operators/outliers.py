@@ -21,9 +21,14 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
+def largest(scored: DataFrame, n: int, distance_col: str = "distance") -> DataFrame:
+    """The n largest distances, equal ones counted separately."""
+    return scored.select(distance_col).orderBy(F.desc(distance_col)).limit(n)
+
+
 def distance_threshold(scored: DataFrame, n: int = 100, distance_col: str = "distance") -> float:
     """The n-th largest distance, or the smallest if there are fewer rows."""
-    top = scored.select(distance_col).orderBy(F.desc(distance_col)).limit(n).collect()
+    top = largest(scored, n, distance_col).collect()
     if not top:
         raise ValueError("cannot take a distance threshold over no rows")
     values = [r[0] for r in top]

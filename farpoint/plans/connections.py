@@ -215,7 +215,15 @@ class LabelCentroidModel:
     scaler: ZScoreScaler
     keys: list[str]
     centroids: np.ndarray
-    scored: DataFrame  # conn_id, label, cluster, sq_distance
+    rows: DataFrame  # conn_id, label, z
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """conn_id, label, cluster and sq_distance of ``rows``."""
+        return assign_nearest(rows, self.centroids, "z", "cluster", "sq_distance").drop("z")
+
+    @property
+    def scored(self) -> DataFrame:
+        return self.score(self.rows)
 
 
 def label_centroid_model(spark: SparkSession, data_dir: str) -> LabelCentroidModel:
@@ -238,9 +246,7 @@ def label_centroid_model(spark: SparkSession, data_dir: str) -> LabelCentroidMod
         raise ValueError(f"more than {MAX_LABEL_CENTROIDS} label keys; too many for a label-centroid model")
     keys = [r["label_key"] for r in rows]
     cents = np.array([[r[f"c{i}"] for i in range(d)] for r in rows], dtype=np.float64)
-    scored = assign_nearest(z.select("conn_id", F.col("label_key").alias("label"), "z"), cents,
-                            "z", "cluster", "sq_distance", squared=True).drop("z")
-    return LabelCentroidModel(scaler, keys, cents, scored)
+    return LabelCentroidModel(scaler, keys, cents, z.select("conn_id", F.col("label_key").alias("label"), "z"))
 
 
 def nearest_centroid_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,8 +327,8 @@ def distance_threshold_flags(spark: SparkSession, data_dir: str, n: int = 100) -
 def sampled_cluster_sizes(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                           seed: int = DEFAULT_SEED) -> DataFrame:
     """Cluster sizes estimated from a repeatable Bernoulli sample."""
-    s = label_centroid_model(spark, data_dir).scored
-    sample = bernoulli_sample(s, fraction, seed, ["conn_id"])
+    model = label_centroid_model(spark, data_dir)
+    sample = model.score(bernoulli_sample(model.rows, fraction, seed, ["conn_id"]))
     return (sample.groupBy("cluster").agg(F.count(F.lit(1)).alias("sampled"))
             .withColumn("estimate", F.col("sampled") / F.lit(float(fraction))))
 
@@ -448,32 +454,32 @@ def _network_sweep(spark, data_dir, job, ks, settings, features, seed, root, kin
 
 
 def network_raw_cost_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                           root: str | None = None) -> DataFrame:
+                           root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Mean squared cost on raw numerics, k = 20..100 step 20, default and tuned."""
-    return _network_sweep(spark, data_dir, "network_raw_cost_sweep", k_range(20, 100, 20),
+    return _network_sweep(spark, data_dir, "network_raw_cost_sweep", ks or k_range(20, 100, 20),
                           [("default", DEFAULT), ("tuned", TUNED)], "raw", seed, root, "cost")
 
 
 def network_scaled_cost_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                              root: str | None = None) -> DataFrame:
+                              root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Mean squared cost on scaled numerics, k = 60..270 step 30, tuned."""
-    return _network_sweep(spark, data_dir, "network_scaled_cost_sweep", k_range(60, 270, 30),
+    return _network_sweep(spark, data_dir, "network_scaled_cost_sweep", ks or k_range(60, 270, 30),
                           [("tuned", TUNED)], "scaled", seed, root, "cost")
 
 
 def network_mixed_cost_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                             root: str | None = None) -> DataFrame:
+                             root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Mean squared cost on mixed scaled features, k = 60..270 step 30, tuned."""
-    return _network_sweep(spark, data_dir, "network_mixed_cost_sweep", k_range(60, 270, 30),
+    return _network_sweep(spark, data_dir, "network_mixed_cost_sweep", ks or k_range(60, 270, 30),
                           [("tuned", TUNED)], "mixed", seed, root, "cost")
 
 
-def network_mixed_entropy_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                                root: str | None = None) -> DataFrame:
+def network_mixed_entropy_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, report_k: int = 180,
+                                root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Weighted label entropy on mixed scaled features, k = 60..270 step 30,
     then the cluster-by-label table of a refit at k=180."""
-    return _network_sweep(spark, data_dir, "network_mixed_entropy_sweep", k_range(60, 270, 30),
-                          [("tuned", TUNED)], "mixed", seed, root, "entropy", report_k=180)
+    return _network_sweep(spark, data_dir, "network_mixed_entropy_sweep", ks or k_range(60, 270, 30),
+                          [("tuned", TUNED)], "mixed", seed, root, "entropy", report_k=report_k)
 
 
 # ---------------------------------------------------------------- detectors
@@ -633,26 +639,52 @@ def frozen_detector(spark: SparkSession, data_dir: str, k: int = 150, seed: int
             return fit_frozen_detector(spark, data_dir, k, seed, top_n, cutoff, store=store)
 
 
+def unseen_category_check(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
+    """Category values of the frozen detector's fitting records and of newer ones.
+
+    field, value, fit_records, new_records and unseen (no fitting record has
+    it). Read it before scoring: an unseen value encodes as all zeros, unless
+    the scoring is strict, which then fails.
+    """
+    kept = connection_rows(spark, data_dir, require_categories=True)
+    new = (F.col("start_ts") >= F.lit(cutoff)).alias("new")
+    pairs = ", ".join(f"'{c}', {c}" for c in CATEGORICAL_COLUMNS)
+    values = kept.select(new, *CATEGORICAL_COLUMNS).selectExpr(
+        "new", f"stack({len(CATEGORICAL_COLUMNS)}, {pairs}) as (field, value)")
+    return (values.groupBy("field", "value")
+            .agg(F.count_if(~F.col("new")).alias("fit_records"), F.count_if("new").alias("new_records"))
+            .withColumn("unseen", F.col("fit_records") == 0))
+
+
 def score_with_frozen(spark: SparkSession, data_dir: str, model_path: str,
-                      cutoff: datetime = HOLDOUT_START) -> DataFrame:
-    """Score records from ``cutoff`` on with the detector stored at ``model_path``."""
+                      cutoff: datetime = HOLDOUT_START, strict: bool = False) -> DataFrame:
+    """Score records from ``cutoff`` on with the detector stored at ``model_path``.
+
+    With ``strict``, category values that the detector was not fitted on raise
+    a ValueError that names them all, before anything is scored.
+    """
     detector = FrozenDetector.load(spark, model_path, CATEGORICAL_COLUMNS)
     kept = connection_rows(spark, data_dir, require_categories=True)
     later = kept.where(F.col("start_ts") >= F.lit(cutoff))
+    if strict:
+        unseen = detector.encoder.unseen(later).orderBy("column", "value").collect()
+        if unseen:
+            raise ValueError("the detector was not fitted on " + ", ".join(f"{c} '{v}'" for c, v in unseen))
     feats, _ = frozen_features(later, detector.encoder)
     return detector.score(feats.select("conn_id", "label_key", "features"))
 
 
 def new_record_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                       root: str | None = None) -> DataFrame:
+                       root: str | None = None, strict: bool = False) -> DataFrame:
     """Fit the detector on early records, freeze it, score the later ones.
 
     The detector is written once per source and settings (see
     ``frozen_detector``) and read back for scoring; pass ``model_path`` to
-    score with another frozen detector.
+    score with another frozen detector. With ``strict``, unseen category
+    values make it fail.
     """
     path = model_path or frozen_detector(spark, data_dir, root=root)
-    scored = score_with_frozen(spark, data_dir, path)
+    scored = score_with_frozen(spark, data_dir, path, strict=strict)
     return scored.select("conn_id", "cluster", "distance", "is_outlier")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.functions.expressions import double_array
+from farpoint.functions.expressions import double_array, plain_decimal
 from farpoint.plans.common import DEFAULT_SEED
 from farpoint.plans.connections import detect_mixed, kept_connections
 from farpoint.plans.sales import detect_scaled
@@ -66,6 +66,26 @@ def sales_feed_outlier_detection(spark: SparkSession, data_dir: str, k: int = 24
     return result.flagged.select("line_id", *SALES_TEXT_FIELDS, "cluster", "distance")
 
 
+def sales_file_outlier_detection(spark: SparkSession, folder: str, k: int = 240, seed: int = DEFAULT_SEED,
+                                 root: str | None = None) -> DataFrame:
+    """Delivered files of sales lines to flagged lines, with the file each came from.
+
+    ``folder`` holds a subfolder ``file_name=<name>`` for each delivered file.
+    The flagged lines are also written as comma-separated text.
+    """
+    store = ArtifactStore(spark, "sales_file_outlier_detection", root)
+    files = (spark.read.schema("line string, file_name string").option("lineSep", "\n").text(folder))
+    classified = classify_sales_lines(files)
+    store.write(classified.where("status not in ('valid', 'header')")
+                .select("file_name", "line", F.col("status").alias("reason")), "quarantine")
+    typed = store.write(classified.where("status = 'valid'").select("file_name", *SALES_TEXT_FIELDS), "sales")
+    result = detect_scaled(spark, typed.withColumn("features", double_array(SALES_FEATURES)), store, k=k, seed=seed)
+    result.scored.unpersist()
+    fields = [plain_decimal(F.col(c)) if c == "trans_amt" else F.col(c).cast("string") for c in SALES_TEXT_FIELDS]
+    store.write_text(result.flagged.select(F.concat_ws(",", *fields).alias("value")), "flagged_lines")
+    return result.flagged.select("file_name", *SALES_TEXT_FIELDS, "cluster", "distance")
+
+
 def connection_feed_outlier_detection(spark: SparkSession, data_dir: str, k: int = 180,
                                       seed: int = DEFAULT_SEED, root: str | None = None) -> DataFrame:
     """Raw connection lines to flagged records: type, quarantine, encode, fit, flag."""

@@ -196,33 +196,33 @@ def _line_sweep(spark, data_dir, job, plan_ks, scaling, seed, root, kind):
 
 
 def line_raw_distance_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                            root: str | None = None) -> DataFrame:
+                            root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Mean Euclidean distance on raw numerics: k 5..30 'default', 30..100 'tight'."""
-    plan = ([(k, "default", DEFAULT["max_iter"], DEFAULT["tol"]) for k in k_range(5, 30, 5)]
-            + [(k, "tight", TIGHT["max_iter"], TIGHT["tol"]) for k in k_range(30, 100, 10)])
+    plan = ([(k, "default", DEFAULT["max_iter"], DEFAULT["tol"]) for k in ks or k_range(5, 30, 5)]
+            + [(k, "tight", TIGHT["max_iter"], TIGHT["tol"]) for k in ks or k_range(30, 100, 10)])
     return _line_sweep(spark, data_dir, "line_raw_distance_sweep", plan, "raw", seed, root, "distance")
 
 
 def line_zscore_distance_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                               root: str | None = None) -> DataFrame:
+                               root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Mean Euclidean distance on z-scored numerics, k 60..120 step 10."""
-    plan = [(k, "tight", TIGHT["max_iter"], TIGHT["tol"]) for k in k_range(60, 120, 10)]
+    plan = [(k, "tight", TIGHT["max_iter"], TIGHT["tol"]) for k in ks or k_range(60, 120, 10)]
     return _line_sweep(spark, data_dir, "line_zscore_distance_sweep", plan, "zscore", seed, root,
                        "distance")
 
 
 def line_onehot_distance_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                               root: str | None = None) -> DataFrame:
+                               root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Mean Euclidean distance on z-scored one-hot vectors, k 80..160 step 10."""
-    plan = [(k, "tight", TIGHT["max_iter"], TIGHT["tol"]) for k in k_range(80, 160, 10)]
+    plan = [(k, "tight", TIGHT["max_iter"], TIGHT["tol"]) for k in ks or k_range(80, 160, 10)]
     return _line_sweep(spark, data_dir, "line_onehot_distance_sweep", plan, "onehot", seed, root,
                        "distance")
 
 
 def line_onehot_entropy_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                              root: str | None = None) -> DataFrame:
+                              root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Weighted label entropy on z-scored one-hot vectors, k 80..160 step 10."""
-    plan = [(k, "tight", TIGHT["max_iter"], TIGHT["tol"]) for k in k_range(80, 160, 10)]
+    plan = [(k, "tight", TIGHT["max_iter"], TIGHT["tol"]) for k in ks or k_range(80, 160, 10)]
     return _line_sweep(spark, data_dir, "line_onehot_entropy_sweep", plan, "onehot", seed, root,
                        "entropy")
 

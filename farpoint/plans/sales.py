@@ -102,10 +102,10 @@ def detect_scaled(
     store.write(scaler.to_df(spark), f"{prefix}scale_factors")
     prepared = scaler.transform(kept).drop("features")
     fit = fit_kmeans(prepared, k, max_iter=max_iter, tol=tol, seed=seed, features_col="scaled")
-    scored = persist(fit.assign(prepared, "scaled", "cluster", "distance", squared=True))
+    scored = persist(fit.assign(prepared, "scaled").drop("scaled"))
     threshold = outliers.distance_threshold(scored, top_n)
     store.write(model_table(spark, fit, scored), f"{prefix}centroids")
-    flagged = store.write(outliers.flag(scored, threshold, inclusive=inclusive).drop("scaled"),
+    flagged = store.write(outliers.flag(scored, threshold, inclusive=inclusive),
                           f"{prefix}flagged")
     count = flagged.count()
     store.write_rows([{"rows": scaler.n, "flagged": count, "threshold": threshold,
@@ -362,9 +362,9 @@ def _sales_sweep(spark, data_dir, job, ks, settings, scaled, seed, root, score_k
 
 
 def sales_raw_cost_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                         root: str | None = None) -> DataFrame:
+                         root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Mean squared cost on unscaled features, k = 20..300 step 20, default and tuned."""
-    store, prepared, res = _sales_sweep(spark, data_dir, "sales_raw_cost_sweep", k_range(20, 300, 20),
+    store, prepared, res = _sales_sweep(spark, data_dir, "sales_raw_cost_sweep", ks or k_range(20, 300, 20),
                                         [("default", DEFAULT), ("tuned", TUNED)], False, seed, root,
                                         "cost")
     prepared.unpersist()
@@ -373,10 +373,10 @@ def sales_raw_cost_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT
 
 
 def sales_scaled_cost_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                            root: str | None = None) -> DataFrame:
+                            root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Mean squared cost on scaled features, k = 100..400 step 20, tuned."""
     store, prepared, res = _sales_sweep(spark, data_dir, "sales_scaled_cost_sweep",
-                                        k_range(100, 400, 20), [("tuned", TUNED)], True, seed, root,
+                                        ks or k_range(100, 400, 20), [("tuned", TUNED)], True, seed, root,
                                         "cost")
     prepared.unpersist()
     rows = [{"k": r["k"], "setting": r["setting"], "cost": r["score"]} for r in res]
@@ -384,11 +384,11 @@ def sales_scaled_cost_sweep(spark: SparkSession, data_dir: str, seed: int = DEFA
 
 
 def sales_entropy_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                        report_k: int = 220, root: str | None = None) -> DataFrame:
+                        report_k: int = 220, root: str | None = None, ks: list[int] | None = None) -> DataFrame:
     """Weighted label entropy on scaled features, k = 100..400 step 20, then the
     cluster-by-label table of a refit at k=220."""
     store, prepared, res = _sales_sweep(spark, data_dir, "sales_entropy_sweep",
-                                        k_range(100, 400, 20), [("tuned", TUNED)], True, seed, root,
+                                        ks or k_range(100, 400, 20), [("tuned", TUNED)], True, seed, root,
                                         "entropy")
     refit = fit_kmeans(prepared, report_k, max_iter=TUNED["max_iter"], tol=TUNED["tol"],
                        seed=seed + 1, features_col="vec")

@@ -20,6 +20,11 @@ from pyspark.sql.types import StructType
 from farpoint.workspace import artifacts_root
 
 
+# Part of a stream's folder name. Raise it when a parsing or scoring rule
+# changes, so that no sink mixes rows of both rules.
+RULES_VERSION = 2
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` as a stream.
@@ -43,11 +48,12 @@ def stream_folder(spark: SparkSession, job: str, source: str, folder: str | None
     """Stable folder for one stream's sinks and checkpoints.
 
     The same job over the same source always gets the same folder, which is
-    what lets a restarted query resume instead of starting over.
+    what lets a restarted query resume instead of starting over. A stream reads
+    each file once: after replacing a file in place, pass a new ``folder``.
     """
     if folder:
         return folder.rstrip("/")
-    key = hashlib.sha256(source.encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha256(f"{RULES_VERSION}|{source}".encode()).hexdigest()[:16]
     return f"{artifacts_root(spark).rstrip('/')}/streams/{job}-{key}"
 
 

@@ -19,7 +19,6 @@ pick a folder, because a machine-local folder is not visible to executors.
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 import time
 import uuid
@@ -42,7 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     value = _conf(spark, "spark.checkpoint.dir")
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    # Set on the context instead, the folder gets a subfolder for each session; jobs share the one above.
+    own = spark.sparkContext.getCheckpointDir()
+    return own.rstrip("/").rsplit("/", 1)[0] if own else None
 
 
 def artifacts_root(spark: SparkSession, root: str | None = None) -> str:
@@ -109,12 +110,12 @@ class ArtifactStore:
     def write_json(self, obj: dict, name: str) -> str:
         """Write a small JSON document beside the tables (run parameters)."""
         path = self.table_path(name + ".json")
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if "://" in local:
-            self.spark.createDataFrame([(json.dumps(obj),)], "value string") \
-                .coalesce(1).write.mode("errorifexists").text(path)
-        else:
-            os.makedirs(os.path.dirname(local), exist_ok=True)
-            with open(local, "x", encoding="utf-8") as fh:
-                json.dump(obj, fh, indent=2, sort_keys=True)
+        context = self.spark.sparkContext
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        # The file system that holds the tables, which need not be this machine's.
+        out = target.getFileSystem(context._jsc.hadoopConfiguration()).create(target, False)
+        try:
+            out.write(bytearray(json.dumps(obj, indent=2, sort_keys=True), "utf-8"))
+        finally:
+            out.close()
         return path

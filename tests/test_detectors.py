@@ -116,19 +116,25 @@ def test_sales_feed_detector_accounts_for_every_line(spark, tiny, scratch):
     typed = spark.read.parquet(f"{run}/sales").count()
     bad = spark.read.parquet(f"{run}/quarantine").count()
     total = spark.read.parquet(f"{tiny}/txn_text.parquet").count()
-    assert typed + bad <= total
+    headers = sum(r["line"].strip().lower().startswith("wk_id") for r in
+                  spark.read.parquet(f"{tiny}/txn_text.parquet").collect())
+    assert headers > 0 and typed + bad + headers == total
     assert len(out) >= min(100, typed)
 
 
 def test_hit_tally_counts_agree(spark, tiny, scratch):
     rows = sales.detector_hit_tally(spark, tiny, ks=[2, 4], root=scratch).collect()
     assert [r["k"] for r in sorted(rows, key=lambda r: r["k"])] == [2, 4]
-    known = {r["known"] for r in rows}
-    assert len(known) == 1
+    run = _run_folder(scratch, "detector_hit_tally")
+    std = np.array([r["std"] for r in spark.read.parquet(f"{run}/scale_factors").orderBy("pos").collect()])
+    kept = spark.read.parquet(f"{tiny}/txn_lines.parquet").dropna(subset=SALES_FEATURES).distinct().collect()
+    x = np.array([[float(r[c]) for c in SALES_FEATURES] for r in kept]) / std
+    outlier = np.array([r["label"] == 0 for r in kept])
     for r in rows:
-        assert r["hits"] <= r["flagged"]
-        if r["flagged"]:
-            assert r["precision"] == pytest.approx(r["hits"] / r["flagged"])
+        _, d = _nearest(x, _centroids(spark, f"{run}/centroids_k{r['k']}")[0])
+        flagged = d >= np.sort(d)[-100] * (1 - 1e-12)
+        assert (r["flagged"], r["hits"], r["known"]) == (flagged.sum(), (flagged & outlier).sum(), outlier.sum())
+        assert r["precision"] == pytest.approx(r["hits"] / r["flagged"])
 
 
 def test_frozen_detector_is_fitted_once_and_reused(spark, tiny, scratch):

@@ -119,6 +119,21 @@ def test_weighted_entropy_of_pure_and_mixed_clusters(spark):
     assert members == {0: ["a"], 1: ["a", "b"]}
 
 
+def test_few_sales_rows_need_the_exact_check(spark, tiny, monkeypatch):
+    """Ranking by matrix product settles nearly all rows, and agrees with brute force."""
+    from farpoint.operators import assign
+    from farpoint.plans.sales import sales_unit_std_scaling
+
+    x = np.array([r["scaled"] for r in sales_unit_std_scaling(spark, tiny).collect()])
+    cents = x[:: max(1, len(x) // 240)][:240]
+    checked, exact = [], assign._exact
+    monkeypatch.setattr(assign, "_exact", lambda rows, c: checked.append(len(rows)) or exact(rows, c))
+    ids, dist = nearest(x, cents)
+    d = exact(x, cents)
+    assert (ids == d.argmin(axis=1)).all() and (dist == d.min(axis=1)).all()
+    assert sum(checked) < 0.01 * len(x)
+
+
 def test_nearest_breaks_ties_to_lower_id():
     x = np.array([[0.0, 0.0], [1.0, 0.0], [3.0, 0.0]])
     c = np.array([[2.0, 0.0], [-1.0, 0.0], [1.0, 0.0]])

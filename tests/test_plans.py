@@ -29,10 +29,10 @@ def _assert_no_row_udfs_or_products(plan: str) -> None:
 
 def test_threshold_is_a_top_n_not_a_sort(spark):
     df = spark.range(1000).withColumn("distance", F.rand(3))
-    top = df.select("distance").orderBy(F.desc("distance")).limit(100)
-    plan = _plan(top)
-    assert "TakeOrderedAndProject" in plan
-    assert outliers.distance_threshold(df, 100) <= 1.0
+    plan = _plan(outliers.largest(df, 100))
+    assert "TakeOrderedAndProject" in plan and "Exchange rangepartitioning" not in plan
+    values = sorted((r["distance"] for r in df.collect()), reverse=True)
+    assert outliers.distance_threshold(df, 100) == values[99]
 
 
 def test_contingency_combines_map_side(spark):
