@@ -29,7 +29,7 @@ from pyspark.errors import AnalysisException
 
 from farpoint.functions.expressions import all_present, double_array, label_key, normalise_category
 from farpoint.operators import evaluate, outliers
-from farpoint.operators.assign import assign_nearest
+from farpoint.operators.assign import MAX_CENTROID_VALUES, assign_nearest
 from farpoint.operators.detector import FrozenDetector
 from farpoint.operators.encoding import CategoryEncoder, frequency_index
 from farpoint.operators.kmeans import (
@@ -63,9 +63,6 @@ from farpoint.sources.tables import (
 )
 from farpoint.workspace import ArtifactStore
 
-# Most label centroids the label-centroid model accepts; beyond this the
-# label column is not a class label and the model makes no sense.
-MAX_LABEL_CENTROIDS = 10_000
 # Records that start before this instant fit the frozen detector; the rest
 # are scored with it.
 HOLDOUT_START = datetime(2025, 2, 24, tzinfo=timezone.utc)
@@ -240,10 +237,11 @@ def label_centroid_model(spark: SparkSession, data_dir: str) -> LabelCentroidMod
     z = scaler.transform(kept, "features", "z")
     d = len(NUMERIC_COLUMNS)
     means = z.groupBy("label_key").agg(*[F.avg(F.col("z")[i]).alias(f"c{i}") for i in range(d)])
-    # One job: collect at most one row past the limit, then check the size.
-    rows = means.orderBy("label_key").limit(MAX_LABEL_CENTROIDS + 1).collect()
-    if len(rows) > MAX_LABEL_CENTROIDS:
-        raise ValueError(f"more than {MAX_LABEL_CENTROIDS} label keys; too many for a label-centroid model")
+    # The centroids travel with the tasks, so only their memory limits how many there can be.
+    most = MAX_CENTROID_VALUES // d
+    rows = means.orderBy("label_key").limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} label keys; their centroids are too large to travel with the tasks")
     keys = [r["label_key"] for r in rows]
     cents = np.array([[r[f"c{i}"] for i in range(d)] for r in rows], dtype=np.float64)
     return LabelCentroidModel(scaler, keys, cents, z.select("conn_id", F.col("label_key").alias("label"), "z"))
