@@ -50,13 +50,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-              schema: str) -> DataFrame:
-    """``function`` over the Arrow batches of ``df``, in steps of bounded size."""
+              schema: str, most: int = STEP_BYTES) -> DataFrame:
+    """``function`` over the Arrow batches of ``df``, in steps of about ``most`` bytes."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in steps(batch):
+            for part in steps(batch, most):
                 yield function(part)
 
     return df.mapInArrow(run, schema)

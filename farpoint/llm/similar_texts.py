@@ -36,6 +36,8 @@ TABLE_BLOCK = 1 << 16
 RANK_BITS = 6
 #: The ids of up to so many pairs are broadcast, 16 MB at most.
 BROADCAST_PAIRS = 1_000_000
+#: Bytes of text hashed at a time. A worker needs some fifty times as much memory.
+HASHED_BYTES = 1 << 20
 #: Bits that say, for as many classes of shingles, whether a text has an odd number.
 PARITY_BITS = 2048
 
@@ -63,7 +65,7 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(1 << TABLE_BITS, np.int64)
-        for batch in (part for whole in batches for part in steps(whole)):
+        for batch in (part for whole in batches for part in steps(whole, HASHED_BYTES)):
             total += np.bincount(shingles(batch["text"])[0] >> np.uint64(64 - TABLE_BITS), minlength=len(total))
         blocks = np.minimum(total, 65535).astype(np.uint16).reshape(-1, TABLE_BLOCK)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks))), pa.array([b.tobytes() for b in blocks])],
@@ -116,7 +118,8 @@ def prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
              pa.ListArray.from_arrays(ends, flat)],
             ["id", "n", "whole", "first", "parity", "prefix"])
 
-    return map_arrow(docs, run, "id long, n long, whole binary, first long, parity binary, prefix array<long>")
+    return map_arrow(docs, run, "id long, n long, whole binary, first long, parity binary, prefix array<long>",
+                     HASHED_BYTES)
 
 
 def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -158,7 +161,7 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     others = docs.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return map_arrow(pairs.join(texts, "a").join(others, "b").select("a", "b", "text_a", "text_b"), run,
-                     "a long, b long")
+                     "a long, b long", HASHED_BYTES)
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
