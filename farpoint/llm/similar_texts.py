@@ -8,8 +8,8 @@ join finds is expanded to the groups' members and verified on whole texts.
 Only the classes of linked documents are wanted, not every link, so the join
 goes in two rounds. The first compares each group with its neighbour and with
 the least one under each shared shingle, which joins nearly all copies. The
-second compares what shares a shingle and is still in different classes.
-Together they lose no link between classes.
+second compares what shares a shingle and is still in different classes, be it
+in two groups or in one. Together they lose no link between classes.
 """
 
 from __future__ import annotations
@@ -177,16 +177,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     # Equal sets are one node, named by its least id; nodes with equal prefixes and sizes are one group.
     nodes = out.write(usable.groupBy("n", "first", "whole").agg(F.min("id").alias("node"))
-                      .withColumn("group", F.min("node").over(Window.partitionBy("n", "first"))), "nodes")
-    groups = usable.join(nodes.where("node = `group`").select(F.col("node").alias("id")).distinct(), "id")
-    entries = groups.select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
+                      .withColumn("group", F.min("node").over(Window.partitionBy("n", "first")))
+                      .withColumn("several", F.count("*").over(Window.partitionBy("n", "first")) > 1), "nodes")
+    heads = nodes.where("node = `group`").groupBy(F.col("node").alias("id")).agg(F.max("several").alias("several"))
+    entries = usable.join(heads, "id").select("id", "n", "several", F.posexplode("prefix").alias("place", "shingle"))
+    # Nodes of one group meet at its first shingle, which stays even if no other group has it. Different sets of
+    # equal size have at most all but one shingle in common, so small ones are never similar.
+    within = f"several and place = 0 and 100 * (n - 1) >= {PERCENT} * (n + 1)"
     under = Window.partitionBy("shingle").orderBy("n", "id")
     around = under.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     one = F.struct("id", "n", "place")
     shared = out.write(
-        entries.select("shingle", "id", "n", "place", F.lag(one).over(under).alias("before"),
+        entries.select("shingle", "id", "n", "place", "several", F.lag(one).over(under).alias("before"),
                        F.lead("id").over(under).alias("after"), F.min(one).over(around).alias("least"))
-        .where("before is not null or after is not null").drop("after"), "shared")
+        .where(f"before is not null or after is not null or {within}").drop("after", "several"), "shared")
 
     def close(a: str, b: str) -> str:
         """Whether sets that first meet at this shingle can still be similar enough.

@@ -58,6 +58,19 @@ def test_similar_texts_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in sets if expected[i] == i)
 
 
+def test_texts_with_one_prefix_are_compared_with_each_other(spark, monkeypatch):
+    # As in a large table, where a few copies don't make a shingle frequent.
+    monkeypatch.setattr(similar_texts, "shingle_ranks",
+                        lambda docs: np.zeros(1 << similar_texts.TABLE_BITS, np.uint8))
+    rows = []
+    for k in range(0, 900, 3):  # the least id is similar to neither of the others, which are similar
+        words = [f"w{k}x{i}" for i in range(17)]
+        rows += [(k, " ".join([*words[:8], "middle", *words[9:]])), (k + 1, " ".join(words)),
+                 (k + 2, " ".join([*words[:-1], "last"]))]
+    found = similar_texts.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - (i % 3 == 2) for i, _ in rows}
+
+
 def test_odd_documents_stay_once(spark, odd_docs):
     assert similar_texts.similar_texts(odd_docs).count() == odd_docs.count()
     kept = [r.doc_id for r in similar_texts.drop_similar(odd_docs).collect()]
