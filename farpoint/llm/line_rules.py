@@ -21,9 +21,11 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 PHRASE_WORDS = 5
 #: A line is removed if more than this share of its host's different documents
-#: have it, and at least MIN_LINE_DOCUMENTS.
+#: have it, and at least MIN_LINE_DOCUMENTS. However large the host, a line in
+#: more than MAX_LINE_DOCUMENTS goes.
 MAX_LINE_SHARE = 0.01
 MIN_LINE_DOCUMENTS = 10
+MAX_LINE_DOCUMENTS = 100
 #: A document must keep this share of its words, and MIN_WORDS.
 MIN_WORDS_LEFT = 0.5
 
@@ -102,9 +104,10 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     lines = numbers.select("row", "host", "content", F.explode("lines").alias("l")).select(
         "row", "host", "content", "l.line", "l.words")
     hosts = (numbers.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("documents")))
+    most = F.least(MAX_LINE_SHARE * F.col("documents"), F.lit(MAX_LINE_DOCUMENTS))
     shared = (lines.select("host", "line", "content").distinct()
               .groupBy("host", "line").agg(F.count("*").alias("found")).where(F.col("found") >= MIN_LINE_DOCUMENTS)
-              .join(hosts, "host").where(F.col("found") > MAX_LINE_SHARE * F.col("documents")).select("host", "line"))
+              .join(hosts, "host").where(F.col("found") > most).select("host", "line"))
     removed = (lines.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_shared_words")))
     left = F.col("n_words") - F.col("n_shared_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -98,6 +98,16 @@ def test_line_rule_numbers(spark, odd_docs):
         assert r.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
 
 
+def test_lines_in_many_documents_go_from_a_large_host_too(spark):
+    notice = "this same long notice stands on some pages of the host"
+    text = F.when(F.col("id") < 110, F.concat(F.lit(f"{notice}\nonly "), "id", F.lit(" words"))).otherwise(
+        F.concat(F.lit("page "), "id", F.lit(" has a line of its own with ten words")))
+    large = spark.range(12_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("large").alias("source"))
+    small = large.where("doc_id < 5 or doc_id between 110 and 130").withColumn("source", F.lit("small"))
+    kept = line_rules.apply_rules(large.union(small)).where("kept").groupBy("host").count().collect()
+    assert dict(map(tuple, kept)) == {"large": 11_890, "small": 26}
+
+
 def test_shared_lines_cost_documents_their_place(spark):
     notice = "this same long notice stands on every page of the host"
     rows = [(i, f"{notice}\nonly {i} words", "a") for i in range(40)]
