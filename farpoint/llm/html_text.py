@@ -21,7 +21,7 @@ from farpoint.llm.core import map_arrow, strings, table
 #: Elements that never hold article text.
 SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea "
                     "iframe object svg canvas audio video dialog menu".split())
-#: Words in an element's class, id or role that mark it as something other than the article.
+#: Words in an element's class, id or role that mark it as something other than the article, unless it holds that.
 NOT_ARTICLE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promos?|banners?|cookies?|consent|notices?|popup|"
     r"modal|newsletter|subscribe|navigation|navbar|nav|menu|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|"
@@ -42,7 +42,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parent, self.tag = [-1], ["html"]
+        self.parent, self.tag, self.marked = [-1], ["html"], [False]
         self.chars, self.link_chars, self.tags, self.link_tags = [0], [0], [1], [0]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.open: list[tuple[str, int]] = [("html", 0)]  # element -1: skipped
@@ -65,11 +65,12 @@ class _Page(HTMLParser):
         if node >= 0:
             named = any(k in ("class", "id", "role") and v and NOT_ARTICLE.search(v) for k, v in attrs)
             header = tag == "header" and not any(t in MAIN for t, _ in self.open)
-            if tag in SKIPPED or header or named and tag not in ("html", "body"):
+            if tag in SKIPPED or header:
                 node = -1
             else:
                 self.parent.append(node)
                 self.tag.append(tag)
+                self.marked.append(named and tag not in MAIN and tag not in ("html", "body"))
                 for counts, first in ((self.chars, 0), (self.link_chars, 0), (self.tags, 1),
                                       (self.link_tags, int(tag == "a"))):
                     counts.append(first)
@@ -110,10 +111,44 @@ class _Page(HTMLParser):
                 self.link_chars[node] += size
 
 
-def _densities(page: _Page) -> list[float]:
-    """Characters per tag of each element, lowered by its share of link text."""
-    for node in range(len(page.parent) - 1, 0, -1):  # children come after their parents
+def _left_out(page: _Page) -> list[bool]:
+    """Whether each element lies in one that its class, id or role marks as no part of the article.
+
+    Such words also stand on wrappers of the whole page. A marked element stays
+    if it is little more than a wrapper of the longest article, or if it has most
+    of the page's text, unless that article lies beside it and is most of the rest.
+    """
+    size = list(page.chars)
+    for node in range(len(size) - 1, 0, -1):  # children come after their parents
+        size[page.parent[node]] += size[node]
+    article = max((k for k, tag in enumerate(page.tag) if tag in MAIN), key=size.__getitem__, default=0)
+    around, up = set(), page.parent[article]
+    while up >= 0:
+        around.add(up)
+        up = page.parent[up]
+    within = [False] * len(size)
+    for node in range(1, len(size)):
+        within[node] = node == article or within[page.parent[node]]
+
+    def stays(node: int) -> bool:
+        if node in around and 2 * size[article] > size[node]:
+            return True
+        beside = article > 0 and node not in around and not within[node] and 2 * size[article] > size[0] - size[node]
+        return 2 * size[node] > size[0] and not beside
+
+    out = [False] * len(size)
+    for node in range(1, len(size)):
+        out[node] = out[page.parent[node]] or page.marked[node] and not stays(node)
+    return out
+
+
+def _densities(page: _Page, left_out: list[bool]) -> list[float]:
+    """Characters per tag of each element, lowered by its share of link text; 0 for what is left out."""
+    for node in range(len(page.parent) - 1, 0, -1):
         up = page.parent[node]
+        if left_out[node]:
+            page.chars[node] = 0
+            continue
         for counts in (page.chars, page.link_chars, page.tags, page.link_tags):
             counts[up] += counts[node]
     body_share = page.link_chars[0] / max(page.chars[0], 1)
@@ -133,7 +168,8 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    density = _densities(page)
+    left_out = _left_out(page)
+    density = _densities(page, left_out)
     sums = [0.0] * len(density)
     for node in range(1, len(density)):
         sums[page.parent[node]] += density[node]
@@ -150,7 +186,8 @@ def main_text(html: str) -> str:
         chosen = {best} | {k for k, p in enumerate(page.parent) if p == up >= 0 and density[k] >= threshold > 0}
     inside = [False] * len(density)
     for node in range(len(density)):
-        inside[node] = node in chosen or page.parent[node] >= 0 and inside[page.parent[node]]
+        inside[node] = not left_out[node] and (
+            node in chosen or page.parent[node] >= 0 and inside[page.parent[node]])
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.texts:
         if inside[node]:

@@ -73,6 +73,24 @@ def test_main_text_leaves_the_rest_of_the_page_out(tags):
         "Second paragraph, which is long enough to count as text.")
 
 
+@pytest.mark.parametrize("tags", [
+    ('<div class="layout has-sidebar">', "</div>"), ('<div class="layout has-sidebar"><article>', "</article></div>"),
+    ('<article class="post comments-open">', "</article>"), ('<article class="post category-social">', "</article>"),
+    ('<article><div class="social">', "</div></article>")])
+def test_main_text_survives_class_words_around_it(tags):
+    text = "This sentence belongs to the article, which is by far the longest part of its page. " * 4
+    html = PAGE.format(open=f"{tags[0]}<p>{text}</p>", close=tags[1])
+    assert html_text.main_text(html) == (
+        f"{text.strip()}\n\nA & B\n\nFirst paragraph with some bold text and a break.\n\n"
+        "Second paragraph, which is long enough to count as text.")
+
+
+def test_comments_longer_than_the_article_stay_out():
+    comments = "<div class=comment><p>I disagree with all of this, says a reader at great length.</p></div>" * 20
+    html = f"<body><article><p>A short article of a few words.</p></article><div id=comments>{comments}</div></body>"
+    assert html_text.main_text(html) == "A short article of a few words."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<p>unclosed <b"), (3, "u", "</p></div>"),
                                    (None, "u", "<div>" * 3000 + "deep")], "page_id long, url string, html string")
