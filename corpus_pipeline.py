@@ -15,15 +15,14 @@ from farpoint.llm.core import store, table, tokenizer_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose labelled neighbours are mostly good; the labels lie in ``sf_dir``."""
-    model = quality.fit_quality(docs, table(spark, sf_dir, "labels"))
-    scored = quality.score_quality(docs, model, to="_score")
-    return scored.where(F.col("_score") >= quality.THRESHOLD).drop("_score")
+    """Documents whose labelled neighbours are mostly good, or all if none is labelled; the labels lie in ``sf_dir``."""
+    scored = quality.rate_quality(docs, table(spark, sf_dir, "labels"), to="_score")
+    return scored.where(F.col("_score").isNull() | (F.col("_score") >= quality.THRESHOLD)).drop("_score")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like one of the languages that the table names."""
-    found = language.identify_languages(docs, language.fit_languages(docs), to="_language")
+    """Documents that read like one of the languages that the table names, or all if it names none."""
+    found = language.name_languages(docs, to="_language")
     return found.where(~F.col("_language.rejected")).drop("_language")
 
 

@@ -30,6 +30,10 @@ _SHOWN = np.array([33 <= b < 127 for b in range(256)])
 STEP_BYTES = 4 << 20
 
 
+class NothingToLearn(ValueError):
+    """A table has no rows that a model could be learnt from."""
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm.core import is_held_out, map_arrow, segments, ship_package, steps, strings, table
+from farpoint.llm.core import NothingToLearn, is_held_out, map_arrow, segments, ship_package, steps, strings, table
 
 #: About so many documents of each language are learnt from.
 SAMPLE_PER_LANGUAGE = 3000
@@ -180,7 +180,7 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
                         & ~is_held_out(F.col("doc_id")))
     shares = {r["lang"]: min(1.0, per_language / r["count"]) for r in usable.groupBy("lang").count().collect()}
     if not shares:
-        raise ValueError("No documents with a language to learn from")
+        raise NothingToLearn("No documents with a language to learn from")
     share = F.create_map(*(F.lit(v) for pair in shares.items() for v in pair))[F.col("lang")]
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
 
@@ -209,7 +209,7 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
             own = own[np.argsort(sequence[own])]
             counts[name] = sequence[own], n[own]
     if not counts:
-        raise ValueError("No letters to learn from")
+        raise NothingToLearn("No letters to learn from")
     return LanguageModels.fit(counts)
 
 
@@ -233,8 +233,20 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str =
     return docs.withColumn(to, identify(F.col(text_col)))
 
 
+def name_languages(docs: DataFrame, to: str = "language") -> DataFrame:
+    """Learn the languages that ``docs`` names and identify every text's.
+
+    If there are none to learn from, every text is ``und`` with score 0, and
+    none is rejected.
+    """
+    try:
+        return identify_languages(docs, fit_languages(docs), to=to)
+    except NothingToLearn:
+        return docs.withColumn(to, F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                                            F.lit(False).alias("rejected")))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, and say whether it could have been learnt from."""
-    docs = table(spark, data_dir, "documents")
-    return identify_languages(docs, fit_languages(docs)).select(
+    return name_languages(table(spark, data_dir, "documents")).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "language.*")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm.core import flat_bytes, is_held_out, map_arrow, ship_package, steps, strings, table
+from farpoint.llm.core import NothingToLearn, flat_bytes, is_held_out, map_arrow, ship_package, steps, strings, table
 from farpoint.llm.words import Words
 
 #: At most so many labelled documents are learnt from; their vectors are broadcast.
@@ -121,7 +121,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Nei
 
     rows = map_arrow(found, terms, "doc_id long, quality int, terms binary").toArrow().sort_by("doc_id")
     if not len(rows):
-        raise ValueError("No labelled documents to learn from")
+        raise NothingToLearn("No labelled documents to learn from")
     matrix = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(len(rows), -1)
     return NeighbourVote.fit(matrix, rows["quality"].to_numpy())
 
@@ -139,9 +139,16 @@ def score_quality(docs: DataFrame, model: NeighbourVote, text_col: str = "text",
     return docs.withColumn(to, score(F.col(text_col)))
 
 
+def rate_quality(docs: DataFrame, labels: DataFrame, to: str = "score") -> DataFrame:
+    """Learn from the labelled documents and score all; the score is null if there are none to learn from."""
+    try:
+        return score_quality(docs, fit_quality(docs, labels), to=to)
+    except NothingToLearn:
+        return docs.withColumn(to, F.lit(None).cast("double"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, and say whether it could have been learnt from."""
-    docs = table(spark, data_dir, "documents")
-    scored = score_quality(docs, fit_quality(docs, table(spark, data_dir, "labels")))
+    scored = rate_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

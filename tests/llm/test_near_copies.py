@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from farpoint.llm import near_vectors, similar_texts
@@ -98,6 +99,16 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(found[r[0]] == (0, r[0], True) for r in odd)
 
 
+def test_stages_without_anything_to_learn_from(spark, tiny):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), tiny).count() == 0
+    unnamed = docs.limit(20).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unnamed, tiny).count() == 20
+    unlabelled = docs.limit(20).withColumn("doc_id", -1 - F.col("doc_id"))
+    assert corpus_pipeline.keep_good_quality(spark, unlabelled, tiny).count() == 20
+
+
 def test_pipeline_keeps_the_documents_columns(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     before = docs.count()
