@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farpoint.session import ship_package
@@ -84,6 +85,77 @@ def nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return ids, dist
 
 
+def nearest_sparse(numbers: np.ndarray, row: np.ndarray, place: np.ndarray, value: np.ndarray,
+                   centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``nearest`` for rows whose first entries are ``numbers`` and whose others are mostly 0.
+
+    Each other entry that is not 0 has its ``row`` (ascending), ``place`` and
+    ``value``. A zero entry adds the square of the centroid's, so a row starts
+    with the sum of those squares, and its entries correct that sum. The
+    numbers, which can be large, are compared directly and lose no precision.
+    """
+    p, k = numbers.shape[1], len(centroids)
+    near, rest = centroids[:, :p], np.ascontiguousarray(centroids[:, p:].T)
+    squares = np.square(rest).sum(axis=0)
+    middle = near.mean(axis=0)
+    centred = near - middle
+    c2 = np.square(centred).sum(axis=1)
+    ids, dist = np.empty(len(numbers), np.int32), np.empty(len(numbers))
+    entries = 1 + len(place) // max(1, len(numbers))
+    block = max(1, _BLOCK_ELEMENTS // (k * entries))
+    for s in range(0, len(numbers), block):
+        x = numbers[s:s + block]
+        others = np.tile(squares, (len(x), 1))
+        low, high = np.searchsorted(row, [s, s + len(x)])
+        if high > low:
+            v = value[low:high, None]
+            owner = row[low:high] - s
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            others[owner[starts]] += np.add.reduceat(v * (v - 2.0 * rest[place[low:high] - p]), starts)
+        moved = x - middle
+        x2 = np.square(moved).sum(axis=1)
+        found = x2[:, None] - 2.0 * (moved @ centred.T) + c2 + others
+        slack = 8 * (p + entries + 4) * np.finfo(np.float64).eps * (x2 + c2.max() + squares.max() + 1.0)
+        # Distances within rounding of the least are summed directly; the lower id wins if they are still equal.
+        at, cluster = np.nonzero(found <= (found.min(axis=1) + slack)[:, None])
+        exact = np.maximum(np.square(x[at] - near[cluster]).sum(axis=1) + others[at, cluster], 0.0)
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        least = np.minimum.reduceat(exact, first)
+        tied = exact <= np.repeat(least * (1 + 1e-13), np.diff(np.append(first, len(at))))
+        chosen = np.flatnonzero(tied)
+        chosen = chosen[np.diff(at[chosen], prepend=-1) > 0]
+        ids[s:s + block], dist[s:s + block] = cluster[chosen], exact[chosen]
+    return ids, dist
+
+
+def nearest_vectors(column: pa.Array, centroids: np.ndarray, numbers: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """``nearest`` for an Arrow column of arrays or of MLlib vectors.
+
+    In vectors, the first ``numbers`` entries are compared as dense ones; 0 stands for all.
+    """
+    d = centroids.shape[1]
+    if not pa.types.is_struct(column.type):
+        return nearest(_matrix(column, d), centroids)
+    if column.null_count:
+        raise ValueError("feature vector is null; filter or impute nulls before assignment")
+    # A slice's fields are cut to its rows by flatten, not by field.
+    kind, size, indices, values = column.flatten()
+    kind, length = kind.to_numpy().astype(bool), pc.list_value_length(values).to_numpy()
+    if (np.where(kind, length, pc.fill_null(size, 0).to_numpy()) != d).any():
+        raise ValueError(f"feature vectors must all have width {d}")
+    row, value = np.repeat(np.arange(len(column)), length), values.flatten().to_numpy()
+    # A dense vector's entries have the places 0 to d - 1, a sparse one's are listed.
+    place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
+    place[~kind[row]] = indices.flatten().to_numpy()
+    numbers = numbers or d
+    first = place < numbers
+    dense = np.zeros((len(column), numbers))
+    dense[row[first], place[first]] = value[first]
+    if numbers == d:
+        return nearest(dense, centroids)
+    return nearest_sparse(dense, row[~first], place[~first], value[~first], centroids)
+
+
 def _matrix(column: pa.Array, d: int) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -103,10 +175,12 @@ def assign_nearest(
     cluster_col: str = "cluster",
     distance_col: str = "distance",
     squared: bool = True,
+    numbers: int = 0,
 ) -> DataFrame:
     """Add ``cluster_col`` (int) and ``distance_col`` (double) to ``df``.
 
-    ``squared`` selects squared Euclidean distance (the k-means cost) or its
+    ``features_col`` holds arrays or MLlib vectors; of sparse vectors, the
+    first ``numbers`` entries are dense (see ``nearest_vectors``). ``squared`` selects squared Euclidean distance (the k-means cost) or its
     square root. Rows whose vector holds NaN get a NaN distance; callers
     filter such rows before scoring.
     """
@@ -115,7 +189,6 @@ def assign_nearest(
         raise ValueError("need at least one centroid")
     if c.size > MAX_CENTROID_VALUES:
         raise ValueError("centroid matrix too large to ship with tasks")
-    d = c.shape[1]
     names = df.columns
     feat_pos = names.index(features_col)
     schema = T.StructType(
@@ -129,8 +202,7 @@ def assign_nearest(
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = _matrix(batch.column(feat_pos), d)
-            ids, dist = nearest(x, c)
+            ids, dist = nearest_vectors(batch.column(feat_pos), c, numbers)
             if not squared:
                 dist = np.sqrt(dist)
             arrays = [batch.column(i) for i in keep] + [pa.array(ids, pa.int32()), pa.array(dist)]
@@ -140,19 +212,51 @@ def assign_nearest(
     return df.mapInArrow(run, schema)
 
 
+def tally_models(df: DataFrame, models: list[np.ndarray], features_col: str = "features",
+                 label_col: str | None = None, numbers: int = 0) -> DataFrame:
+    """Sums over the rows nearest to each centroid of each model, in one pass over ``df``.
+
+    Columns: model (its place in ``models``), cluster, label (null without a
+    ``label_col``), rows, squared and distance (sums of the squared and plain
+    distances). Each batch is summed before the shuffle, so its size depends
+    on clusters and labels, not on rows.
+    """
+    def run(batches):
+        for batch in batches:
+            if not len(batch):
+                continue
+            labels = batch["label"].dictionary_encode()
+            code = pc.fill_null(labels.indices, len(labels.dictionary)).to_numpy()
+            names, found = pa.concat_arrays([labels.dictionary, pa.nulls(1, pa.string())]), []
+            for number, model in enumerate(models):
+                ids, squared = nearest_vectors(batch["features"], model, numbers)
+                pair, at = np.unique(ids.astype(np.int64) * len(names) + code, return_inverse=True)
+                found.append((np.full(len(pair), number), pair // len(names), pair % len(names), np.bincount(at),
+                              np.bincount(at, squared), np.bincount(at, np.sqrt(squared))))
+            model, cluster, label, rows, squared, distance = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(model, pa.int32()), pa.array(cluster, pa.int32()), names.take(pa.array(label)),
+                 pa.array(rows, pa.int64()), pa.array(squared), pa.array(distance)],
+                ["model", "cluster", "label", "rows", "squared", "distance"])
+
+    ship_package(df.sparkSession)
+    label = F.col(label_col).cast("string") if label_col else F.lit(None).cast("string")
+    sums = df.select(F.col(features_col).alias("features"), label.alias("label")).mapInArrow(
+        run, "model int, cluster int, label string, rows long, squared double, distance double")
+    return sums.groupBy("model", "cluster", "label").agg(*(F.sum(c).alias(c) for c in ("rows", "squared", "distance")))
+
+
 def distances_to_models(df: DataFrame, models: list[np.ndarray], features_col: str = "features",
                         to: str = "distances") -> DataFrame:
     """Replace ``features_col`` by ``to``: the squared distance to the nearest
     centroid of each model, in one pass over the rows."""
     keep = [c for c in df.columns if c not in (features_col, to)]
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(to, T.ArrayType(T.DoubleType()))])
-    width = models[0].shape[1]
 
     def run(batches):
         for batch in batches:
-            x = _matrix(batch.column(features_col), width)
-            found = np.stack([nearest(x, m)[1] for m in models], axis=1)
-            ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * len(models))
+            found = np.stack([nearest_vectors(batch[features_col], m)[1] for m in models], axis=1)
+            ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(models))
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep]
                                              + [pa.ListArray.from_arrays(ends, pa.array(found.ravel()))],
                                              names=[*keep, to])

@@ -11,6 +11,7 @@ categoricals:
 
 Dictionaries are computed with one shuffle over (column, value) pairs that
 are already combined map-side, so a hot value costs one row per partition.
+Their values are sorted and numbered by ranges, so no task holds a whole column.
 They are then brought to the driver: they are part of the model, and a row's
 encoded vector is as long as they are. An encoding is a single expression
 whatever the number of values, so plans stay small.
@@ -21,10 +22,13 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farpoint.operators.numbering import number_rows
+from farpoint.workspace import ArtifactStore
+
 
 def _long_form(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, value) rows for the listed string columns, nulls dropped."""
@@ -33,18 +37,21 @@ def _long_form(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull())
 
 
+def _numbered(values: DataFrame, order: list[str], descending: tuple[str, ...] = ()) -> DataFrame:
+    """``values`` with ``idx``, the place of each among those of its column."""
+    store = ArtifactStore(values.sparkSession, "category_numbers")
+    placed = number_rows(values, order, store, "values", ("column",), to="idx", descending=descending)
+    return placed.withColumn("idx", F.col("idx").cast("int")).drop("total")
+
+
 def frequency_index(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, value, count, idx): idx by count descending, then value."""
-    counts = _long_form(df, columns).groupBy("column", "value").count()
-    w = Window.partitionBy("column").orderBy(F.desc("count"), F.asc("value"))
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    return _numbered(_long_form(df, columns).groupBy("column", "value").count(), ["count", "value"], ("count",))
 
 
 def value_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, value, idx): distinct values numbered in ascending byte order."""
-    values = _long_form(df, columns).distinct()
-    w = Window.partitionBy("column").orderBy(F.asc("value"))
-    return values.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    return _numbered(_long_form(df, columns).distinct(), ["value"])
 
 
 DICTIONARY_SCHEMA = T.StructType([

@@ -16,10 +16,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,7 +56,10 @@ class KMeansFit:
     max_iter: int
     tol: float
     iterations: int
-    extra: dict = field(default_factory=dict)
+    #: Entries of a sparse vector that are numbers; the others are mostly 0.
+    numbers: int = 0
+    #: Rows nearest to each centroid, once they were counted.
+    sizes: list[int] = field(default_factory=list)
 
     @property
     def converged(self) -> bool:
@@ -67,12 +71,7 @@ class KMeansFit:
 
     def assign(self, df: DataFrame, features_col: str = "features", cluster_col: str = "cluster",
                distance_col: str = "distance", squared: bool = True) -> DataFrame:
-        if is_vector(df, features_col):
-            arr = df.withColumn("_features_array", vector_to_array(features_col))
-            out = assign_nearest(arr, self.centroids, "_features_array", cluster_col, distance_col,
-                                 squared)
-            return out.drop("_features_array")
-        return assign_nearest(df, self.centroids, features_col, cluster_col, distance_col, squared)
+        return assign_nearest(df, self.centroids, features_col, cluster_col, distance_col, squared, self.numbers)
 
 
 def is_vector(df: DataFrame, column: str) -> bool:
@@ -111,7 +110,7 @@ def prepare(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def fit_kmeans(df: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4, seed: int = 1,
-               features_col: str = "features", init_steps: int = 2) -> KMeansFit:
+               features_col: str = "features", init_steps: int = 2, numbers: int = 0) -> KMeansFit:
     """Fit Euclidean k-means on an array<double> or vector column.
 
     Every centroid is the nearest one of some row. A fit that leaves a cluster
@@ -120,6 +119,8 @@ def fit_kmeans(df: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4, see
     That changes no row's nearest centroid. A vector column of a cached DataFrame (see ``prepare_vectors``)
     is used as it is, so MLlib reads the shared cache; an array column is
     converted, and MLlib caches the converted rows for the fit's duration.
+    ``numbers`` is how many entries of a sparse vector are numbers. The fit
+    has its clusters' sizes.
     """
     if k < 2:
         raise ValueError("k-means needs k >= 2")
@@ -128,23 +129,33 @@ def fit_kmeans(df: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4, see
     else:
         vec, col = df.select(array_to_vector(F.col(features_col)).alias("features")), "features"
     for attempt in range(MAX_FITS):
-        fit = _fit_once(vec, col, k, max_iter, tol, seed + attempt, init_steps)
-        used = sorted(r[0] for r in fit.assign(vec.select(col), col).select("cluster").distinct().collect())
-        if len(used) == len(fit.centroids):
+        fit = fit_once(vec, col, k, max_iter, tol, seed + attempt, init_steps, numbers)
+        found = fit.assign(vec.select(col), col).groupBy("cluster").count().orderBy("cluster").collect()
+        if len(found) == len(fit.centroids):
             break
-    fit.centroids = fit.centroids[used]
+    fit.centroids, fit.sizes = fit.centroids[[r[0] for r in found]], [r[1] for r in found]
     return fit
 
 
-def _fit_once(vec: DataFrame, col: str, k: int, max_iter: int, tol: float, seed: int,
-              init_steps: int) -> KMeansFit:
-    model = KMeans(
-        k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol=col,
-        initMode="k-means||", initSteps=init_steps,
-    ).fit(vec)
+def fit_once(vec: DataFrame, col: str, k: int, max_iter: int, tol: float, seed: int,
+             init_steps: int = 2, numbers: int = 0) -> KMeansFit:
+    """One fit on a vector column, with all centroids it ended with, empty ones too.
+
+    Vectors of ``numbers`` and categories are wide, and scaled, so that matrix
+    products are fast and exact enough; other rows are compared one by one.
+    """
+    def fitted(solver: str):
+        return KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol=col, initMode="k-means||",
+                      initSteps=init_steps, solver=solver).fit(vec)
+
+    try:
+        model = fitted("block" if numbers else "row")
+    except Py4JJavaError:
+        # They fail where fewer distinct points than k leave centroids missing; any other error returns here.
+        model = fitted("row")
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     iterations = int(model.summary.numIter) if model.hasSummary else max_iter
-    return KMeansFit(k, centers, seed, max_iter, tol, iterations)
+    return KMeansFit(k, centers, seed, max_iter, tol, iterations, numbers)
 
 
 def prepare_vectors(df: DataFrame, array_col: str, keep: tuple[str, ...] = (),
@@ -157,18 +168,19 @@ def prepare_vectors(df: DataFrame, array_col: str, keep: tuple[str, ...] = (),
     return prepare(df.select(*keep, array_to_vector(F.col(array_col)).alias(vector_col)))
 
 
-def model_table(spark: SparkSession, fit: KMeansFit, scored: DataFrame,
-                cluster_col: str = "cluster") -> DataFrame:
-    """(cluster, size, centroid): the centroids with their assigned row counts."""
-    sizes = {r[cluster_col]: r["size"] for r in
-             scored.groupBy(cluster_col).agg(F.count(F.lit(1)).alias("size")).collect()}
-    rows = [(i, int(sizes.get(i, 0)), [float(v) for v in c]) for i, c in enumerate(fit.centroids)]
+def model_table(spark: SparkSession, fit: KMeansFit) -> DataFrame:
+    """(cluster, size, centroid): the centroids with the rows of the fit that are nearest to them."""
+    rows = [(i, size, c.tolist()) for i, (size, c) in enumerate(zip(fit.sizes, fit.centroids))]
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
 
-def empty_clusters(model: DataFrame) -> int:
-    """Clusters of a (cluster, size, centroid) table that no row is nearest to."""
-    return model.where(F.col("size") == 0).count()
+def sparse_model_table(spark: SparkSession, fit: KMeansFit) -> DataFrame:
+    """``model_table`` with the centroids as sparse vectors, for models with many category values."""
+    rows = []
+    for i, (size, c) in enumerate(zip(fit.sizes, fit.centroids)):
+        at = np.flatnonzero(c)
+        rows.append((i, size, Vectors.sparse(len(c), at.tolist(), c[at].tolist())))
+    return spark.createDataFrame(rows, T.StructType([*MODEL_SCHEMA.fields[:2], T.StructField("centroid", VectorUDT())]))
 
 
 def centroids_from_df(df: DataFrame) -> np.ndarray:

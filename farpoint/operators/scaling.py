@@ -30,18 +30,21 @@ from pyspark.sql import types as T
 
 
 def vector_moments(df: DataFrame, features_col: str = "features"):
-    """(n, means, sample deviations, population deviations) of an array column.
+    """(n, means, sample deviations, population deviations) of an array or vector column.
 
     MLlib's ``Summarizer`` folds whole vectors in one aggregate, which stays
     compact however wide the vectors are (a per-element aggregate grows with
     the width). Population deviation is the sample variance times (n-1)/n.
     """
     from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.linalg import VectorUDT
     from pyspark.ml.stat import Summarizer
 
     if not df.select(features_col).head(1):
         raise ValueError("cannot fit a scaler on no rows")
-    vec = array_to_vector(F.col(features_col))
+    vec = F.col(features_col)
+    if not isinstance(df.schema[features_col].dataType, VectorUDT):
+        vec = array_to_vector(vec)
     row = df.select(Summarizer.metrics("count", "mean", "variance").summary(vec).alias("s")).head()
     s = row["s"] if row is not None else None
     n = int(s["count"]) if s is not None else 0

@@ -6,11 +6,12 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farpoint.operators import evaluate
-from farpoint.operators.kmeans import KMeansFit, fit_kmeans
+from farpoint.operators.assign import tally_models
+from farpoint.operators.kmeans import MAX_FITS, fit_once
 from farpoint.workspace import ArtifactStore
 
 # Seed used when the caller gives none; any seed is valid for k-means, this
@@ -67,58 +68,61 @@ FIT_LOG_SCHEMA = T.StructType([
 ])
 
 
+#: What a sweep can score, from sums over (cluster, label): see ``sweep``.
+SCORES = ("cost", "distance", "entropy")
+
+
 def sweep(
     spark: SparkSession,
     prepared: DataFrame,
     plan: list[tuple[int, str, int, float]],
-    score: Callable[[KMeansFit, DataFrame], float],
+    score: str,
     store: ArtifactStore,
     seed: int = DEFAULT_SEED,
     features_col: str = "features",
+    label_col: str | None = None,
+    numbers: int = 0,
 ) -> list[dict]:
-    """Fit one model per (k, setting, max_iter, tol) and score each one.
-
-    ``prepared`` must already hold the cached feature column (preferably a
-    vector column from ``prepare_vectors``); it is shared by every fit.
-    Each fit writes its centroid table as ``centroids_k{k}_{setting}``.
-    Returns dicts with k, setting and score.
+    """Fit one model per (k, setting, max_iter, tol) and score all of them in one pass.
+
+    ``prepared`` holds a cached vector column (see ``prepare_vectors``) that
+    all fits share. The score is the mean squared distance to the nearest
+    centroid (``cost``), the mean ``distance``, or the label ``entropy`` of
+    the clusters, weighted by their sizes. Fits that leave a cluster empty are
+    repeated with the next seed, as in ``fit_kmeans``; each further pass
+    measures only those. Writes the centroids of each fit as
+    ``centroids_k{k}_{setting}``, its label counts, and ``fits``. Returns
+    dicts with k, setting and score, in the order of ``plan``.
     """
-
-    def one(k: int, setting: str, max_iter: int, tol: float) -> dict:
-        fit = fit_kmeans(prepared, k, max_iter=max_iter, tol=tol, seed=seed, features_col=features_col)
-        value = score(fit, prepared)
-        store.write(fit.centroid_df(spark), f"centroids_k{k}_{setting}")
-        return {"k": k, "setting": setting, "seed": seed, "clusters": int(fit.centroids.shape[0]),
-                "iterations": fit.iterations, "max_iter": max_iter, "tol": tol, "score": value}
-
-    tasks = [lambda a=args: one(*a) for args in plan]
-    results = run_parallel(tasks, sweep_parallelism(spark))
-    store.write_rows(results, "fits", FIT_LOG_SCHEMA)
-    return results
-
-
-def cost_score(features_col: str = "features"):
-    """Mean squared distance to the nearest centroid of the fitted model."""
-    def score(fit: KMeansFit, df: DataFrame) -> float:
-        return evaluate.mean_of(fit.assign(df.select(features_col), features_col), "distance")[1]
-    return score
-
-
-def distance_score(features_col: str = "features"):
-    """Mean Euclidean distance to the nearest centroid of the fitted model."""
-    def score(fit: KMeansFit, df: DataFrame) -> float:
-        scored = fit.assign(df.select(features_col), features_col, squared=False)
-        return evaluate.mean_of(scored, "distance")[1]
-    return score
-
-
-def entropy_score(features_col: str = "features", label_col: str = "label"):
-    """Size-weighted label entropy of the clusters of the fitted model."""
-    def score(fit: KMeansFit, df: DataFrame) -> float:
-        scored = fit.assign(df.select(features_col, label_col), features_col)
-        row = evaluate.weighted_entropy(evaluate.contingency(scored, "cluster", label_col)).head()
-        return float(row["entropy"]) if row["entropy"] is not None else 0.0
-    return score
+    if score not in SCORES:
+        raise ValueError(f"score must be one of {', '.join(SCORES)}")
+    results: dict[int, dict] = {}
+    for attempt in range(MAX_FITS):
+        waiting = [i for i in range(len(plan)) if i not in results]
+        if not waiting:
+            break
+        fits = run_parallel([lambda i=i: fit_once(prepared, features_col, plan[i][0], *plan[i][2:], seed + attempt,
+                                                numbers=numbers)
+                             for i in waiting], sweep_parallelism(spark))
+        tally = store.write(tally_models(prepared, [f.centroids for f in fits], features_col, label_col, numbers),
+                            f"tally_{attempt}")
+        # One row for each cluster of each model.
+        share = F.col("rows") / F.sum("rows").over(Window.partitionBy("model", "cluster"))
+        clusters = tally.withColumn("spread", -F.col("rows") * F.log(share)).groupBy("model", "cluster").agg(
+            *(F.sum(c).alias(c) for c in ("rows", "squared", "distance", "spread"))).orderBy("model", "cluster").collect()
+        for number, (i, fit) in enumerate(zip(waiting, fits)):
+            own = [r for r in clusters if r["model"] == number]
+            if len(own) < len(fit.centroids) and attempt < MAX_FITS - 1:
+                continue
+            fit.centroids, fit.sizes = fit.centroids[[r["cluster"] for r in own]], [r["rows"] for r in own]
+            total = sum(r[{"cost": "squared", "distance": "distance", "entropy": "spread"}[score]] for r in own)
+            k, setting, max_iter, tol = plan[i]
+            store.write(fit.centroid_df(spark), f"centroids_k{k}_{setting}")
+            results[i] = {"k": k, "setting": setting, "seed": fit.seed, "clusters": len(own), "iterations": fit.iterations,
+                          "max_iter": max_iter, "tol": tol, "score": max(total / sum(fit.sizes), 0.0)}
+    found = [results[i] for i in range(len(plan))]
+    store.write_rows(found, "fits", FIT_LOG_SCHEMA)
+    return found
 
 
 def k_range(start: int, stop: int, step: int) -> list[int]:

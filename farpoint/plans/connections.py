@@ -35,7 +35,6 @@ from farpoint.operators.encoding import CategoryEncoder, frequency_index
 from farpoint.operators.kmeans import (
     DEFAULT,
     TUNED,
-    empty_clusters,
     fit_kmeans,
     model_table,
     prepare,
@@ -43,12 +42,11 @@ from farpoint.operators.kmeans import (
 )
 from farpoint.operators.sampling import bernoulli_sample, project, projection_matrix
 from farpoint.operators.scaling import UnitStdScaler, ZScoreScaler
+from farpoint.operators.sparse import SparseFeatures
 from farpoint.plans.common import (
     DEFAULT_SEED,
     SWEEP_COST_SCHEMA,
     SWEEP_ENTROPY_SCHEMA,
-    cost_score,
-    entropy_score,
     k_range,
     persist,
     run_parallel,
@@ -180,6 +178,13 @@ def mixed_features(kept: DataFrame) -> tuple[DataFrame, CategoryEncoder, UnitStd
     return scaler.transform(unscaled), enc, scaler
 
 
+def mixed_vectors(kept: DataFrame, keep: list[str]) -> tuple[DataFrame, CategoryEncoder, UnitStdScaler]:
+    """``keep`` and ``vec``: the features of ``mixed_features`` as sparse vectors, for fitting and scoring."""
+    layout = SparseFeatures(NUMERIC_COLUMNS, mixed_encoder(kept))
+    scaler = UnitStdScaler.fit(layout.vectors(kept, []), layout.names, "vec")
+    return layout.vectors(kept, keep, scaler.stds), layout.encoder, scaler
+
+
 def mixed_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """conn_id and the scaled mixed feature vector."""
     kept = connection_rows(spark, data_dir, require_categories=True)
@@ -371,7 +376,7 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str, k: int = 100, re
     store.write_rows([{"seed": r["seed"], "cost": r["cost"], "clusters": int(r["fit"].centroids.shape[0]),
                        "iterations": r["fit"].iterations} for r in results], "starts", schema)
     best = min(results, key=lambda r: r["cost"])["fit"]
-    out = store.write(model_table(spark, best, best.assign(prepared, "vec")), "model")
+    out = store.write(model_table(spark, best), "model")
     prepared.unpersist()
     return out
 
@@ -380,15 +385,14 @@ def kmeans_mixed_fit(spark: SparkSession, data_dir: str, k: int = 180, seed: int
                      root: str | None = None) -> DataFrame:
     """The mixed detector's model: drop-last one-hot plus numerics, scaled, k=180."""
     store = ArtifactStore(spark, "kmeans_mixed_fit", root)
-    kept = prepare(mixed_input(connection_rows(spark, data_dir, require_categories=True)))
-    scaled, enc, scaler = mixed_features(kept)
+    vectors, enc, scaler = mixed_vectors(connection_rows(spark, data_dir, require_categories=True), [])
     store.write(enc.to_df(spark), "category_indexes")
     store.write(scaler.to_df(spark), "scale_factors")
-    prepared = scaled.select("scaled")
+    prepared = prepare(vectors)
     fit = fit_kmeans(prepared, k, max_iter=TUNED["max_iter"], tol=TUNED["tol"], seed=seed,
-                     features_col="scaled")
-    out = store.write(model_table(spark, fit, fit.assign(prepared, "scaled")), "model")
-    kept.unpersist()
+                     features_col="vec", numbers=len(NUMERIC_COLUMNS))
+    out = store.write(model_table(spark, fit), "model")
+    prepared.unpersist()
     return out
 
 
@@ -415,13 +419,12 @@ def cluster_projection_3d(spark: SparkSession, data_dir: str, k: int = 100, frac
 
 def _network_sweep(spark, data_dir, job, ks, settings, features, seed, root, kind, report_k=None):
     store = ArtifactStore(spark, job, root)
-    kept = None
+    numbers = 0
     if features == "mixed":
-        kept = prepare(mixed_input(connection_rows(spark, data_dir, require_categories=True)))
-        data, enc, scaler = mixed_features(kept)
+        data, enc, scaler = mixed_vectors(connection_rows(spark, data_dir, require_categories=True), ["label_key"])
         store.write(enc.to_df(spark), "category_indexes")
         store.write(scaler.to_df(spark), "scale_factors")
-        col = "scaled"
+        prepared, numbers = prepare(data.withColumnRenamed("label_key", "label")), len(NUMERIC_COLUMNS)
     else:
         data = connection_rows(spark, data_dir)
         col = "features"
@@ -430,20 +433,17 @@ def _network_sweep(spark, data_dir, job, ks, settings, features, seed, root, kin
             store.write(scaler.to_df(spark), "scale_factors")
             data = scaler.transform(data)
             col = "scaled"
-    prepared = prepare_vectors(data.withColumnRenamed("label_key", "label_key_"), col, ("label_key_",))
-    prepared = prepared.withColumnRenamed("label_key_", "label")
+        prepared = prepare_vectors(data.drop("label").withColumnRenamed("label_key", "label"), col, ("label",))
     plan = [(k, name, s["max_iter"], s["tol"]) for k in ks for name, s in settings]
-    score = cost_score("vec") if kind == "cost" else entropy_score("vec", "label")
-    results = sweep(spark, prepared, plan, score, store, seed=seed, features_col="vec")
+    results = sweep(spark, prepared, plan, kind, store, seed=seed, features_col="vec", label_col="label",
+                    numbers=numbers)
     if report_k:
         refit = fit_kmeans(prepared, report_k, max_iter=TUNED["max_iter"], tol=TUNED["tol"],
-                           seed=seed + 1, features_col="vec")
+                           seed=seed + 1, features_col="vec", numbers=numbers)
         store.write(refit.centroid_df(spark), f"centroids_refit_k{report_k}")
         store.write(evaluate.contingency(refit.assign(prepared, "vec"), "cluster", "label"),
                     f"cluster_label_counts_k{report_k}")
     prepared.unpersist()
-    if kept is not None:
-        kept.unpersist()
     if kind == "cost":
         rows = [{"k": r["k"], "setting": r["setting"], "cost": r["score"]} for r in results]
         return store.write_rows(rows, "costs", SWEEP_COST_SCHEMA)
@@ -496,26 +496,24 @@ def detect_mixed(spark: SparkSession, kept: DataFrame, store: ArtifactStore, k:
 
     Writes category_indexes, scale_factors, centroids and flagged.
     """
-    kept = prepare(mixed_input(kept, key_cols))
-    scaled, enc, scaler = mixed_features(kept)
+    vectors, enc, scaler = mixed_vectors(kept, [*key_cols, "label", "label_key"])
     store.write(enc.to_df(spark), "category_indexes")
     store.write(scaler.to_df(spark), "scale_factors")
-    prepared = scaled.select(*key_cols, "label", "label_key", "scaled")
+    prepared = prepare(vectors)
     fit = fit_kmeans(prepared, k, max_iter=TUNED["max_iter"], tol=TUNED["tol"], seed=seed,
-                     features_col="scaled")
-    scored = persist(fit.assign(prepared, "scaled").drop("scaled"))
+                     features_col="vec", numbers=len(NUMERIC_COLUMNS))
+    scored = persist(fit.assign(prepared, "vec").drop("vec"))
     threshold = outliers.distance_threshold(scored, top_n)
-    store.write(model_table(spark, fit, scored), "centroids")
+    store.write(model_table(spark, fit), "centroids")
     flagged = store.write(outliers.flag(scored, threshold), "flagged")
     count = flagged.count()
     store.write_rows([{"rows": scaler.n, "flagged": count, "threshold": threshold,
                        "inclusive": True, "top_n": top_n}], "summary", outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
                       "converged": fit.converged,
-                      "empty_clusters": empty_clusters(store.read("centroids")),
                       "seed": seed, "top_n": top_n,
                       "threshold": threshold, "flagged": count}, "run")
-    kept.unpersist()
+    prepared.unpersist()
     return MixedDetection(scored.withColumn("flagged", F.col("distance") >= F.lit(threshold)),
                           threshold, store)
 

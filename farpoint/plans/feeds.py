@@ -10,15 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.functions.expressions import double_array, plain_decimal
+from farpoint.functions.expressions import (
+    double_array,
+    is_blank,
+    parse_double,
+    parse_int,
+    plain_decimal,
+    strip_trailing_cr,
+)
 from farpoint.plans.common import DEFAULT_SEED
 from farpoint.plans.connections import detect_mixed, kept_connections
 from farpoint.plans.sales import detect_scaled
-from farpoint.sources.connection_text import quarantined_connections, typed_connections
+from farpoint.sources.connection_text import connection_outcomes, quarantined_connections, typed_connections
 from farpoint.sources.sales_text import (
     SALES_TEXT_FIELDS,
     classify_sales_lines,
+    line_fields,
     quarantined_sales,
+    sales_outcomes,
     typed_sales,
 )
 from farpoint.sources.tables import CONNECTION_FIELDS, SALES_FEATURES, read_table
@@ -58,27 +67,38 @@ def sales_feed_outlier_detection(spark: SparkSession, data_dir: str, k: int = 24
     """Raw sales feed to flagged lines: load, quarantine, scale, fit, flag."""
     store = ArtifactStore(spark, "sales_feed_outlier_detection", root)
     classified = classify_sales_lines(read_table(spark, data_dir, "txn_text", spread=True))
-    store.write(quarantined_sales(classified), "quarantine")
-    typed = store.write(typed_sales(classified), "sales")
-    kept = typed.withColumn("features", double_array(SALES_FEATURES))
+    lines = store.write(sales_outcomes(classified), "lines", by=("status",))
+    kept = typed_sales(lines).withColumn("features", double_array(SALES_FEATURES))
     result = detect_scaled(spark, kept, store, k=k, seed=seed)
     result.scored.unpersist()
     return result.flagged.select("line_id", *SALES_TEXT_FIELDS, "cluster", "distance")
 
 
-def sales_file_outlier_detection(spark: SparkSession, folder: str, k: int = 240, seed: int = DEFAULT_SEED,
-                                 root: str | None = None) -> DataFrame:
+def deliver_sales_files(spark: SparkSession, data_dir: str, store: ArtifactStore) -> str:
+    """Write the raw feed as delimited files, one folder ``file_name=<name>`` each; returns the folder above.
+
+    A large file has several parts, which follow one another in line order.
+    """
+    lines = read_table(spark, data_dir, "txn_text").repartitionByRange("file_name", "line_no")
+    folder = store.table_path("delivered")
+    (lines.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.partitionBy("file_name").option("lineSep", "\n").text(folder))
+    return folder
+
+
+def read_sales_files(spark: SparkSession, folder: str) -> DataFrame:
+    """file_name and line of every line delivered below ``folder``."""
+    return spark.read.schema("line string, file_name string").option("lineSep", "\n").text(folder)
+
+
+def detect_in_sales_files(spark: SparkSession, folder: str, store: ArtifactStore, k: int = 240,
+                          seed: int = DEFAULT_SEED) -> DataFrame:
     """Delivered files of sales lines to flagged lines, with the file each came from.
 
-    ``folder`` holds a subfolder ``file_name=<name>`` for each delivered file.
     The flagged lines are also written as comma-separated text.
     """
-    store = ArtifactStore(spark, "sales_file_outlier_detection", root)
-    files = (spark.read.schema("line string, file_name string").option("lineSep", "\n").text(folder))
-    classified = classify_sales_lines(files)
-    store.write(classified.where("status not in ('valid', 'header')")
-                .select("file_name", "line", F.col("status").alias("reason")), "quarantine")
-    typed = store.write(classified.where("status = 'valid'").select("file_name", *SALES_TEXT_FIELDS), "sales")
+    lines = store.write(sales_outcomes(classify_sales_lines(read_sales_files(spark, folder))), "lines", by=("status",))
+    typed = lines.where("status = 'valid'").select("file_name", *SALES_TEXT_FIELDS)
     result = detect_scaled(spark, typed.withColumn("features", double_array(SALES_FEATURES)), store, k=k, seed=seed)
     result.scored.unpersist()
     fields = [plain_decimal(F.col(c)) if c == "trans_amt" else F.col(c).cast("string") for c in SALES_TEXT_FIELDS]
@@ -86,14 +106,64 @@ def sales_file_outlier_detection(spark: SparkSession, folder: str, k: int = 240,
     return result.flagged.select("file_name", *SALES_TEXT_FIELDS, "cluster", "distance")
 
 
+def sales_file_outlier_detection(spark: SparkSession, data_dir: str, k: int = 240, seed: int = DEFAULT_SEED,
+                                 root: str | None = None) -> DataFrame:
+    """Deliver the raw feed as files, then run the sales detector from those files alone."""
+    store = ArtifactStore(spark, "sales_file_outlier_detection", root)
+    return detect_in_sales_files(spark, deliver_sales_files(spark, data_dir, store), store, k, seed)
+
+
+def file_type_report(files: DataFrame) -> DataFrame:
+    """Per file and field position: which type the values have, and how many won't load.
+
+    Lines, missing and empty count the file's lines without headers and
+    blank lines. The type is the first of int, bigint, double and string that
+    fits all values; misfits do not fit the column that belongs there.
+    """
+    text = strip_trailing_cr("line")
+    fields = line_fields(text)
+    counted = files.select("file_name", fields.alias("fields"), is_blank(text).alias("blank")).where(
+        ~F.col("blank") & (F.lower(F.col("fields")[0]) != "wk_id"))
+    value, filled = F.col("value"), F.col("value") != ""
+    fits = {"int": parse_int(value, "int").isNotNull(), "bigint": parse_int(value, "bigint").isNotNull(),
+            "double": parse_double(value).isNotNull()}
+    per_field = counted.select("file_name", F.posexplode("fields").alias("at", "value")).groupBy("file_name", "at").agg(
+        F.count("*").alias("present"), F.count_if(~filled).alias("empty"),
+        *(F.count_if(filled & fit).alias(kind) for kind, fit in fits.items()))
+    sizes = counted.groupBy("file_name").agg(F.count("*").alias("lines"))
+    values = F.col("present") - F.col("empty")
+    kind = F.when(values == 0, F.lit(None))
+    for name in fits:
+        kind = kind.when(F.col(name) == values, name)
+    names = F.array(*map(F.lit, SALES_TEXT_FIELDS))
+    expected = F.when(F.col("name") == "trans_amt", F.col("double")).otherwise(F.col("int"))
+    return (per_field.join(sizes, "file_name").withColumn("name", F.get(names, F.col("at")))
+            .select("file_name", (F.col("at") + 1).alias("position"), "name", "lines",
+                    (F.col("lines") - F.col("present")).alias("missing"), "empty", kind.otherwise("string").alias("type"),
+                    F.when(F.col("name").isNotNull(), values - expected).alias("misfits")))
+
+
+def sales_file_type_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Deliver the raw feed as files, load them, and report the types that each file's columns have.
+
+    Writes ``lines`` (every delivered line with its status: typed columns, or
+    the text of a line that does not load), ``accounts`` (lines per file and
+    status) and ``types``.
+    """
+    store = ArtifactStore(spark, "sales_file_type_report", root)
+    files = read_sales_files(spark, deliver_sales_files(spark, data_dir, store))
+    lines = store.write(sales_outcomes(classify_sales_lines(files)), "lines", by=("status",))
+    store.write(lines.groupBy("file_name", "status").agg(F.count("*").alias("lines")), "accounts")
+    return store.write(file_type_report(files), "types")
+
+
 def connection_feed_outlier_detection(spark: SparkSession, data_dir: str, k: int = 180,
                                       seed: int = DEFAULT_SEED, root: str | None = None) -> DataFrame:
     """Raw connection lines to flagged records: type, quarantine, encode, fit, flag."""
     store = ArtifactStore(spark, "connection_feed_outlier_detection", root)
     lines = read_table(spark, data_dir, "conn_lines", spread=True)
-    store.write(quarantined_connections(lines), "quarantine")
-    typed = store.write(typed_connections(lines), "connections")
-    kept = kept_connections(typed, require_categories=True)
+    outcomes = store.write(connection_outcomes(lines), "lines", by=("status",))
+    kept = kept_connections(outcomes.where("status = 'valid'"), require_categories=True)
     result = detect_mixed(spark, kept, store, k=k, seed=seed, key_cols=("line_id",))
     result.scored.unpersist()
     return store.read("flagged").select("line_id", "label", "cluster", F.col("distance"))

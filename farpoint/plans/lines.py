@@ -18,7 +18,6 @@ from farpoint.operators import outliers
 from farpoint.operators.encoding import CategoryEncoder, value_dictionary
 from farpoint.operators.kmeans import (
     DEFAULT,
-    empty_clusters,
     fit_kmeans,
     model_table,
     prepare,
@@ -30,8 +29,6 @@ from farpoint.plans.common import (
     DEFAULT_SEED,
     SWEEP_DISTANCE_SCHEMA,
     SWEEP_ENTROPY_SCHEMA,
-    distance_score,
-    entropy_score,
     k_range,
     persist,
     sweep,
@@ -124,7 +121,7 @@ def kmeans_zscore_fit(spark: SparkSession, data_dir: str, k: int = 150, seed: in
     prepared = scaled.select("scaled")
     fit = fit_kmeans(prepared, k, max_iter=TIGHT["max_iter"], tol=TIGHT["tol"], seed=seed,
                      features_col="scaled")
-    out = store.write(model_table(spark, fit, fit.assign(prepared, "scaled")), "model")
+    out = store.write(model_table(spark, fit), "model")
     rows.unpersist()
     return out
 
@@ -140,7 +137,7 @@ def raw_line_outlier_detection(spark: SparkSession, data_dir: str, k: int = 150,
                      features_col="scaled")
     scored = persist(fit.assign(prepared, "scaled", squared=False).drop("scaled"))
     threshold = outliers.distance_threshold(scored, top_n)
-    store.write(model_table(spark, fit, scored), "centroids")
+    store.write(model_table(spark, fit), "centroids")
     flagged = store.write(outliers.flag(scored, threshold, inclusive=False), "flagged")
     store.write_text(flagged.select("line"), "flagged_lines")
     count = flagged.count()
@@ -148,7 +145,6 @@ def raw_line_outlier_detection(spark: SparkSession, data_dir: str, k: int = 150,
                        "inclusive": False, "top_n": top_n}], "summary", outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
                       "converged": fit.converged,
-                      "empty_clusters": empty_clusters(store.read("centroids")),
                       "seed": seed, "top_n": top_n,
                       "threshold": threshold, "flagged": count}, "run")
     rows.unpersist()
@@ -185,8 +181,7 @@ def _line_sweep(spark, data_dir, job, plan_ks, scaling, seed, root, kind):
     if rows is not None:
         prepared.count()
         rows.unpersist()
-    score = distance_score("vec") if kind == "distance" else entropy_score("vec", "label")
-    results = sweep(spark, prepared, plan_ks, score, store, seed=seed, features_col="vec")
+    results = sweep(spark, prepared, plan_ks, kind, store, seed=seed, features_col="vec", label_col="label")
     prepared.unpersist()
     if kind == "distance":
         rows = [{"k": r["k"], "setting": r["setting"], "distance": r["score"]} for r in results]

@@ -21,7 +21,6 @@ from farpoint.operators.kmeans import (
     DEFAULT,
     TUNED,
     KMeansFit,
-    empty_clusters,
     fit_kmeans,
     model_table,
     prepare,
@@ -32,8 +31,6 @@ from farpoint.plans.common import (
     DEFAULT_SEED,
     SWEEP_COST_SCHEMA,
     SWEEP_ENTROPY_SCHEMA,
-    cost_score,
-    entropy_score,
     k_range,
     persist,
     run_parallel,
@@ -66,6 +63,15 @@ def sales_rows(spark: SparkSession, data_dir: str, dedupe: bool = False) -> Data
     return kept_sales(read_table(spark, data_dir, "txn_lines"), dedupe)
 
 
+def written_sales(spark: SparkSession, data_dir: str, store: ArtifactStore) -> DataFrame:
+    """The rows of ``sales_rows`` with repeats counted once, written to ``store`` and read back.
+
+    A job that reads its rows several times thus removes their repeats once.
+    """
+    kept = store.write(sales_rows(spark, data_dir, dedupe=True).drop("features"), "kept")
+    return kept.withColumn("features", double_array(SALES_FEATURES))
+
+
 @dataclass
 class ScaledDetection:
     """A fitted scaled detector and the rows it scored."""
@@ -94,17 +100,17 @@ def detect_scaled(
 ) -> ScaledDetection:
     """Scale, fit, score and flag: the sales detector on prepared rows.
 
-    ``kept`` has a ``features`` array. Writes ``{prefix}scale_factors``,
+    ``kept`` has a ``features`` array and is read twice; only the scaled
+    vectors and the other columns are cached, and MLlib shares them. Writes ``{prefix}scale_factors``,
     ``{prefix}centroids`` (cluster, size, centroid) and ``{prefix}flagged``.
     """
-    kept = prepare(kept)
     scaler = UnitStdScaler.fit(kept, names)
     store.write(scaler.to_df(spark), f"{prefix}scale_factors")
-    prepared = scaler.transform(kept).drop("features")
-    fit = fit_kmeans(prepared, k, max_iter=max_iter, tol=tol, seed=seed, features_col="scaled")
-    scored = persist(fit.assign(prepared, "scaled").drop("scaled"))
+    prepared = prepare_vectors(scaler.transform(kept), "scaled", tuple(c for c in kept.columns if c != "features"))
+    fit = fit_kmeans(prepared, k, max_iter=max_iter, tol=tol, seed=seed, features_col="vec")
+    scored = persist(fit.assign(prepared, "vec").drop("vec"))
     threshold = outliers.distance_threshold(scored, top_n)
-    store.write(model_table(spark, fit, scored), f"{prefix}centroids")
+    store.write(model_table(spark, fit), f"{prefix}centroids")
     flagged = store.write(outliers.flag(scored, threshold, inclusive=inclusive),
                           f"{prefix}flagged")
     count = flagged.count()
@@ -113,11 +119,10 @@ def detect_scaled(
                      outliers.SUMMARY_SCHEMA)
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
                       "converged": fit.converged,
-                      "empty_clusters": empty_clusters(store.read(f"{prefix}centroids")),
                       "max_iter": max_iter, "tol": tol, "seed": seed, "top_n": top_n,
                       "threshold": threshold, "inclusive": inclusive, "flagged": count},
                      f"{prefix}run")
-    kept.unpersist()
+    prepared.unpersist()
     return ScaledDetection(scaler, fit, scored, threshold, flagged, count, store)
 
 
@@ -130,7 +135,7 @@ def numeric_outlier_detection(spark: SparkSession, data_dir: str, k: int = 240,
     Output: the input columns, cluster and squared distance.
     """
     store = ArtifactStore(spark, "numeric_outlier_detection", root)
-    kept = sales_rows(spark, data_dir, dedupe=True)
+    kept = written_sales(spark, data_dir, store)
     result = detect_scaled(spark, kept, store, k=k, seed=seed, top_n=top_n)
     result.scored.unpersist()
     return result.flagged.select(*OUTPUT_COLUMNS)
@@ -142,18 +147,18 @@ def detector_hit_tally(spark: SparkSession, data_dir: str, ks: list[int] | None
     """Per k: flagged lines, known outliers (label 0) among them, precision, recall."""
     store = ArtifactStore(spark, "detector_hit_tally", root)
     ks = ks or HIT_TALLY_KS
-    kept = prepare(sales_rows(spark, data_dir, dedupe=True).select("label", "features"))
+    kept = written_sales(spark, data_dir, store).select("label", "features")
     scaler = UnitStdScaler.fit(kept, SALES_FEATURES)
     store.write(scaler.to_df(spark), "scale_factors")
-    prepared = scaler.transform(kept).select("label", "scaled")
+    prepared = prepare_vectors(scaler.transform(kept), "scaled", ("label",))
     known = prepared.where(F.col("label") == 0).count()
 
     def one(k: int) -> dict:
         fit = fit_kmeans(prepared, k, max_iter=TUNED["max_iter"], tol=TUNED["tol"], seed=seed,
-                         features_col="scaled")
-        scored = persist(fit.assign(prepared, "scaled"))
+                         features_col="vec")
+        scored = persist(fit.assign(prepared, "vec").drop("vec"))
         threshold = outliers.distance_threshold(scored, top_n)
-        store.write(model_table(spark, fit, scored), f"centroids_k{k}")
+        store.write(model_table(spark, fit), f"centroids_k{k}")
         row = outliers.flag(scored, threshold).agg(
             F.count(F.lit(1)).alias("flagged"),
             F.count(F.when(F.col("label") == 0, 1)).alias("hits"),
@@ -171,7 +176,7 @@ def detector_hit_tally(spark: SparkSession, data_dir: str, ks: list[int] | None
         T.StructField("precision", T.DoubleType()), T.StructField("recall", T.DoubleType()),
     ])
     out = store.write_rows(rows, "tally", schema)
-    kept.unpersist()
+    prepared.unpersist()
     return out
 
 
@@ -183,7 +188,7 @@ def centroid_original_units(spark: SparkSession, data_dir: str, k: int = 240,
     distance is 0, so the threshold test never flags it.
     """
     store = ArtifactStore(spark, "centroid_original_units", root)
-    kept = sales_rows(spark, data_dir, dedupe=True)
+    kept = written_sales(spark, data_dir, store)
     result = detect_scaled(spark, kept, store, k=k, seed=seed)
     model = store.read("centroids").collect()
     rows = []
@@ -215,7 +220,7 @@ def sales_detector_scoring(spark: SparkSession, data_dir: str, k: int = 240,
     unchanged. Output: txn_id, trans_dt, cluster, distance, is_outlier.
     """
     store = ArtifactStore(spark, "sales_detector_scoring", root)
-    kept = sales_rows(spark, data_dir, dedupe=True)
+    kept = written_sales(spark, data_dir, store)
     fitting = kept.where(F.col("trans_dt") < F.lit(cutoff))
     result = detect_scaled(spark, fitting, store, k=k, seed=seed, top_n=top_n)
     result.scored.unpersist()
@@ -234,7 +239,7 @@ def flagged_shop_summary(spark: SparkSession, data_dir: str, k: int = 240, seed:
     partition: the counts are combined map-side before the shuffle.
     """
     store = ArtifactStore(spark, "flagged_shop_summary", root)
-    result = detect_scaled(spark, sales_rows(spark, data_dir, dedupe=True), store, k=k, seed=seed)
+    result = detect_scaled(spark, written_sales(spark, data_dir, store), store, k=k, seed=seed)
     flagged = F.col("distance") >= F.lit(result.threshold)
     per_shop = (result.scored.groupBy("shop_cd")
                 .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(flagged, 1)).alias("flagged"))
@@ -254,10 +259,9 @@ def _fit_model(spark: SparkSession, data_dir: str, job: str, k: int, max_iter: i
         store.write(scaler.to_df(spark), "scale_factors")
         prepared, col = scaler.transform(kept).select("scaled"), "scaled"
     fit = fit_kmeans(prepared, k, max_iter=max_iter, tol=tol, seed=seed, features_col=col)
-    scored = fit.assign(prepared, col)
-    out = store.write(model_table(spark, fit, scored), "model")
+    out = store.write(model_table(spark, fit), "model")
     store.write_json({"k": k, "clusters": int(fit.centroids.shape[0]), "iterations": fit.iterations,
-                      "converged": fit.converged, "empty_clusters": empty_clusters(out),
+                      "converged": fit.converged,
                       "max_iter": max_iter, "tol": tol, "seed": seed},
                      "run")
     kept.unpersist()
@@ -356,8 +360,7 @@ def _sales_sweep(spark, data_dir, job, ks, settings, scaled, seed, root, score_k
         kept, col = scaler.transform(kept), "scaled"
     prepared = prepare_vectors(kept, col, ("label",))
     plan = [(k, name, s["max_iter"], s["tol"]) for k in ks for name, s in settings]
-    score = cost_score("vec") if score_kind == "cost" else entropy_score("vec", "label")
-    results = sweep(spark, prepared, plan, score, store, seed=seed, features_col="vec")
+    results = sweep(spark, prepared, plan, score_kind, store, seed=seed, features_col="vec", label_col="label")
     return store, prepared, results
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from farpoint.functions.expressions import double_array
 from farpoint.operators import outliers
 from farpoint.operators.assign import distances_to_models
-from farpoint.operators.kmeans import TUNED, fit_kmeans, prepare
+from farpoint.operators.kmeans import TUNED, fit_kmeans, prepare_vectors
 from farpoint.operators.scaling import UnitStdScaler
 from farpoint.plans.common import DEFAULT_SEED, persist, run_parallel, sweep_parallelism
-from farpoint.plans.sales import OUTPUT_COLUMNS, SALES_COLUMNS, detect_scaled, sales_rows
+from farpoint.plans.sales import OUTPUT_COLUMNS, SALES_COLUMNS, detect_scaled, written_sales
 from farpoint.sources.tables import SALES_FEATURES
 from farpoint.workspace import ArtifactStore
 
@@ -29,7 +29,7 @@ def flagged_line_reasons(spark: SparkSession, data_dir: str, k: int = 240, seed:
     line that lies on its centroid.
     """
     store = ArtifactStore(spark, "flagged_line_reasons", root)
-    result = detect_scaled(spark, sales_rows(spark, data_dir, dedupe=True), store, k=k, seed=seed)
+    result = detect_scaled(spark, written_sales(spark, data_dir, store), store, k=k, seed=seed)
     result.scored.unpersist()
     flagged = result.scaler.transform(result.flagged.withColumn("features", double_array(SALES_FEATURES)))
     units = F.array(*[F.lit(float(s or 0.0)) for s in result.scaler.stds])
@@ -52,7 +52,7 @@ def sales_detector_drift(spark: SparkSession, data_dir: str, k: int = 240, seed:
     lines) or ``flag_rate`` says that it is time to fit again.
     """
     store = ArtifactStore(spark, "sales_detector_drift", root)
-    kept = sales_rows(spark, data_dir, dedupe=True).withColumn("month", F.expr("trans_dt div 100").cast("int"))
+    kept = written_sales(spark, data_dir, store).withColumn("month", F.expr("trans_dt div 100").cast("int"))
     result = detect_scaled(spark, kept.where(F.col("month") < start), store, k=k, seed=seed)
     result.scored.unpersist()
     scored = result.fit.assign(result.scaler.transform(kept).select("month", "scaled"), "scaled")
@@ -78,19 +78,19 @@ def consensus_outlier_detection(spark: SparkSession, data_dir: str, k: int = 240
     are scaled and cached once, and one pass measures them against all models.
     """
     store = ArtifactStore(spark, "consensus_outlier_detection", root)
-    kept = prepare(sales_rows(spark, data_dir, dedupe=True))
+    kept = written_sales(spark, data_dir, store)
     scaler = UnitStdScaler.fit(kept, SALES_FEATURES)
     store.write(scaler.to_df(spark), "scale_factors")
-    scaled = scaler.transform(kept)
+    scaled = prepare_vectors(scaler.transform(kept), "scaled", tuple(SALES_COLUMNS))
 
     def fit(run: int):
         found = fit_kmeans(scaled, k, max_iter=TUNED["max_iter"], tol=TUNED["tol"], seed=seed + 1000 * run,
-                           features_col="scaled")
+                           features_col="vec")
         store.write(found.centroid_df(spark), f"centroids_run{run}")
         return found
 
     fits = run_parallel([lambda run=run: fit(run) for run in range(runs)], sweep_parallelism(spark))
-    scored = persist(distances_to_models(scaled.select(*SALES_COLUMNS, "scaled"), [f.centroids for f in fits], "scaled"))
+    scored = persist(distances_to_models(scaled, [f.centroids for f in fits], "vec"))
     each = [F.col("distances")[run] for run in range(runs)]
     limits = [outliers.distance_threshold(scored.select(d.alias("distance")), top_n) for d in each]
     counts = scored.agg(*[F.count_if(d >= limit) for d, limit in zip(each, limits)]).first()
@@ -100,5 +100,5 @@ def consensus_outlier_detection(spark: SparkSession, data_dir: str, k: int = 240
     out = store.write(scored.select(*SALES_COLUMNS, flags.alias("runs_flagged"),
                                     F.array_max("distances").alias("max_distance")).where("runs_flagged > 0"), "flagged")
     scored.unpersist()
-    kept.unpersist()
+    scaled.unpersist()
     return out

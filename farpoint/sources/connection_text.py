@@ -115,6 +115,14 @@ def typed_connections(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
                      *[values[i].alias(name) for i, (name, _) in enumerate(CONNECTION_FIELDS)])
 
 
+def connection_outcomes(lines: DataFrame) -> DataFrame:
+    """Every line once, with its field count and status; the 42 typed columns are null unless it is valid."""
+    df, valid = typed_status(split_lines(lines)), F.col("status") == "valid"
+    values = _typed_values()
+    return df.select("line_id", "src_file", *(F.when(valid, values[i]).alias(name)
+                                              for i, (name, _) in enumerate(CONNECTION_FIELDS)), "field_count", "status")
+
+
 def quarantined_connections(lines: DataFrame) -> DataFrame:
     """Invalid lines with their field count and reason (typed rule)."""
     df = typed_status(split_lines(lines)).where(F.col("status") != "valid")

@@ -35,7 +35,8 @@ TYPED_COLUMNS = ["line_id", "file_name", "line_no"] + SALES_TEXT_FIELDS
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
 
 
-def _fields(text: Column) -> Column:
+def line_fields(text: Column) -> Column:
+    """The trimmed fields of a line, cut at ``;`` if it has one, else at ``,``."""
     parts = F.when(F.instr(text, ";") > 0, F.split(text, ";", -1)).otherwise(F.split(text, ",", -1))
     return F.transform(parts, lambda p: F.trim(p))
 
@@ -55,7 +56,7 @@ def classify_sales_lines(lines: DataFrame) -> DataFrame:
     the status refer to the split line once.
     """
     text = strip_trailing_cr("line")
-    df = lines.withColumn("_fields", _fields(text)).withColumn("_blank", is_blank(text))
+    df = lines.withColumn("_fields", line_fields(text)).withColumn("_blank", is_blank(text))
     f = F.col("_fields")
     all_ok = F.size(F.filter(f, lambda x, i: ~_field_ok(x, i))) == F.lit(0)
     header = F.lower(F.try_element_at(f, F.lit(1))) == F.lit("wk_id")
@@ -75,6 +76,15 @@ def classify_sales_lines(lines: DataFrame) -> DataFrame:
     return df.drop("_fields", "_blank")
 
 
+def sales_outcomes(classified: DataFrame) -> DataFrame:
+    """Every line once, with its status: typed fields if valid, else the line itself.
+
+    Written parted by status, this is the typed table and the quarantine in one pass.
+    """
+    keys = [c for c in TYPED_COLUMNS if c in classified.columns]
+    return classified.select(*keys, F.when(F.col("status") != "valid", F.col("line")).alias("line"), "status")
+
+
 def typed_sales(classified: DataFrame) -> DataFrame:
     """Valid lines as typed sales rows, keeping line identity."""
     return classified.where(F.col("status") == "valid").select(*TYPED_COLUMNS)

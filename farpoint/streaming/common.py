@@ -22,7 +22,7 @@ from farpoint.workspace import artifacts_root
 
 # Part of a stream's folder name. Raise it when a parsing or scoring rule
 # changes, so that no sink mixes rows of both rules.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType,
@@ -58,10 +58,13 @@ def stream_folder(spark: SparkSession, job: str, source: str, folder: str | None
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
-                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Append ``df`` to a Parquet sink with exactly-once commits."""
+                    available_now: bool = True, processing_time: str | None = None,
+                    by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Append ``df`` to a Parquet sink, parted ``by`` some columns, with exactly-once commits."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
+    if by:
+        writer = writer.partitionBy(*by)
     if name:
         writer = writer.queryName(name)
     if processing_time:

@@ -84,14 +84,14 @@ class ArtifactStore:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as a Parquet table and return the table read back.
+    def write(self, df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``df`` as a Parquet table, parted ``by`` some columns, and return the table read back.
 
         Reading the written table back cuts the lineage: later steps start
         from the stored rows instead of recomputing the job.
         """
         path = self.table_path(name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=list(by) or None)
         return self.spark.read.parquet(path)
 
     def write_text(self, df: DataFrame, name: str) -> DataFrame:

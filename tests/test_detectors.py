@@ -113,8 +113,8 @@ def test_frozen_detector_scores_later_records_without_refitting(spark, tiny, scr
 def test_sales_feed_detector_accounts_for_every_line(spark, tiny, scratch):
     out = feeds.sales_feed_outlier_detection(spark, tiny, k=5, root=scratch).collect()
     run = _run_folder(scratch, "sales_feed_outlier_detection")
-    typed = spark.read.parquet(f"{run}/sales").count()
-    bad = spark.read.parquet(f"{run}/quarantine").count()
+    lines = {r["status"]: r["count"] for r in spark.read.parquet(f"{run}/lines").groupBy("status").count().collect()}
+    typed, bad = lines["valid"], sum(n for status, n in lines.items() if status not in ("valid", "header"))
     total = spark.read.parquet(f"{tiny}/txn_text.parquet").count()
     headers = sum(r["line"].strip().lower().startswith("wk_id") for r in
                   spark.read.parquet(f"{tiny}/txn_text.parquet").collect())
@@ -270,14 +270,14 @@ def test_best_of_restarts_keeps_the_cheapest_start(spark, tiny, scratch):
 
 def test_sweep_scores_agree_with_written_centroids(spark, tiny, scratch):
     from farpoint.operators.kmeans import prepare_vectors
-    from farpoint.plans.common import cost_score, sweep
+    from farpoint.plans.common import sweep
     from farpoint.workspace import ArtifactStore
 
     store = ArtifactStore(spark, "sweep_check", scratch)
     kept = sales.sales_rows(spark, tiny).select("label", "features")
     prepared = prepare_vectors(kept, "features", ("label",))
     results = sweep(spark, prepared, [(3, "default", 20, 1e-4), (5, "tuned", 40, 1e-5)],
-                    cost_score("vec"), store, seed=7, features_col="vec")
+                    "cost", store, seed=7, features_col="vec")
     x = np.array([r["features"] for r in kept.collect()])
     for r in results:
         cents, _ = _centroids(spark, f"{store.path}/centroids_k{r['k']}_{r['setting']}")

@@ -118,12 +118,12 @@ def test_a_fit_with_an_empty_cluster_is_repeated(spark, monkeypatch):
     df = spark.createDataFrame([([float(i % 3)],) for i in range(9)], "features array<double>")
     seeds = []
 
-    def fit(vec, col, k, max_iter, tol, seed, init_steps):
+    def fit(vec, col, k, max_iter, tol, seed, init_steps, numbers):
         seeds.append(seed)
         last = 2.0 if seed == good else 99.0
         return KMeansFit(k, np.array([[0.0], [last], [1.0]]), seed, max_iter, tol, 1)
 
-    monkeypatch.setattr(kmeans, "_fit_once", fit)
+    monkeypatch.setattr(kmeans, "fit_once", fit)
     good = 6
     assert kmeans.fit_kmeans(df, 3, seed=5).centroids.tolist() == [[0.0], [2.0], [1.0]]
     assert seeds == [5, 6]
@@ -149,7 +149,7 @@ def test_samples_are_repeatable_and_scored_like_all_rows(spark, tiny):
 def test_connection_feed_detector_and_families_add_up(spark, tiny, scratch):
     out = feeds.connection_feed_outlier_detection(spark, tiny, k=4, root=scratch).collect()
     run = run_folder(scratch, "connection_feed_outlier_detection")
-    loaded = {r["line_id"] for r in spark.read.parquet(f"{run}/connections").collect()}
+    loaded = {r["line_id"] for r in spark.read.parquet(f"{run}/lines").where("status = 'valid'").collect()}
     limit = spark.read.parquet(f"{run}/summary").head()["threshold"]
     assert len(out) >= 100 and {r["line_id"] for r in out} <= loaded
     assert min(r["distance"] for r in out) == limit

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farpoint.sources.connection_text import parsed_lines, quarantined_connections, typed_connections
 from farpoint.sources.sales_text import classify_sales_lines, quarantined_sales, typed_sales
 from farpoint.sources.tables import CONN_LINES_SCHEMA, TXN_TEXT_SCHEMA
-from farpoint.streaming.ingest import SALES_SCHEMA, start_line_validation, start_sales_ingest
+from farpoint.streaming.ingest import ingested_sales, start_line_validation, start_sales_ingest
 from farpoint.streaming.common import await_all
 
 # Made-up sales feed lines covering each rule of the loader.
@@ -49,18 +49,18 @@ def test_sales_lines_are_classified_once_each(spark):
 
 
 # Made-up connection lines: one good record, then broken variants of it.
-GOOD = ("0,tcp,http,SF,181,5450,0,0,0,0,0,1,0,0,0,0,0,0,0,0,0,0,8,8,0.00,0.00,0.00,0.00,"
-        "1.00,0.00,0.00,9,9,1.00,0.00,0.11,0.00,0.00,0.00,0.00,0.00,normal.")
+GOOD = ("31,tcp,http,SF,617,4321,0,0,0,2,0,1,0,0,0,0,0,1,0,0,0,0,3,14,0.07,0.00,0.21,0.00,"
+        "0.67,0.33,0.05,17,23,0.74,0.09,0.13,0.02,0.00,0.00,0.06,0.00,normal.")
 CONN_LINES = [
     GOOD,
     GOOD + "\r",
     "",
     ",".join(GOOD.split(",")[:40]),
     GOOD + "," + GOOD,
-    GOOD.replace("181", "?", 1),
-    GOOD.replace(",0.11,", ",NaN,", 1),
+    GOOD.replace("617", "?", 1),
+    GOOD.replace(",0.13,", ",NaN,", 1),
     GOOD.replace(",http,", ",,", 1),
-    GOOD.replace("5450", "54.5", 1),
+    GOOD.replace("4321", "43.5", 1),
 ]
 CONN_REASONS = {2: "blank", 3: "field_count", 4: "field_count", 5: "not_numeric",
                 6: "not_numeric", 7: "not_numeric", 8: "not_numeric"}
@@ -75,7 +75,7 @@ def test_connection_lines_typed_and_quarantined(spark):
     df = _conn_df(spark, CONN_LINES)
     typed = typed_connections(df).orderBy("line_id").collect()
     assert [r["line_id"] for r in typed] == [0, 1]
-    assert typed[1]["label"] == "normal." and typed[0]["src_bytes"] == 181
+    assert typed[1]["label"] == "normal." and typed[0]["src_bytes"] == 617
     bad = {r["line_id"]: (r["reason"], r["field_count"]) for r in quarantined_connections(df).collect()}
     assert {k: v[0] for k, v in bad.items()} == CONN_REASONS
     assert bad[2][1] == 0 and bad[3][1] == 40 and bad[4][1] == 84
@@ -104,14 +104,15 @@ def test_sales_stream_resumes_without_loss_or_repeats(spark, scratch):
             "line": SALES_LINES,
         }).astype({"line_no": "int32"}))
     _write_parts(data, "txn_text", frames[:2])
-    queries, base = start_sales_ingest(spark, data, out, max_files_per_trigger=1)
-    await_all(queries)
-    first = spark.read.schema(SALES_SCHEMA).parquet(f"{base}/sales").count()
+    query, base = start_sales_ingest(spark, data, out, max_files_per_trigger=1)
+    await_all([query])
+    first = ingested_sales(spark, base).where("status = 'valid'").count()
     _write_parts(data, "txn_text", frames)
-    queries, base = start_sales_ingest(spark, data, out, max_files_per_trigger=1)
-    await_all(queries)
-    sales = spark.read.parquet(f"{base}/sales")
-    quarantine = spark.read.parquet(f"{base}/quarantine")
+    query, base = start_sales_ingest(spark, data, out, max_files_per_trigger=1)
+    await_all([query])
+    lines = ingested_sales(spark, base)
+    sales, quarantine = lines.where("status = 'valid'"), lines.where("status not in ('valid', 'header')")
+    assert lines.count() == 3 * len(SALES_LINES) and quarantine.where("line is null").isEmpty()
     assert first == 2 * 3
     assert sales.count() == 3 * 3 == sales.select("line_id").distinct().count()
     assert quarantine.count() == 3 * 7 == quarantine.select("line_id").distinct().count()
@@ -123,13 +124,13 @@ def test_line_stream_tallies_every_line_once(spark, scratch):
                             "src_file": [f"capture/{j}.data"] * len(CONN_LINES),
                             "line": CONN_LINES}) for j in range(2)]
     _write_parts(data, "conn_lines", frames)
-    queries, base = start_line_validation(spark, data, os.path.join(scratch, "s"), 1)
-    await_all(queries)
-    queries, base = start_line_validation(spark, data, os.path.join(scratch, "s"), 1)
-    await_all(queries)
+    query, base = start_line_validation(spark, data, os.path.join(scratch, "s"), 1)
+    await_all([query])
+    query, base = start_line_validation(spark, data, os.path.join(scratch, "s"), 1)
+    await_all([query])
     from farpoint.streaming.ingest import line_outcomes
     tallies = {(r["src_file"], r["outcome"]): r["lines"] for r in line_outcomes(spark, base).collect()}
     assert tallies[("capture/0.data", "valid")] == 2
     assert tallies[("capture/1.data", "not_numeric")] == 4
     assert sum(tallies.values()) == 2 * len(CONN_LINES)
-    assert spark.read.parquet(f"{base}/connections").where(F.col("src_file").isNull()).count() == 0
+    assert spark.read.parquet(f"{base}/lines").where(F.col("src_file").isNull()).count() == 0
