@@ -139,13 +139,18 @@ class SegmentEncoder:
     """Token ids of whole texts, from a function that encodes single segments.
 
     Each distinct segment of a batch is looked up once. Segments seen before
-    come from a cache of bounded size; only new ones reach ``encode_new``,
-    which maps a list of segments to their ids as little-endian 32-bit bytes.
+    come from a cache of at most ``most`` bytes; only new ones reach
+    ``encode_new``, which maps a list of segments to their ids as
+    little-endian 32-bit bytes.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], most: int = 600_000):
+    #: Bytes that Python needs for an entry beside its characters and ids.
+    ENTRY = 200
+
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], most: int = 24 << 20):
         self.encode_new = encode_new
         self.most = most
+        self.held = 0
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -158,10 +163,13 @@ class SegmentEncoder:
             made = self.encode_new(names)
             for i, ids in zip(new, made):
                 found[i] = ids
-            if len(self.known) + len(new) > self.most:
-                self.known.clear()
-            # Long segments rarely return and would hold much memory.
-            self.known.update((s, ids) for s, ids in zip(names[:self.most], made) if len(s) <= 64)
+            for segment, ids in zip(names, made):
+                if len(segment) > 64:
+                    continue  # long segments rarely return and would hold much memory
+                if self.held > self.most:
+                    self.known, self.held = {}, 0
+                self.known[segment] = ids
+                self.held += self.ENTRY + len(segment) + len(ids)
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(lengths) - lengths
         ids = np.frombuffer(b"".join(found), "<u4")

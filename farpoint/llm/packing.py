@@ -27,6 +27,10 @@ PATTERNS_PER_LENGTH = 8
 SOLVER_STEPS = 400
 
 
+#: Bytes of text encoded at a time.
+ENCODED_BYTES = 1 << 20
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_LENGTH, end_id: int = END_ID,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, piece, start, length and ids of each document's pieces.
@@ -53,7 +57,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_LENG
             ["doc_id", "piece", "start", "length", "ids"])
 
     return map_arrow(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), run,
-                     "doc_id long, piece int, start long, length long, ids array<int>")
+                     "doc_id long, piece int, start long, length long, ids array<int>", ENCODED_BYTES)
 
 
 def exact_patterns(counts: np.ndarray, per_length: int = PATTERNS_PER_LENGTH) -> np.ndarray:

@@ -105,11 +105,13 @@ class NeighbourVote:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> NeighbourVote:
     """Learn from at most ``sample`` labelled documents outside the held-out fold.
 
-    ``labels`` holds doc_id and quality (0 or 1). Rows with a null are left
+    Only labels of documents in ``docs`` count towards the sample, so ``labels``
+    may be made for a larger corpus. It holds doc_id and quality (0 or 1). Rows with a null are left
     out; where a document has several labels, the highest counts.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1) & ~is_held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
+              .join(docs.select("doc_id"), "doc_id", "left_semi")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     # ``sample`` bounds this side's size.
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
@@ -140,11 +142,14 @@ def score_quality(docs: DataFrame, model: NeighbourVote, text_col: str = "text",
 
 
 def rate_quality(docs: DataFrame, labels: DataFrame, to: str = "score") -> DataFrame:
-    """Learn from the labelled documents and score all; the score is null if there are none to learn from."""
+    """Learn from the labelled documents and score all.
+
+    If there are none to learn from, nothing speaks against any document, and all score 1.
+    """
     try:
         return score_quality(docs, fit_quality(docs, labels), to=to)
     except NothingToLearn:
-        return docs.withColumn(to, F.lit(None).cast("double"))
+        return docs.withColumn(to, F.lit(1.0))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
