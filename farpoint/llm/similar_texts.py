@@ -179,8 +179,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     nodes = out.write(usable.groupBy("n", "first", "whole").agg(F.min("id").alias("node"))
                       .withColumn("group", F.min("node").over(Window.partitionBy("n", "first")))
                       .withColumn("several", F.count("*").over(Window.partitionBy("n", "first")) > 1), "nodes")
-    heads = nodes.where("node = `group`").groupBy(F.col("node").alias("id")).agg(F.max("several").alias("several"))
-    entries = usable.join(heads, "id").select("id", "n", "several", F.posexplode("prefix").alias("place", "shingle"))
+    groups = nodes.select("n", "first", "group", "several").distinct()
+    head = F.col("id") == F.col("group")
+    # The ids that do not stand alone for a group of one. They are few, so the long prefixes need no shuffle to meet them.
+    special = out.write(usable.select("id", "n", "first").join(groups, ["n", "first"]).groupBy("id").agg(
+        F.max(head).alias("head"), F.max(head & F.col("several")).alias("several")).where("several or not head"), "special")
+    entries = usable.join(special, "id", "left").where("head is null or head").select(
+        "id", "n", F.coalesce("several", F.lit(False)).alias("several"), F.posexplode("prefix").alias("place", "shingle"))
     # Nodes of one group meet at its first shingle, which stays even if no other group has it. Different sets of
     # equal size have at most all but one shingle in common, so small ones are never similar.
     within = f"several and place = 0 and 100 * (n - 1) >= {PERCENT} * (n + 1)"
