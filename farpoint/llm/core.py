@@ -147,7 +147,7 @@ class SegmentEncoder:
     #: Bytes that Python needs for an entry beside its characters and ids.
     ENTRY = 200
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], most: int = 24 << 20):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], most: int = 48 << 20):
         self.encode_new = encode_new
         self.most = most
         self.held = 0
