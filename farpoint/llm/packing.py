@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.llm.core import map_arrow, store, table, tokenizer_path
-from farpoint.llm.library_tokens import library_encoder
+from farpoint.llm.library_tokens import ENCODED_BYTES, library_encoder
 from farpoint.llm.token_files import crc32_of_lists
 
 SEQUENCE_LENGTH = 2048
@@ -27,10 +27,6 @@ PATTERNS_PER_LENGTH = 8
 SOLVER_STEPS = 400
 
 
-#: Bytes of text encoded at a time.
-ENCODED_BYTES = 1 << 20
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_LENGTH, end_id: int = END_ID,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, piece, start, length and ids of each document's pieces.

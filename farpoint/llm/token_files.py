@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.llm.core import map_arrow, ship_package, steps, store, table, tokenizer_path
-from farpoint.llm.library_tokens import library_encoder
+from farpoint.llm.library_tokens import ENCODED_BYTES, library_encoder
 
 #: The id appended to each document.
 END_ID = 1
@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         from pyspark import TaskContext
 
         encoder, part, written = library_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
-        for batch in (piece for whole in batches for piece in steps(whole)):
+        for batch in (piece for whole in batches for piece in steps(whole, ENCODED_BYTES)):
             ids, at = encoder(batch["text"])
             ends = at[1:]
             at = at + np.arange(len(at))  # room for the end ids
