@@ -15,8 +15,8 @@ ENCODED_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=4)
-def library_encoder(path: str) -> SegmentEncoder:
-    """An encoder for the tokenizer file at ``path``, kept by the worker process.
+def library_encoder(path: str, cached: int = 48 << 20) -> SegmentEncoder:
+    """An encoder for the tokenizer file at ``path``, kept by the worker process with ``cached`` bytes of ids.
 
     Ids equal ``Tokenizer.encode(text, add_special_tokens=False)`` over the
     whole text, with the strings of special tokens read as ordinary text.
@@ -47,4 +47,4 @@ def library_encoder(path: str) -> SegmentEncoder:
                 out[i] = tokens[a:b].tobytes()
         return out
 
-    return SegmentEncoder(encode_new)
+    return SegmentEncoder(encode_new, cached)

@@ -24,6 +24,8 @@ END_ID = 1
 
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
+#: Bytes of token ids that a worker keeps for words it has seen.
+CACHED_BYTES = 128 << 20
 
 _LAYOUT = {
     "compression": "zstd",
@@ -54,7 +56,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def encode(batches):
         from pyspark import TaskContext
 
-        encoder, part, written = library_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, written = library_encoder(tokenizer_file, CACHED_BYTES), TaskContext.get().partitionId(), 0
         for batch in (piece for whole in batches for piece in steps(whole, ENCODED_BYTES)):
             ids, at = encoder(batch["text"])
             ends = at[1:]
