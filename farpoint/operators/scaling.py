@@ -120,6 +120,12 @@ class UnitStdScaler:
         ]
         return spark.createDataFrame(rows, FACTORS_SCHEMA)
 
+    @classmethod
+    def from_df(cls, df: DataFrame) -> "UnitStdScaler":
+        rows = sorted(df.collect(), key=lambda r: r["pos"])
+        return cls([r["feature"] for r in rows], int(rows[0]["n"]) if rows else 0,
+                   [r["mean"] for r in rows], [r["std"] for r in rows])
+
 
 @dataclass
 class ZScoreScaler:

@@ -104,6 +104,11 @@ CONN_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+CONN_ARRIVALS_SCHEMA = T.StructType([
+    T.StructField("conn_id", T.LongType()),
+    T.StructField("arrived_ts", T.TimestampType()),
+])
+
 ATTACK_FAMILIES_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("family", T.StringType()),
@@ -113,6 +118,7 @@ SCHEMAS = {
     "txn_lines": TXN_LINES_SCHEMA,
     "txn_text": TXN_TEXT_SCHEMA,
     "conn_records": CONN_RECORDS_SCHEMA,
+    "conn_arrivals": CONN_ARRIVALS_SCHEMA,
     "conn_lines": CONN_LINES_SCHEMA,
     "attack_families": ATTACK_FAMILIES_SCHEMA,
 }
