@@ -10,8 +10,6 @@ twice. Readers of a sink folder see only committed batches.
 from __future__ import annotations
 
 import hashlib
-import os
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,9 +35,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    parsed = urlparse(path)
-    local = parsed.scheme in ("", "file")
-    if local and os.path.isfile(parsed.path if parsed.scheme else path):
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    # The file system that holds the table, which need not be this machine's.
+    files = target.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(target) and files.getFileStatus(target).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
 
