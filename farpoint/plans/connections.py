@@ -35,6 +35,7 @@ from farpoint.operators.encoding import CategoryEncoder, frequency_index
 from farpoint.operators.kmeans import (
     DEFAULT,
     TUNED,
+    fit_all,
     fit_kmeans,
     model_table,
     prepare,
@@ -49,9 +50,7 @@ from farpoint.plans.common import (
     SWEEP_ENTROPY_SCHEMA,
     k_range,
     persist,
-    run_parallel,
     sweep,
-    sweep_parallelism,
 )
 from farpoint.sources.tables import (
     CATEGORICAL_COLUMNS,
@@ -362,20 +361,13 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str, k: int = 100, re
     """Fit k-means from several seeds on raw numerics and keep the cheapest fit."""
     store = ArtifactStore(spark, "kmeans_best_of_restarts", root)
     prepared = prepare_vectors(connection_rows(spark, data_dir), "features")
-    seeds = [seed + i for i in range(restarts)]
-
-    def one(s: int):
-        fit = fit_kmeans(prepared, k, max_iter=DEFAULT["max_iter"], tol=1e-6, seed=s, features_col="vec")
-        cost = evaluate.mean_of(fit.assign(prepared, "vec"), "distance")[1]
-        return {"seed": s, "cost": cost, "fit": fit}
-
-    results = run_parallel([lambda s=s: one(s) for s in seeds], sweep_parallelism(spark))
+    fits = fit_all(prepared, [(k, DEFAULT["max_iter"], 1e-6, seed + i) for i in range(restarts)], "vec")
     schema = T.StructType([T.StructField("seed", T.IntegerType()), T.StructField("cost", T.DoubleType()),
                            T.StructField("clusters", T.IntegerType()),
                            T.StructField("iterations", T.IntegerType())])
-    store.write_rows([{"seed": r["seed"], "cost": r["cost"], "clusters": int(r["fit"].centroids.shape[0]),
-                       "iterations": r["fit"].iterations} for r in results], "starts", schema)
-    best = min(results, key=lambda r: r["cost"])["fit"]
+    store.write_rows([{"seed": seed + i, "cost": f.cost, "clusters": int(f.centroids.shape[0]),
+                       "iterations": f.iterations} for i, f in enumerate(fits)], "starts", schema)
+    best = min(fits, key=lambda f: f.cost)
     out = store.write(model_table(spark, best), "model")
     prepared.unpersist()
     return out

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from farpoint.functions.expressions import double_array
 from farpoint.operators import outliers
 from farpoint.operators.assign import distances_to_models
-from farpoint.operators.kmeans import TUNED, fit_kmeans, prepare_vectors
+from farpoint.operators.kmeans import TUNED, fit_all, prepare_vectors
 from farpoint.operators.scaling import UnitStdScaler
-from farpoint.plans.common import DEFAULT_SEED, persist, run_parallel, sweep_parallelism
+from farpoint.plans.common import DEFAULT_SEED, persist
 from farpoint.plans.sales import OUTPUT_COLUMNS, SALES_COLUMNS, detect_scaled, written_sales
 from farpoint.sources.tables import SALES_FEATURES
 from farpoint.workspace import ArtifactStore
@@ -75,21 +75,16 @@ def consensus_outlier_detection(spark: SparkSession, data_dir: str, k: int = 240
 
     ``runs_flagged`` tells chance finds from lasting ones. ``max_distance``
     shows outliers that in some runs hide in a cluster of their own. The lines
-    are scaled and cached once, and one pass measures them against all models.
+    are scaled and cached once, and each pass over them serves all models.
     """
     store = ArtifactStore(spark, "consensus_outlier_detection", root)
     kept = written_sales(spark, data_dir, store)
     scaler = UnitStdScaler.fit(kept, SALES_FEATURES)
     store.write(scaler.to_df(spark), "scale_factors")
     scaled = prepare_vectors(scaler.transform(kept), "scaled", tuple(SALES_COLUMNS))
-
-    def fit(run: int):
-        found = fit_kmeans(scaled, k, max_iter=TUNED["max_iter"], tol=TUNED["tol"], seed=seed + 1000 * run,
-                           features_col="vec")
+    fits = fit_all(scaled, [(k, TUNED["max_iter"], TUNED["tol"], seed + 1000 * run) for run in range(runs)], "vec")
+    for run, found in enumerate(fits):
         store.write(found.centroid_df(spark), f"centroids_run{run}")
-        return found
-
-    fits = run_parallel([lambda run=run: fit(run) for run in range(runs)], sweep_parallelism(spark))
     scored = persist(distances_to_models(scaled, [f.centroids for f in fits], "vec"))
     each = [F.col("distances")[run] for run in range(runs)]
     limits = [outliers.distance_threshold(scored.select(d.alias("distance")), top_n) for d in each]
