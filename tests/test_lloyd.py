@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from farpoint.operators import lloyd
 from farpoint.operators.assign import nearest
 from farpoint.operators.kmeans import fit_all, fit_kmeans, fit_partitions
 from farpoint.operators.lloyd import Block, Centres
@@ -58,3 +59,48 @@ def test_rare_points_get_centroids_of_their_own(spark):
 def test_larger_tables_are_fitted_in_more_partitions(spark, scratch):
     spark.range(5_000_000, numPartitions=1).select(F.rand(1).alias("x")).write.parquet(f"{scratch}/x")
     assert fit_partitions(spark.read.parquet(f"{scratch}/x")) > spark.sparkContext.defaultParallelism
+
+
+def _compared(centroids: np.ndarray) -> Centres:
+    return Centres(centroids, np.zeros((len(centroids), 0)), np.zeros(0, np.int64), np.zeros(centroids.shape[1]))
+
+
+def test_rows_keep_their_centroid_uncompared_while_little_has_moved():
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(0, 1, (20_000, 4)), rng.normal(0, 300, (50, 4))])
+    before = np.vstack([rng.normal(0, 1, (60, 4)), rng.normal(0, 300, (8, 4))])
+    # Those far away move far, the others hardly.
+    now = before + rng.normal(0, 0.01, before.shape)
+    now[60:] += rng.normal(0, 20, (8, 4))
+    block, limits = Block.pack(pa.array(x.tolist())), lloyd._limits(before)
+    block.known = {0: _compared(before).known(block, limits)}
+    centres = _compared(now)
+    centres.moves = lloyd._moves(before, now, limits)
+    ids, compared = centres.nearest_of(block, 0)
+    assert ids.tolist() == nearest(x, now)[0].tolist()
+    assert compared < len(x) / 2
+
+
+def test_fits_of_large_tables_end_with_the_same_centroids(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame([(r,) for r in rng.normal(0, 1, (3000, 3)).tolist()], "features array<double>").repartition(3).cache()
+    plan, found = [(12, 25, 1e-9, 1), (30, 25, 1e-9, 2)], []
+    for least in (10_000, 0):
+        monkeypatch.setattr(lloyd, "_KNOWN_ROWS", least)
+        found.append(lloyd.fit_models(df, "features", plan))
+    for (one, steps), (other, others) in zip(*found):
+        assert steps == others
+        np.testing.assert_allclose(one, other, atol=1e-12)
+
+
+def test_models_that_differ_in_when_they_stop_are_fitted_once(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    df = spark.createDataFrame([(r,) for r in rng.normal(0, 1, (600, 2)).tolist()], "features array<double>").repartition(2).cache()
+    plan, started, start = [(9, 4, 1e-4, 1), (9, 30, 1e-9, 1)], [], lloyd.starting_centroids
+    monkeypatch.setattr(lloyd, "starting_centroids", lambda blocks, ks, *rest: started.extend(ks) or start(blocks, ks, *rest))
+    both = lloyd.fit_models(df, "features", plan)
+    assert started == [9]
+    for (one, steps), item in zip(both, plan):
+        ((alone, others),) = lloyd.fit_models(df, "features", [item])
+        assert steps == others
+        np.testing.assert_allclose(one, alone, atol=1e-12)
