@@ -104,3 +104,11 @@ def test_models_that_differ_in_when_they_stop_are_fitted_once(spark, monkeypatch
         ((alone, others),) = lloyd.fit_models(df, "features", [item])
         assert steps == others
         np.testing.assert_allclose(one, alone, atol=1e-12)
+
+
+def test_single_precision_leaves_ties_to_the_lower_id():
+    x = np.array([[0.5, 0.0], [1e6 + 0.5, 0.0], [0.25, 3.0], [np.nan, 1.0]])
+    centroids = np.array([[1.0, 0.0], [0.0, 0.0], [1e6 + 1, 0.0], [1e6, 0.0]])
+    ids, distances = nearest(x, centroids)
+    assert ids[:3].tolist() == [0, 2, 1]
+    assert distances[:3].tolist() == [0.25, 0.25, 9.0625] and np.isnan(distances[3])
