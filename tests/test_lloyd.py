@@ -112,3 +112,35 @@ def test_single_precision_leaves_ties_to_the_lower_id():
     ids, distances = nearest(x, centroids)
     assert ids[:3].tolist() == [0, 2, 1]
     assert distances[:3].tolist() == [0.25, 0.25, 9.0625] and np.isnan(distances[3])
+
+
+@pytest.mark.parametrize("sparse", [False, True])
+def test_rows_are_compared_with_the_centroids_around_them_only(monkeypatch, sparse):
+    rng = np.random.default_rng(8)
+    spots = rng.uniform(-50, 50, (80, 3))
+    x = np.hstack([np.repeat(spots, 100, axis=0) + rng.normal(0, 1, (8000, 3)), np.zeros((8000, 5 if sparse else 0))])
+    if sparse:
+        x[np.arange(8000), rng.integers(3, 8, 8000)] = 1.0
+    centroids = x[rng.permutation(8000)[:120]]
+    centroids[7] = centroids[3]
+    kind, places = np.zeros(8000, np.int32), np.empty((1, 0), np.int64)
+    if sparse:
+        kind, places = x[:, 3:].argmax(axis=1).astype(np.int32), np.arange(5)[:, None]
+    block = Block(x[:, :3], kind, places, np.ones(places.shape), x.shape[1])
+    middle = x[:, :3].mean(axis=0)
+    centres = Centres(centroids[:, :3] - middle, centroids[:, 3:], np.arange(x.shape[1] - 3), middle)
+    pairs, few, every = [], Centres._rank_few, Centres._rank
+    monkeypatch.setattr(Centres, "_rank_few", lambda self, rows, columns: (
+        pairs.append(len(rows.quick) * len(columns)), few(self, rows, columns))[1])
+    monkeypatch.setattr(Centres, "_rank", lambda self, rows: (pairs.append(len(rows.quick) * 120), every(self, rows))[1])
+
+    apart = np.sqrt(np.square(x[:, None] - centroids).sum(axis=2))
+    want, order = apart.argmin(axis=1), np.sort(apart, axis=1)
+    ids, squared = centres.closest(block)
+    assert ids.tolist() == want.tolist()
+    np.testing.assert_allclose(squared, np.square(order[:, 0]), rtol=1e-5, atol=1e-2)
+    pairs.clear()
+    hinted, _, own, gap = centres._compare(block, want, gaps=True)
+    assert hinted.tolist() == want.tolist()
+    assert (own >= order[:, 0]).all() and (gap <= order[:, 1] - order[:, 0] + 1e-9).all()
+    assert sum(pairs) < 8000 * 120 / 3
