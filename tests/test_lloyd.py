@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farpoint.operators import lloyd
 from farpoint.operators.assign import nearest
-from farpoint.operators.kmeans import fit_all, fit_kmeans, fit_partitions
+from farpoint.operators.kmeans import fit_all, fit_kmeans, fit_partitions, prepare_vectors
 from farpoint.operators.lloyd import Block, Centres
 
 
@@ -61,6 +61,14 @@ def test_larger_tables_are_fitted_in_more_partitions(spark, scratch):
     assert fit_partitions(spark.read.parquet(f"{scratch}/x")) > spark.sparkContext.defaultParallelism
 
 
+def test_prepared_features_reach_python_as_arrays(spark):
+    df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0, 4.0])], "id int, features array<double>")
+    prepared = prepare_vectors(df, "features", ("id",))
+    assert prepared.schema["vec"].dataType == df.schema["features"].dataType
+    assert sorted(map(tuple, prepared.collect())) == [(1, [1.0, 2.0]), (2, [3.0, 4.0])]
+    prepared.unpersist()
+
+
 def _compared(centroids: np.ndarray) -> Centres:
     return Centres(centroids, np.zeros((len(centroids), 0)), np.zeros(0, np.int64), np.zeros(centroids.shape[1]))
 
