@@ -69,6 +69,31 @@ def test_prepared_features_reach_python_as_arrays(spark):
     prepared.unpersist()
 
 
+def test_large_fits_start_near_where_they_end(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    spots = rng.uniform(-50, 50, (12, 2))
+    x = np.repeat(spots, 500, axis=0) + rng.normal(0, 6, (6000, 2))
+    df = spark.createDataFrame([(r,) for r in x.tolist()], "features array<double>").repartition(3).cache()
+    first, run = {}, lloyd._pass
+
+    def passes(blocks, models, work, add, indexed=False):
+        sums = run(blocks, models, work, add, indexed)
+        if work is lloyd._cluster_sums and sums[lloyd._COMPARED] == len(x):
+            rows = sums[0, 0]
+            # Centres keep their numbers times -2.
+            now = models[0].factors[:-1].T / -2 + models[0].middle
+            first.setdefault(start, np.square(rows[:, 1:] / rows[:, :1] - now).sum())
+        return sums
+
+    monkeypatch.setattr(lloyd, "_pass", passes)
+    for start in (len(x), 1000):
+        monkeypatch.setattr(lloyd, "_START_ROWS", start)
+        ((found, steps),) = lloyd.fit_models(df, "features", [(20, 300, 1e-9, 1)])
+        ids, _ = nearest(x, found)
+        np.testing.assert_allclose(found, [x[ids == i].mean(axis=0) for i in range(20)], atol=1e-8)
+    assert first[1000] < first[len(x)] / 2
+
+
 def _compared(centroids: np.ndarray) -> Centres:
     return Centres(centroids, np.zeros((len(centroids), 0)), np.zeros(0, np.int64), np.zeros(centroids.shape[1]))
 
