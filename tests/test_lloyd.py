@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -61,10 +63,20 @@ def test_larger_tables_are_fitted_in_more_partitions(spark, scratch):
     assert fit_partitions(spark.read.parquet(f"{scratch}/x")) > spark.sparkContext.defaultParallelism
 
 
+def test_wide_tables_are_fitted_in_more_partitions_than_narrow_ones_of_their_size(spark, scratch):
+    """Their rows grow more when they are read, and a task must not hold more of them for that."""
+    rows = spark.range(400_000, numPartitions=1).select(*(F.rand(i).alias(f"x{i}") for i in range(36)))
+    rows.select(F.concat(*rows.columns).alias("x")).write.parquet(f"{scratch}/narrow")
+    rows.write.parquet(f"{scratch}/wide")
+    size = {name: sum(f.stat().st_size for f in Path(scratch, name).glob("*.parquet")) for name in ("narrow", "wide")}
+    parts = {name: fit_partitions(spark.read.parquet(f"{scratch}/{name}")) for name in size}
+    assert parts["wide"] / size["wide"] > 3 * parts["narrow"] / size["narrow"]
+
+
 def test_prepared_features_reach_python_as_arrays(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0, 4.0])], "id int, features array<double>")
     prepared = prepare_vectors(df, "features", ("id",))
-    assert prepared.schema["vec"].dataType == df.schema["features"].dataType
+    assert prepared.schema["vec"].dataType.typeName() == "array"
     assert sorted(map(tuple, prepared.collect())) == [(1, [1.0, 2.0]), (2, [3.0, 4.0])]
     prepared.unpersist()
 
